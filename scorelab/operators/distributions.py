@@ -92,3 +92,197 @@ def normal_curve(df: DataFrame, value: str, points: int, pad: float,
                        normal_pdf(xg, F.col("mu"), F.col("_s")).alias("pdf"), "mu",
                        (F.col("mu") - F.col("_s")).alias("lower"),
                        (F.col("mu") + F.col("_s")).alias("upper"))
+
+
+# --- kernel densities ---------------------------------------------------
+
+def kde_grid_1d(df: DataFrame, value: str, by: Sequence[str], points: int, cut: float,
+                bandwidth: str = "scott", out_x: str = "x") -> DataFrame:
+    """Gaussian kernel density per group on an even grid of ``points``.
+
+    Bandwidth h = s n^(-1/5) (Scott's rule, s the sample deviation); the
+    grid runs from min - cut h to max + cut h.  The density is exact: rows
+    first collapse to (group, distinct value, count), then every distinct
+    value adds its kernel at each grid point (a fan-out bounded by
+    ``points``) and a grouped sum adds them up.  Groups with fewer than two
+    rows or constant values get no rows.  Columns: ``by``, point, x,
+    density, plus the group's ``group_n`` and ``bw``.
+    """
+    by = list(by)
+    vals = df.select(*[q(b).alias(b) for b in by], q(value).cast("double").alias("_x")) \
+             .where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("group_n"),
+                                  F.stddev_samp("_x").alias("_s"), F.min("_x").alias("_min"),
+                                  F.max("_x").alias("_max"))
+    stats = stats.where((F.col("group_n") >= 2) & (F.col("_s") > 0)) \
+                 .withColumn("bw", F.col("_s") * F.pow(F.col("group_n").cast("double"), -0.2)) \
+                 .withColumn("_lo", F.col("_min") - F.lit(cut) * F.col("bw")) \
+                 .withColumn("_hi", F.col("_max") + F.lit(cut) * F.col("bw"))
+    distinct = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    if by:
+        joined = null_safe_join(distinct, stats, by)
+    else:
+        joined = distinct.crossJoin(F.broadcast(stats))  # one row
+    step = (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)
+    grid = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    xg = F.when(F.col("point") == points - 1, F.col("_hi")).otherwise(
+        F.col("_lo") + F.col("point") * step)
+    z = (xg - F.col("_x")) / F.col("bw")
+    contrib = F.col("_c") * F.exp(-0.5 * z * z)
+    dens = grid.groupBy(*by, "point").agg(
+        F.sum(contrib).alias("_k"), F.first(xg).alias(out_x), F.first("group_n").alias("group_n"),
+        F.first("bw").alias("bw"))
+    norm = F.col("group_n") * F.col("bw") * F.lit((2 * 3.141592653589793) ** 0.5)
+    return dens.select(*by, F.col("point").cast("int").alias("point"), out_x,
+                       (F.col("_k") / norm).alias("density"), "group_n", "bw")
+
+
+def _sample_cov(df: DataFrame, x: str, y: str):
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+                 F.var_samp(x).alias("vx"), F.var_samp(y).alias("vy"),
+                 F.covar_samp(x, y).alias("cxy"), F.min(x).alias("minx"),
+                 F.max(x).alias("maxx"), F.min(y).alias("miny"),
+                 F.max(y).alias("maxy")).first()
+    return row
+
+
+def _kernel_matrix(row, singular_tol: float = 1e-12):
+    """Scott kernel covariance (sample covariance times n^(-1/3)), or None
+    when it is singular."""
+    import numpy as np
+    n = row["n"]
+    if n is None or n < 2 or row["vx"] is None or row["vy"] is None:
+        return None
+    cov = np.array([[row["vx"], row["cxy"]], [row["cxy"], row["vy"]]], dtype=float)
+    h = cov * float(n) ** (-1.0 / 3.0)
+    det = float(np.linalg.det(h))
+    if not (h[0, 0] > 0 and h[1, 1] > 0) or det <= singular_tol * h[0, 0] * h[1, 1]:
+        return None
+    return h
+
+
+def density_grid(df: DataFrame, x: str, y: str, points: int = 200, cut: float = 3.0,
+                 radius: float = 5.0) -> DataFrame:
+    """Two-dimensional Gaussian kernel density on a ``points`` x ``points`` grid.
+
+    The kernel covariance is the full sample covariance times n^(-1/3)
+    (Scott's rule in two dimensions).  Each axis runs from its minimum minus
+    ``cut`` kernel deviations to its maximum plus ``cut``.  Points are first
+    spread onto the grid nodes by linear binning (Wand, 1994), so the rows
+    are only scanned once; the kernel is then summed from every occupied node
+    to the nodes within ``radius`` kernel deviations.  The work depends on the
+    grid, not on the number of rows.  No rows when the covariance is singular.
+    Columns: gx, gy, x, y (named after the inputs), density.
+    """
+    import numpy as np
+    pts = df.select(q(x).cast("double").alias("_px"), q(y).cast("double").alias("_py")) \
+            .where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
+    row = _sample_cov(pts, "_px", "_py")
+    h = _kernel_matrix(row)
+    spark = df.sparkSession
+    schema = f"gx int, gy int, `{x}` double, `{y}` double, density double"
+    if h is None:
+        return spark.createDataFrame([], schema)
+    n = int(row["n"])
+    sx, sy = float(np.sqrt(h[0, 0])), float(np.sqrt(h[1, 1]))
+    x0, x1 = row["minx"] - cut * sx, row["maxx"] + cut * sx
+    y0, y1 = row["miny"] - cut * sy, row["maxy"] + cut * sy
+    dx, dy = (x1 - x0) / (points - 1), (y1 - y0) / (points - 1)
+    hinv = np.linalg.inv(h)
+    norm = 1.0 / (n * 2.0 * np.pi * np.sqrt(np.linalg.det(h)))
+    rx = int(np.ceil(radius * sx / dx))
+    ry = int(np.ceil(radius * sy / dy))
+
+    # Linear binning onto the grid nodes.
+    fx = (F.col("_px") - F.lit(x0)) / F.lit(dx)
+    fy = (F.col("_py") - F.lit(y0)) / F.lit(dy)
+    ix, iy = F.floor(fx), F.floor(fy)
+    ax, ay = fx - ix, fy - iy
+    corners = F.array(
+        F.struct((ix).alias("gx"), (iy).alias("gy"), ((1 - ax) * (1 - ay)).alias("w")),
+        F.struct((ix + 1).alias("gx"), (iy).alias("gy"), (ax * (1 - ay)).alias("w")),
+        F.struct((ix).alias("gx"), (iy + 1).alias("gy"), ((1 - ax) * ay).alias("w")),
+        F.struct((ix + 1).alias("gx"), (iy + 1).alias("gy"), (ax * ay).alias("w")))
+    nodes = (pts.select(F.explode(corners).alias("_c")).select("_c.gx", "_c.gy", "_c.w")
+                .where((F.col("w") > 0) & (F.col("gx") <= points - 1) & (F.col("gy") <= points - 1))
+                .groupBy("gx", "gy").agg(F.sum("w").alias("w")))
+    # Spread each occupied node's weight to the nodes within the kernel radius.
+    spread = (nodes.withColumn("di", F.explode(F.sequence(F.lit(-rx), F.lit(rx))))
+                   .withColumn("dj", F.explode(F.sequence(F.lit(-ry), F.lit(ry)))))
+    ddx = F.col("di") * F.lit(dx)
+    ddy = F.col("dj") * F.lit(dy)
+    quad = (F.lit(hinv[0, 0]) * ddx * ddx + F.lit(2 * hinv[0, 1]) * ddx * ddy
+            + F.lit(hinv[1, 1]) * ddy * ddy)
+    tx, ty = F.col("gx") + F.col("di"), F.col("gy") + F.col("dj")
+    spread = spread.where((quad <= F.lit(radius * radius)) & tx.between(0, points - 1)
+                          & ty.between(0, points - 1))
+    dens = spread.groupBy(tx.cast("int").alias("gx"), ty.cast("int").alias("gy")).agg(
+        F.sum(F.col("w") * F.exp(-0.5 * quad)).alias("_k"))
+    full = (spark.range(points).select(F.col("id").cast("int").alias("gx"))
+            .withColumn("gy", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))))
+    out = full.join(dens, on=["gx", "gy"], how="left")
+    xv = F.when(F.col("gx") == points - 1, F.lit(x1)).otherwise(F.lit(x0) + F.col("gx") * F.lit(dx))
+    yv = F.when(F.col("gy") == points - 1, F.lit(y1)).otherwise(F.lit(y0) + F.col("gy") * F.lit(dy))
+    return out.select("gx", "gy", xv.alias(x), yv.alias(y),
+                      (F.coalesce(F.col("_k"), F.lit(0.0)) * F.lit(norm)).alias("density"))
+
+
+def point_density(df: DataFrame, x: str, y: str, keep: Sequence[str] = (),
+                  step: float = 0.2, radius: float = 5.0) -> DataFrame:
+    """Two-dimensional Gaussian kernel density at every input row.
+
+    Kernel covariance H = sample covariance times n^(-1/3) (full matrix).
+    Points are whitened by H (u = L^-1 p with H = L L'), where the kernel is
+    the standard normal; there they are linearly binned onto a lattice of
+    ``step`` kernel deviations, the kernel is summed to lattice nodes within
+    ``radius`` deviations, and each row reads its density by bilinear
+    interpolation.  Work grows with the occupied lattice, not with n^2.
+    The density is NULL on every row if the covariance is singular.
+    """
+    import numpy as np
+    base = df.select(*[q(c) for c in keep], q(x).cast("double").alias("_px"),
+                     q(y).cast("double").alias("_py"), *([] if x in keep else [q(x)]),
+                     *([] if y in keep else [q(y)]))
+    pts = base.where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
+    row = _sample_cov(pts, "_px", "_py")
+    h = _kernel_matrix(row)
+    if h is None:
+        return pts.withColumn("density", F.lit(None).cast("double")).drop("_px", "_py")
+    n = int(row["n"])
+    chol = np.linalg.cholesky(h)
+    linv = np.linalg.inv(chol)
+    mx, my = float(row["mx"]), float(row["my"])
+    cx, cy = F.col("_px") - F.lit(mx), F.col("_py") - F.lit(my)
+    u = F.lit(float(linv[0, 0])) * cx
+    v = F.lit(float(linv[1, 0])) * cx + F.lit(float(linv[1, 1])) * cy
+    fu, fv = u / F.lit(step), v / F.lit(step)
+    withc = pts.withColumn("_fu", fu).withColumn("_fv", fv) \
+               .withColumn("_iu", F.floor("_fu").cast("long")) \
+               .withColumn("_iv", F.floor("_fv").cast("long"))
+    au, av = F.col("_fu") - F.col("_iu"), F.col("_fv") - F.col("_iv")
+    corners = F.array(
+        F.struct(F.col("_iu").alias("gu"), F.col("_iv").alias("gv"), ((1 - au) * (1 - av)).alias("w")),
+        F.struct((F.col("_iu") + 1).alias("gu"), F.col("_iv").alias("gv"), (au * (1 - av)).alias("w")),
+        F.struct(F.col("_iu").alias("gu"), (F.col("_iv") + 1).alias("gv"), ((1 - au) * av).alias("w")),
+        F.struct((F.col("_iu") + 1).alias("gu"), (F.col("_iv") + 1).alias("gv"), (au * av).alias("w")))
+    with_corners = withc.withColumn("_c", F.explode(corners))
+    nodes = with_corners.groupBy(F.col("_c.gu").alias("gu"), F.col("_c.gv").alias("gv")) \
+                        .agg(F.sum("_c.w").alias("w"))
+    r = int(np.ceil(radius / step))
+    spread = (nodes.withColumn("di", F.explode(F.sequence(F.lit(-r), F.lit(r))))
+                   .withColumn("dj", F.explode(F.sequence(F.lit(-r), F.lit(r)))))
+    dist2 = (F.col("di") * F.col("di") + F.col("dj") * F.col("dj")) * F.lit(step * step)
+    spread = spread.where(dist2 <= F.lit(radius * radius))
+    lattice = spread.groupBy((F.col("gu") + F.col("di")).alias("gu"),
+                             (F.col("gv") + F.col("dj")).alias("gv")) \
+                    .agg(F.sum(F.col("w") * F.exp(-0.5 * dist2)).alias("_k"))
+    wanted = nodes.select("gu", "gv")
+    lattice = lattice.join(wanted, on=["gu", "gv"], how="left_semi")
+    norm = 1.0 / (n * 2.0 * np.pi * float(np.sqrt(np.linalg.det(h))))
+    keyed = with_corners.select("*", F.col("_c.gu").alias("gu"), F.col("_c.gv").alias("gv"),
+                                F.col("_c.w").alias("_w"))
+    joined = keyed.join(lattice, on=["gu", "gv"], how="left")
+    group_cols = [c for c in base.columns if c not in ("_px", "_py")]
+    dens = joined.groupBy(*[q(c) for c in group_cols]).agg(
+        (F.sum(F.col("_w") * F.coalesce(F.col("_k"), F.lit(0.0))) * F.lit(norm)).alias("density"))
+    return dens
