@@ -259,3 +259,123 @@ def flight_ols_residual_histogram(spark: SparkSession, data_dir: str, bins: int
     return histogram(res, "residual", bins).select("bin", "lo", "hi", "n")
 
 
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs ---
+
+_CURRENT_SQL = """
+with cur as (
+  select * from flight_scores
+  qualify row_number() over (partition by flight_id order by scored_at desc) = 1
+), obs as (select *, scored_label - arr_delay as e from cur where arr_delay is not null)
+"""
+
+CARRIER_ACCURACY_SQL = _CURRENT_SQL + """
+select carrier, count(*) as n, avg(e) as bias, avg(abs(e)) as mae, sqrt(avg(e * e)) as rmse,
+       case when count(*) >= 2 and var_pop(arr_delay) > 0 and var_pop(scored_label) > 0
+            then power(corr(arr_delay, scored_label), 2) end as r2,
+       100 * avg(case when abs(e) <= 15 then 1.0 else 0.0 end) as pct_within_15
+from obs group by rollup(carrier)
+"""
+
+ERROR_QUANTILES_SQL = _CURRENT_SQL + """
+select carrier, count(*) as n, quantile_cont(e, 0.025) as q025, quantile_cont(e, 0.25) as q25,
+       quantile_cont(e, 0.5) as q50, quantile_cont(e, 0.75) as q75,
+       quantile_cont(e, 0.975) as q975
+from obs group by rollup(carrier)
+"""
+
+RESIDUAL_MOMENTS_SQL = _CURRENT_SQL + """
+, m as (select avg(e) as mu from obs)
+select count(*) as n, avg(e) as mean_residual, var_samp(e) as var_samp, stddev_samp(e) as std_samp,
+       case when avg((e - mu) ^ 2) > 0 then avg((e - mu) ^ 3) / avg((e - mu) ^ 2) ^ 1.5 end
+         as skewness,
+       case when avg((e - mu) ^ 2) > 0 then avg((e - mu) ^ 4) / avg((e - mu) ^ 2) ^ 2 - 3 end
+         as excess_kurtosis,
+       quantile_cont(e, 0.025) as p025, quantile_cont(e, 0.975) as p975
+from obs, m
+"""
+
+RESIDUAL_HISTOGRAM_SQL = _CURRENT_SQL + """
+, r as (select min(e) as mn, max(e) as mx, count(*) as n_all from obs)
+, rng as (select case when mn = mx then mn - 0.5 else mn end as lo,
+                 (case when mn = mx then mx + 0.5 else mx end
+                  - case when mn = mx then mn - 0.5 else mn end) / 30 as w, n_all from r)
+, g as (select least(greatest(floor((e - lo) / w), 0), 29) as g0, e, lo, w from obs, rng)
+, b as (select case when g0 > 0 and e < lo + g0 * w then g0 - 1 else g0 end as g1, e, lo, w from g)
+, c as (select case when g1 < 29 and e >= lo + (g1 + 1) * w then g1 + 1 else g1 end as bin,
+               count(*) as n from b group by 1)
+select s.bin::int as bin, lo + s.bin * w as lo, lo + s.bin * w + w as hi,
+       coalesce(c.n, 0) as n, coalesce(c.n, 0) / (n_all * w) as density
+from generate_series(0, 29) s(bin) cross join rng left join c on c.bin = s.bin
+"""
+
+CALIBRATION_LINE_SQL = _CURRENT_SQL + """
+select count(*) as n,
+       case when var_pop(arr_delay) > 0 then regr_slope(scored_label, arr_delay) end as slope,
+       case when var_pop(arr_delay) > 0 then regr_intercept(scored_label, arr_delay) end
+         as intercept,
+       case when count(*) >= 2 and var_pop(arr_delay) > 0 and var_pop(scored_label) > 0
+            then power(corr(arr_delay, scored_label), 2) end as r2,
+       least(min(arr_delay), min(scored_label))
+         - 0.05 * (greatest(max(arr_delay), max(scored_label))
+                   - least(min(arr_delay), min(scored_label))) as range_lo,
+       greatest(max(arr_delay), max(scored_label))
+         + 0.05 * (greatest(max(arr_delay), max(scored_label))
+                   - least(min(arr_delay), min(scored_label))) as range_hi
+from obs
+"""
+
+AIRPORT_ACCURACY_SQL = _CURRENT_SQL + """
+, per as (
+  select origin_airport_id, count(*) as n, avg(e) as bias, avg(abs(e)) as mae,
+         sqrt(avg(e * e)) as rmse,
+         avg(case when arr_del15 is null then null when arr_del15 = 1 then 1.0 else 0.0 end)
+           as share_late
+  from obs group by origin_airport_id)
+select per.origin_airport_id, a.airport_code, n, bias, mae, rmse, share_late,
+       row_number() over (order by mae desc, per.origin_airport_id)::int as mae_rank
+from per left join airports a on a.airport_id = per.origin_airport_id
+"""
+
+ACCURACY_BY_MONTH_VERSION_SQL = """
+with d as (select distinct * from flight_scores),
+     o as (select *, scored_label - arr_delay as e from d where arr_delay is not null)
+select date_trunc('month', flight_date)::date as month_start, model_version, count(*) as n,
+       avg(abs(e)) as mae, sqrt(avg(e * e)) as rmse, avg(e) as bias,
+       100 * avg(case when abs(e) <= 15 then 1.0 else 0.0 end) as pct_within_15
+from o group by 1, 2
+"""
+
+ERROR_JOINT_COUNTS_SQL = _CURRENT_SQL + """
+, c as (select arr_delay >= 15 as actual_late, scored_label >= 15 as predicted_late,
+               count(*) as n from obs group by 1, 2)
+, g as (select * from (values (false), (true)) a(actual_late),
+                      (values (false), (true)) p(predicted_late))
+select g.actual_late, g.predicted_late, coalesce(c.n, 0) as n,
+       coalesce(c.n, 0) / (select count(*) from obs) as share
+from g left join c using (actual_late, predicted_late)
+"""
+
+DELAY_BY_HOUR_SQL = _CURRENT_SQL + """
+select floor(crs_dep_time_norm * 24)::int as dep_hour, count(*) as n,
+       avg(arr_delay) as mean_arr_delay, stddev_samp(arr_delay) as std_arr_delay,
+       max(arr_delay) as max_arr_delay, avg(e) as mean_error
+from obs group by 1
+"""
+
+RESIDUAL_NORMAL_CURVE_SQL = _CURRENT_SQL + """
+, s as (select avg(e) as mu, stddev_samp(e) as sd, min(e) - 5 as lo, max(e) + 5 as hi from obs)
+select p.point::int as point,
+       case when p.point = 199 then hi else lo + p.point * (hi - lo) / 199 end as x,
+       case when sd > 0 then exp(-0.5 * ((case when p.point = 199 then hi
+                                             else lo + p.point * (hi - lo) / 199 end - mu) / sd)
+                                 ^ 2) / (sd * sqrt(2 * pi())) end as pdf,
+       mu, mu - sd as lower, mu + sd as upper
+from generate_series(0, 199) p(point), s
+"""
+
+SCORES_PREVIEW_SQL = """
+select row_number() over (order by scored_at, flight_id)::int as row_no, *
+from (select * from flight_scores order by scored_at, flight_id limit 5)
+"""

@@ -369,3 +369,51 @@ def wind_sky_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       "max_speed")
 
 
+
+
+# --- tree models ---------------------------------------------------------
+
+FOREST_FEATURES = ["direction", "month_code", "sky_code_encoded", "dry_bulb_f",
+                   "relative_humidity", "station_pressure", "sea_level_pressure"]
+
+
+def forest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows: latest observations with a speed, the filled direction,
+    the month's code among its sorted values and the sky category code;
+    rows with a missing feature are left out."""
+    latest = with_filled_direction(latest_weather(spark, data_dir))
+    coded = category_codes(latest, "sky_condition", "sky_code_encoded")
+    coded = category_codes(coded, "month", "month_code")
+    cols = ["obs_id", "obs_time", "speed"] + FOREST_FEATURES
+    rows = coded.select(*[F.col(c) if c in ("obs_id", "obs_time") else F.col(c).cast("double")
+                          for c in cols])
+    return rows.na.drop(subset=["speed"] + FOREST_FEATURES)
+
+
+def wind_forest_importance(spark: SparkSession, data_dir: str, trees: int = 200,
+                           repeats: int = 10, seed: int = 42,
+                           model_dir: str | None = None) -> DataFrame:
+    """Fit a random forest for wind speed, save it, and rank its features by
+    permutation importance (fall in R squared, ``repeats`` shuffles each)."""
+    from scorelab.operators.models import forest_fit, permutation_importance
+    from scorelab.session import job_dir, materialize
+
+    rows = materialize(forest_rows(spark, data_dir), "wind_forest_rows")
+    model = forest_fit(rows, FOREST_FEATURES, "speed", trees=trees, seed=seed)
+    model.write().overwrite().save(model_dir or job_dir(spark, "wind_forest_model"))
+    return permutation_importance(model, rows, FOREST_FEATURES, "speed", "obs_id",
+                                  repeats=repeats, seed=seed).select(
+        "feature", "importance_mean", "importance_std", "rank")
+
+
+def wind_cross_validation(spark: SparkSession, data_dir: str, trees: int = 200, k: int = 5,
+                          seed: int = 42) -> DataFrame:
+    """Five-fold MAE of the wind forest with contiguous folds in
+    (obs_time, obs_id) order."""
+    from scorelab.operators.models import cross_validate, forest_fit
+    from scorelab.session import materialize
+
+    rows = materialize(forest_rows(spark, data_dir), "wind_cv_rows")
+    return cross_validate(lambda train: forest_fit(train, FOREST_FEATURES, "speed", trees=trees,
+                                                   seed=seed),
+                          rows, "speed", ["obs_time", "obs_id"], k=k)

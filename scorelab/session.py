@@ -56,3 +56,16 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/scorelab/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` under the shared folder and read it back.
+
+    Used before iterative work (model fitting, repeated scoring): the written
+    table cuts the lineage, so a lost executor re-reads files instead of
+    recomputing the whole upstream plan.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
