@@ -40,3 +40,27 @@ def flight_point_density(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = observed_flights(spark, data_dir).select("flight_id", "arr_delay", "scored_label")
     return point_density(obs, "arr_delay", "scored_label",
                          keep=["flight_id", "arr_delay", "scored_label"])
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs ---
+
+RELATIVE_ERRORS_SQL = r"""
+with cur as (
+  select * from flight_scores
+  qualify row_number() over (partition by flight_id order by scored_at desc) = 1
+), latest as (
+  select * from weather_obs
+  qualify row_number() over (partition by obs_id order by loaded_at desc) = 1
+), rows as (
+  select 'flight' as domain, arr_delay as y, scored_label as p from cur where arr_delay is not null
+  union all
+  select 'wind', cast(regexp_replace(wind_speed, '^\s+|\s+$', '', 'g') as double), scored_label
+  from latest where regexp_matches(regexp_replace(wind_speed, '^\s+|\s+$', '', 'g'),
+                                   '^([0-9]+\.?[0-9]*|\.[0-9]+)$')
+), m as (select domain, avg(y) as ybar from rows group by domain)
+select domain, count(*) as n, avg(abs(y - p)) as mae, sqrt(avg((y - p) ^ 2)) as rmse,
+       case when sum((y - ybar) ^ 2) > 0 then sum((y - p) ^ 2) / sum((y - ybar) ^ 2) end as rse,
+       case when sum(abs(y - ybar)) > 0 then sum(abs(y - p)) / sum(abs(y - ybar)) end as rae,
+       case when sum((y - ybar) ^ 2) > 0 then 1 - sum((y - p) ^ 2) / sum((y - ybar) ^ 2) end as r2
+from rows join m using (domain) group by domain
+"""

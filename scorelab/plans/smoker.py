@@ -301,3 +301,121 @@ def smoker_classifier_score(spark: SparkSession, data_dir: str,
     scored = positive_probability(model, scoring)
     return scored.select("customer_id", "smoker", "probability",
                          (F.col("probability") > 0.5).alias("predicted"))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs ---
+
+_CUSTOMERS_SQL = """
+with c as (select distinct * from customer_scores)
+"""
+
+SCORE_SEPARATION_SQL = _CUSTOMERS_SQL + """
+, per as (select smoker, count(*) as n, avg(scored_probability) as mean_prob,
+                 median(scored_probability) as median_prob,
+                 avg(case when smoker then (scored_probability < 0.5)::int
+                          else (scored_probability > 0.5)::int end) as wrong_side
+          from c where smoker is not null group by smoker)
+select smoker, n, mean_prob, median_prob, wrong_side, null::double as mean_gap from per
+union all
+select null, null, null, null, null,
+       (select mean_prob from per where smoker) - (select mean_prob from per where not smoker)
+"""
+
+CONFUSION_COUNTS_SQL = _CUSTOMERS_SQL + """
+, g as (select * from (values (false), (true)) a(smoker), (values (false), (true)) b(predicted))
+, k as (select smoker, scored_probability > 0.5 as predicted, count(*) as n,
+               count(*) filter (where scored_label is distinct from (scored_probability > 0.5))
+                 as label_mismatch
+        from c group by 1, 2)
+select g.smoker, g.predicted, coalesce(k.n, 0) as n,
+       coalesce(k.n, 0) / (select count(*) from c) as share,
+       coalesce(k.label_mismatch, 0) as label_mismatch
+from g left join k using (smoker, predicted)
+"""
+
+TOP_PROFILES_SQL = _CUSTOMERS_SQL + """
+, p as (select marital_status, drink_level_social_drinker as social_drinker, count(*) as n,
+               avg(smoker::int) as rate
+        from c where marital_status is not null group by 1, 2)
+select row_number() over (order by rate desc, marital_status, social_drinker)::int as rank,
+       marital_status, social_drinker, n, rate
+from p order by rate desc, marital_status, social_drinker limit 5
+"""
+
+MARITAL_COUNTS_SQL = _CUSTOMERS_SQL + """
+, m as (select distinct marital_status from c where marital_status is not null)
+, g as (select marital_status, s.smoker from m, (values (false), (true)) s(smoker))
+, k as (select marital_status, smoker, count(*) as n from c
+        where marital_status is not null and smoker is not null group by 1, 2)
+select g.marital_status, g.smoker, coalesce(k.n, 0) as n,
+       coalesce(k.n, 0) / sum(coalesce(k.n, 0)) over (partition by g.marital_status)
+         as share_of_status
+from g left join k using (marital_status, smoker)
+"""
+
+COHORT_DESCRIBE_SQL = _CUSTOMERS_SQL + """
+select count(age) as n, avg(age) as mean, stddev_samp(age) as std, min(age) as min,
+       quantile_cont(age, 0.25) as p25, quantile_cont(age, 0.5) as p50,
+       quantile_cont(age, 0.75) as p75, max(age) as max
+from c where drink_level_social_drinker = 1 and smoker
+"""
+
+MINMAX_SCALE_SQL = _CUSTOMERS_SQL + """
+, s as (select min(age) a0, max(age) a1, min(bmi) b0, max(bmi) b1, min(budget_encoded) g0,
+               max(budget_encoded) g1 from c)
+select customer_id, case when a1 > a0 then (age - a0) / (a1 - a0) end as age_scaled,
+       case when b1 > b0 then (bmi - b0) / (b1 - b0) end as bmi_scaled,
+       case when g1 > g0 then (budget_encoded - g0) / (g1 - g0) end as budget_scaled
+from c, s
+"""
+
+CLASS_HISTOGRAMS_SQL = _CUSTOMERS_SQL + """
+, r as (select smoker, min(scored_probability) mn, max(scored_probability) mx from c
+        where smoker is not null group by smoker)
+, rng as (select smoker, case when mn = mx then mn - 0.5 else mn end as lo,
+                 (case when mn = mx then mx + 0.5 else mx end
+                  - case when mn = mx then mn - 0.5 else mn end) / 20 as w from r)
+, g as (select c.smoker, scored_probability as x, lo, w,
+               least(greatest(floor((scored_probability - lo) / w), 0), 19) as g0
+        from c join rng using (smoker))
+, b as (select smoker, x, lo, w, case when g0 > 0 and x < lo + g0 * w then g0 - 1 else g0 end as g1
+        from g)
+, k as (select smoker, case when g1 < 19 and x >= lo + (g1 + 1) * w then g1 + 1 else g1 end
+                 as bin, count(*) as n from b group by 1, 2)
+select rng.smoker, s.bin::int as bin, lo + s.bin * w as lo, lo + s.bin * w + w as hi,
+       coalesce(k.n, 0) as n
+from rng cross join generate_series(0, 19) s(bin) left join k on k.smoker = rng.smoker
+     and k.bin = s.bin
+"""
+
+FAMILY_CLASS_MEANS_SQL = _CUSTOMERS_SQL + """
+, l as (unpivot c on columns('^(drink_level|interest|religion)_') into name feature value v)
+, m as (select regexp_extract(feature, '^(drink_level|interest|religion)_', 1) as family, feature,
+               avg(v) filter (where not smoker) as mean_non_smoker,
+               avg(v) filter (where smoker) as mean_smoker
+        from l group by feature)
+select family, feature, mean_non_smoker, mean_smoker,
+       row_number() over (partition by family order by mean_smoker desc nulls last, feature)::int
+         as rank_in_family
+from m
+"""
+
+FEATURE_KINDS_SQL = _CUSTOMERS_SQL + """
+, l as (select 'marital_status' as feature, count(distinct marital_status) as n_distinct from c
+        union all
+        select feature, count(distinct v) from
+          (unpivot (select * exclude (customer_id, smoker, scored_label, scored_probability,
+                                      marital_status) from c)
+           on columns(*) into name feature value v) group by feature)
+select feature, n_distinct, case when n_distinct > 5 then 'continuous' else 'discrete' end as kind
+from l
+"""
+
+RUNNING_SCORE_SQL = _CUSTOMERS_SQL + """
+select customer_id, smoker,
+       row_number() over (partition by smoker order by customer_id) as position,
+       sum(scored_probability) over (partition by smoker order by customer_id
+                                     rows between unbounded preceding and current row)
+         / count(*) over (partition by smoker) as running_score
+from c where smoker is not null
+"""

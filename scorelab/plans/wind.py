@@ -417,3 +417,202 @@ def wind_cross_validation(spark: SparkSession, data_dir: str, trees: int = 200,
     return cross_validate(lambda train: forest_fit(train, FOREST_FEATURES, "speed", trees=trees,
                                                    seed=seed),
                           rows, "speed", ["obs_time", "obs_id"], k=k)
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to test the jobs ---
+
+_LATEST_SQL = r"""
+with latest as (
+  select * from weather_obs
+  qualify row_number() over (partition by obs_id order by loaded_at desc) = 1
+), lw as (
+  select *, case when regexp_matches(regexp_replace(wind_speed, '^\s+|\s+$', '', 'g'),
+                                     '^([0-9]+\.?[0-9]*|\.[0-9]+)$')
+                 then cast(regexp_replace(wind_speed, '^\s+|\s+$', '', 'g') as double) end
+              as speed
+  from latest
+), w as (select *, speed - scored_label as residual from lw where speed is not null)
+"""
+
+_SECTOR_SQL = """
+, med as (select quantile_cont(wind_direction_deg, 0.5) as m from lw)
+, filled as (
+  select lw.*, coalesce(wind_direction_deg, m) as direction,
+         case when coalesce(wind_direction_deg, m) > 0 and coalesce(wind_direction_deg, m) <= 45
+                then 'N'
+              when coalesce(wind_direction_deg, m) > 45 and coalesce(wind_direction_deg, m) <= 135
+                then 'E'
+              when coalesce(wind_direction_deg, m) > 135 and coalesce(wind_direction_deg, m) <= 225
+                then 'S'
+              when coalesce(wind_direction_deg, m) > 225 and coalesce(wind_direction_deg, m) <= 315
+                then 'W'
+              when coalesce(wind_direction_deg, m) > 315 and coalesce(wind_direction_deg, m) <= 360
+                then 'N' end as sector
+  from lw, med)
+"""
+
+RESIDUALS_SQL = _LATEST_SQL + """
+select obs_id, station_id, obs_time, speed as actual, scored_label as predicted, residual,
+       abs(residual) as abs_error, residual * residual as sq_error
+from w
+"""
+
+MODEL_EVALUATION_SQL = _LATEST_SQL + """
+select station_id, count(*) as n, avg(residual) as bias, avg(abs(residual)) as mae,
+       sqrt(avg(residual * residual)) as rmse,
+       case when var_pop(speed) > 0 then regr_slope(scored_label, speed) end as slope,
+       case when var_pop(speed) > 0 then regr_intercept(scored_label, speed) end as intercept,
+       case when count(*) >= 2 and var_pop(speed) > 0 and var_pop(scored_label) > 0
+            then power(corr(speed, scored_label), 2) end as r2,
+       least(min(speed), min(scored_label)) as range_lo,
+       greatest(max(speed), max(scored_label)) as range_hi
+from w group by rollup(station_id)
+"""
+
+RESIDUAL_MOMENTS_SQL = _LATEST_SQL + """
+, m as (select avg(residual) as mu, count(*) as n from w)
+, k as (select count(*) as n, avg(residual) as mean_residual, stddev_samp(residual) as std_samp,
+               stddev_pop(residual) as std_pop,
+               case when avg((residual - mu) ^ 2) > 0
+                    then avg((residual - mu) ^ 3) / avg((residual - mu) ^ 2) ^ 1.5 end as g1,
+               case when avg((residual - mu) ^ 2) > 0
+                    then avg((residual - mu) ^ 4) / avg((residual - mu) ^ 2) ^ 2 - 3 end as g2
+        from w, m)
+select n, mean_residual, std_samp, std_pop, g1 as skew_g1, g2 as kurt_g2,
+       case when n >= 3 then g1 * sqrt(n * (n - 1)) / (n - 2) end as skew_adj,
+       case when n >= 4 then ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)) end as kurt_adj
+from k
+"""
+
+EXTREME_ROWS_SQL = _LATEST_SQL + """
+, t as (select quantile_cont(speed, 0.95) as threshold from w)
+, x as (select w.*, threshold from w, t where speed > threshold)
+select obs_id, station_id, obs_time, speed, sky_condition, wind_direction_deg, threshold,
+       (select count(*) from x) as n_extreme
+from x
+"""
+
+EXTREME_CONDITIONS_SQL = _LATEST_SQL + _SECTOR_SQL + """
+, t as (select quantile_cont(speed, 0.95) as threshold from w)
+, x as (select f.* from filled f, t where f.speed > threshold)
+, c as (select sky_condition, sector, count(*) as n from x
+        where sky_condition is not null and sector is not null group by 1, 2)
+select row_number() over (order by n desc, sky_condition, sector)::int as rank,
+       sky_condition, sector, n
+from c order by n desc, sky_condition, sector limit 5
+"""
+
+DIRECTION_CLEAN_SQL = _LATEST_SQL + _SECTOR_SQL + """
+select obs_id, direction, coalesce(wind_sin, 0.0) as wind_sin, coalesce(wind_cos, 1.0) as wind_cos,
+       wind_direction_deg is null as was_filled, sector
+from filled
+"""
+
+SECTOR_SUMMARY_SQL = _LATEST_SQL + _SECTOR_SQL + """
+select sector, count(*) as n, avg(speed) as mean_speed, stddev_samp(speed) as std_speed,
+       min(speed) as min_speed, max(speed) as max_speed
+from filled where speed is not null and sector is not null group by sector
+union all
+select null, count(*), avg(speed), stddev_samp(speed), min(speed), max(speed)
+from filled where speed is not null
+"""
+
+BOX_BY_SECTOR_SQL = _LATEST_SQL + _SECTOR_SQL + """
+, b as (select sector, count(*) as n, quantile_cont(speed, 0.25) as q1,
+               quantile_cont(speed, 0.5) as median, quantile_cont(speed, 0.75) as q3,
+               min(speed) as mn, max(speed) as mx
+        from filled where speed is not null and sector is not null group by sector)
+select sector, case sector when 'N' then 1 when 'E' then 2 when 'S' then 3 else 4 end as position,
+       n, q1, median, q3, q3 - q1 as iqr, greatest(q1 - 1.5 * (q3 - q1), mn) as lower,
+       least(q3 + 1.5 * (q3 - q1), mx) as upper
+from b
+"""
+
+BOX_BY_MONTH_TRIMMED_SQL = _LATEST_SQL + """
+, s as (select month, avg(speed) as mu, stddev_samp(speed) as sd, count(*) as n_before
+        from w group by month)
+, k as (select w.month, speed from w join s using (month)
+        where sd is not null and speed between mu - 3 * sd and mu + 3 * sd)
+select k.month,
+       ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][k.month]
+         as month_label,
+       any_value(n_before) as n_before, count(*) as n_after, quantile_cont(speed, 0.25) as q1,
+       quantile_cont(speed, 0.5) as median, quantile_cont(speed, 0.75) as q3
+from k join s using (month) group by k.month
+"""
+
+POLAR_POINTS_SQL = _LATEST_SQL + """
+select obs_id, radians(wind_direction_deg) as theta, speed as radius,
+       speed * sin(radians(wind_direction_deg)) as x, speed * cos(radians(wind_direction_deg)) as y
+from w where wind_direction_deg is not null
+"""
+
+SKY_CODE_SUMMARY_SQL = _LATEST_SQL + """
+, c as (select *, regexp_extract(sky_condition, '[A-Za-z]{3}') as code from lw)
+select code as sky_code,
+       case code when 'CLR' then 1 when 'FEW' then 2 when 'SCT' then 3 when 'BKN' then 4
+                 else 5 end as position,
+       count(*) as n_rows, count(speed) as n_speed, avg(speed) as mean_speed,
+       stddev_samp(speed) as std_speed, max(speed) as max_speed
+from c where code in ('CLR', 'FEW', 'SCT', 'BKN', 'OVC') group by code
+"""
+
+SPEED_COERCION_REPORT_SQL = r"""
+with latest as (
+  select *, regexp_replace(wind_speed, '^\s+|\s+$', '', 'g') as t from weather_obs
+  qualify row_number() over (partition by obs_id order by loaded_at desc) = 1
+), k as (
+  select station_id, t,
+         case when wind_speed is null then 'null' when t = '' then 'empty'
+              when regexp_matches(t, '^([0-9]+\.?[0-9]*|\.[0-9]+)$') then 'numeric'
+              else 'other' end as kind
+  from latest)
+select station_id, kind, count(*) as n,
+       count(*) / sum(count(*)) over (partition by station_id) as share,
+       case when kind in ('numeric', 'other') then min(t) end as example
+from k group by station_id, kind
+"""
+
+STATION_ERROR_TREND_SQL = _LATEST_SQL + """
+, d as (select station_id, cast(obs_time as date) as day, count(*) as n,
+               avg(abs(residual)) as mae, avg(residual) as bias, sum(abs(residual)) as sabs
+        from w group by 1, 2)
+select a.station_id, a.day, a.n, a.mae, a.bias,
+       (select sum(b.sabs) / sum(b.n) from d b
+        where b.station_id = a.station_id and b.day between a.day - 6 and a.day) as mae_7d
+from d a
+"""
+
+CORRELATION_MATRIX_SQL = _LATEST_SQL + """
+, v as (select speed, dry_bulb_f, relative_humidity, station_pressure, sea_level_pressure from lw)
+, p as (
+  select 'dry_bulb_f' as row_var, 'speed' as col_var, dry_bulb_f as a, speed as b from v
+  union all select 'relative_humidity', 'speed', relative_humidity, speed from v
+  union all select 'relative_humidity', 'dry_bulb_f', relative_humidity, dry_bulb_f from v
+  union all select 'station_pressure', 'speed', station_pressure, speed from v
+  union all select 'station_pressure', 'dry_bulb_f', station_pressure, dry_bulb_f from v
+  union all select 'station_pressure', 'relative_humidity', station_pressure, relative_humidity
+    from v
+  union all select 'sea_level_pressure', 'speed', sea_level_pressure, speed from v
+  union all select 'sea_level_pressure', 'dry_bulb_f', sea_level_pressure, dry_bulb_f from v
+  union all select 'sea_level_pressure', 'relative_humidity', sea_level_pressure,
+                   relative_humidity from v
+  union all select 'sea_level_pressure', 'station_pressure', sea_level_pressure,
+                   station_pressure from v)
+select row_var, col_var, count(*) filter (where a is not null and b is not null) as n,
+       round_even(case when var_pop(a) filter (where a is not null and b is not null) > 0
+                        and var_pop(b) filter (where a is not null and b is not null) > 0
+                       then corr(a, b) end, 2) as r
+from p group by row_var, col_var
+"""
+
+FEATURE_PREP_SQL = _LATEST_SQL + """
+, lv as (select sky_condition, (row_number() over (order by sky_condition) - 1)::int as code
+         from (select distinct sky_condition from lw where sky_condition is not null))
+select obs_id, coalesce(lv.code, -1) as sky_code_encoded, floor(hhmm / 100)::int as hour,
+       sin(2 * pi() * month / 12) as month_sin, cos(2 * pi() * month / 12) as month_cos,
+       sin(2 * pi() * floor(hhmm / 100) / 24) as hour_sin,
+       cos(2 * pi() * floor(hhmm / 100) / 24) as hour_cos,
+       (time_zone = -8)::int as is_western, (time_zone = -5)::int as is_eastern
+from lw left join lv using (sky_condition)
+"""
