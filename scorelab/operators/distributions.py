@@ -188,36 +188,43 @@ def density_grid(df: DataFrame, x: str, y: str, points: int = 200, cut: float =
     x0, x1 = row["minx"] - cut * sx, row["maxx"] + cut * sx
     y0, y1 = row["miny"] - cut * sy, row["maxy"] + cut * sy
     dx, dy = (x1 - x0) / (points - 1), (y1 - y0) / (points - 1)
+    # Binning lattice: the grid spacing divided by m, at most a sixth of a
+    # kernel deviation, so every grid node is also a lattice node.
+    mx = max(1, int(np.ceil(dx / (sx / 6.0))))
+    my = max(1, int(np.ceil(dy / (sy / 6.0))))
+    lx, ly = dx / mx, dy / my
     hinv = np.linalg.inv(h)
     norm = 1.0 / (n * 2.0 * np.pi * np.sqrt(np.linalg.det(h)))
-    rx = int(np.ceil(radius * sx / dx))
-    ry = int(np.ceil(radius * sy / dy))
+    rx = radius * sx / lx
+    ry = radius * sy / ly
+    top_x, top_y = (points - 1) * mx, (points - 1) * my
 
-    # Linear binning onto the grid nodes.
-    fx = (F.col("_px") - F.lit(x0)) / F.lit(dx)
-    fy = (F.col("_py") - F.lit(y0)) / F.lit(dy)
+    # Linear binning onto the lattice nodes.
+    fx = (F.col("_px") - F.lit(x0)) / F.lit(lx)
+    fy = (F.col("_py") - F.lit(y0)) / F.lit(ly)
     ix, iy = F.floor(fx), F.floor(fy)
     ax, ay = fx - ix, fy - iy
     corners = F.array(
-        F.struct((ix).alias("gx"), (iy).alias("gy"), ((1 - ax) * (1 - ay)).alias("w")),
-        F.struct((ix + 1).alias("gx"), (iy).alias("gy"), (ax * (1 - ay)).alias("w")),
-        F.struct((ix).alias("gx"), (iy + 1).alias("gy"), ((1 - ax) * ay).alias("w")),
-        F.struct((ix + 1).alias("gx"), (iy + 1).alias("gy"), (ax * ay).alias("w")))
-    nodes = (pts.select(F.explode(corners).alias("_c")).select("_c.gx", "_c.gy", "_c.w")
-                .where((F.col("w") > 0) & (F.col("gx") <= points - 1) & (F.col("gy") <= points - 1))
-                .groupBy("gx", "gy").agg(F.sum("w").alias("w")))
-    # Spread each occupied node's weight to the nodes within the kernel radius.
-    spread = (nodes.withColumn("di", F.explode(F.sequence(F.lit(-rx), F.lit(rx))))
-                   .withColumn("dj", F.explode(F.sequence(F.lit(-ry), F.lit(ry)))))
-    ddx = F.col("di") * F.lit(dx)
-    ddy = F.col("dj") * F.lit(dy)
+        F.struct((ix).alias("lx"), (iy).alias("ly"), ((1 - ax) * (1 - ay)).alias("w")),
+        F.struct((ix + 1).alias("lx"), (iy).alias("ly"), (ax * (1 - ay)).alias("w")),
+        F.struct((ix).alias("lx"), (iy + 1).alias("ly"), ((1 - ax) * ay).alias("w")),
+        F.struct((ix + 1).alias("lx"), (iy + 1).alias("ly"), (ax * ay).alias("w")))
+    nodes = (pts.select(F.explode(corners).alias("_c")).select("_c.lx", "_c.ly", "_c.w")
+                .where((F.col("w") > 0) & (F.col("lx") <= top_x) & (F.col("ly") <= top_y))
+                .groupBy("lx", "ly").agg(F.sum("w").alias("w")))
+    # Each occupied lattice node adds its kernel to the grid nodes within the radius.
+    gx_lo = F.greatest(F.lit(0), F.ceil((F.col("lx") - F.lit(rx)) / F.lit(mx)))
+    gx_hi = F.least(F.lit(points - 1), F.floor((F.col("lx") + F.lit(rx)) / F.lit(mx)))
+    gy_lo = F.greatest(F.lit(0), F.ceil((F.col("ly") - F.lit(ry)) / F.lit(my)))
+    gy_hi = F.least(F.lit(points - 1), F.floor((F.col("ly") + F.lit(ry)) / F.lit(my)))
+    spread = (nodes.withColumn("gx", F.explode(F.sequence(gx_lo.cast("int"), gx_hi.cast("int"))))
+                   .withColumn("gy", F.explode(F.sequence(gy_lo.cast("int"), gy_hi.cast("int")))))
+    ddx = (F.col("gx") * F.lit(mx) - F.col("lx")) * F.lit(lx)
+    ddy = (F.col("gy") * F.lit(my) - F.col("ly")) * F.lit(ly)
     quad = (F.lit(hinv[0, 0]) * ddx * ddx + F.lit(2 * hinv[0, 1]) * ddx * ddy
             + F.lit(hinv[1, 1]) * ddy * ddy)
-    tx, ty = F.col("gx") + F.col("di"), F.col("gy") + F.col("dj")
-    spread = spread.where((quad <= F.lit(radius * radius)) & tx.between(0, points - 1)
-                          & ty.between(0, points - 1))
-    dens = spread.groupBy(tx.cast("int").alias("gx"), ty.cast("int").alias("gy")).agg(
-        F.sum(F.col("w") * F.exp(-0.5 * quad)).alias("_k"))
+    spread = spread.where(quad <= F.lit(radius * radius))
+    dens = spread.groupBy("gx", "gy").agg(F.sum(F.col("w") * F.exp(-0.5 * quad)).alias("_k"))
     full = (spark.range(points).select(F.col("id").cast("int").alias("gx"))
             .withColumn("gy", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))))
     out = full.join(dens, on=["gx", "gy"], how="left")
