@@ -88,3 +88,17 @@ def value_flag(c: str | Column, value) -> Column:
 def half_even(c: str | Column, scale: int = 0) -> Column:
     """Round half to even."""
     return F.bround(_col(c), scale)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_midnight(date: str | Column, days_after: int = 0) -> Column:
+    """00:00 UTC of a date plus ``days_after`` days, as a timestamp."""
+    return F.timestamp_micros((F.unix_date(_col(date)) + F.lit(days_after)).cast("long")
+                              * F.lit(MICROS_PER_DAY))

@@ -276,14 +276,19 @@ def point_density(df: DataFrame, x: str, y: str, keep: Sequence[str] = (),
     nodes = with_corners.groupBy(F.col("_c.gu").alias("gu"), F.col("_c.gv").alias("gv")) \
                         .agg(F.sum("_c.w").alias("w"))
     r = int(np.ceil(radius / step))
-    spread = (nodes.withColumn("di", F.explode(F.sequence(F.lit(-r), F.lit(r))))
-                   .withColumn("dj", F.explode(F.sequence(F.lit(-r), F.lit(r)))))
-    dist2 = (F.col("di") * F.col("di") + F.col("dj") * F.col("dj")) * F.lit(step * step)
-    spread = spread.where(dist2 <= F.lit(radius * radius))
-    lattice = spread.groupBy((F.col("gu") + F.col("di")).alias("gu"),
-                             (F.col("gv") + F.col("dj")).alias("gv")) \
-                    .agg(F.sum(F.col("w") * F.exp(-0.5 * dist2)).alias("_k"))
+    # In whitened coordinates the kernel is exp(-(du^2 + dv^2) / 2), a product
+    # of two one-dimensional kernels: spread along u, add up, then along v.
+    offsets = F.sequence(F.lit(-r), F.lit(r))
+    along_u = (nodes.withColumn("di", F.explode(offsets))
+                    .groupBy((F.col("gu") + F.col("di")).alias("gu"), "gv")
+                    .agg(F.sum(F.col("w") * F.exp(-0.5 * (F.col("di") * F.lit(step)) ** 2))
+                         .alias("w")))
     wanted = nodes.select("gu", "gv")
+    along_u = along_u.join(wanted.select("gu").distinct(), on="gu", how="left_semi")
+    lattice = (along_u.withColumn("dj", F.explode(offsets))
+                      .groupBy("gu", (F.col("gv") + F.col("dj")).alias("gv"))
+                      .agg(F.sum(F.col("w") * F.exp(-0.5 * (F.col("dj") * F.lit(step)) ** 2))
+                           .alias("_k")))
     lattice = lattice.join(wanted, on=["gu", "gv"], how="left_semi")
     norm = 1.0 / (n * 2.0 * np.pi * float(np.sqrt(np.linalg.det(h))))
     keyed = with_corners.select("*", F.col("_c.gu").alias("gu"), F.col("_c.gv").alias("gv"),

@@ -1,6 +1,6 @@
 """Ordinary least squares from distributed cross-products.
 
-Two aggregation passes over the rows build the centred cross-product
+One aggregation pass over the rows builds the centred cross-product
 matrix (p x p, p = number of features); only that small matrix reaches the
 driver, where NumPy solves it.  Rank deficiency is handled exactly: the
 rank and null space come from an eigen-decomposition of the
@@ -71,40 +71,37 @@ def ols_fit(df: DataFrame, features: Sequence[str], target: str, standardize: bo
             tol: float = 1e-10) -> OlsFit:
     """Least squares of ``target`` on ``features`` with an intercept.
 
-    Rows with a NULL in any used column are left out.  With ``standardize``
-    each feature is first scaled to (x - mean) / population deviation.
+    Rows with a NULL in any used column are left out.  One aggregation pass
+    collects the means and every centred cross-product (``covar_pop`` merges
+    partial results stably across tasks).  With ``standardize`` each feature
+    is scaled to (x - mean) / population deviation, which only rescales the
+    cross-products, so no second pass is needed.
     """
     features = list(features)
     p = len(features)
+    cols = features + [target]
     rows = complete_rows(df, features, target)
-    first = rows.agg(F.count(F.lit(1)).alias("n"),
-                     *[F.avg(q(c)).alias(f"m{i}") for i, c in enumerate(features + [target])],
-                     *[F.stddev_pop(q(c)).alias(f"s{i}") for i, c in enumerate(features)]).first()
-    n = int(first["n"])
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.avg(q(c)).alias(f"m{i}") for i, c in enumerate(cols)]
+    for i in range(p + 1):
+        for j in range(i, p + 1):
+            aggs.append(F.covar_pop(q(cols[i]), q(cols[j])).alias(f"c_{i}_{j}"))
+    stats = rows.agg(*aggs).first()
+    n = int(stats["n"])
     if n == 0:
         raise ValueError("no complete rows to fit")
-    means = np.array([first[f"m{i}"] for i in range(p)], dtype=float)
-    scales = np.array([first[f"s{i}"] or 0.0 for i in range(p)], dtype=float)
-    ybar = float(first[f"m{p}"])
-
+    full = np.zeros((p + 1, p + 1))
+    for i in range(p + 1):
+        for j in range(i, p + 1):
+            full[i, j] = full[j, i] = float(stats[f"c_{i}_{j}"]) * n
+    means = np.array([stats[f"m{i}"] for i in range(p)], dtype=float)
+    ybar = float(stats[f"m{p}"])
+    cxx, cxy = full[:p, :p], full[:p, p]
+    scales = np.sqrt(np.maximum(np.diag(cxx), 0.0) / n)
     if standardize:
-        xs = [standardized_column(c, means[i], scales[i]) for i, c in enumerate(features)]
-    else:
-        xs = [q(c) - F.lit(float(means[i])) for i, c in enumerate(features)]
-    yc = q(target) - F.lit(ybar)
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"c_{i}_{j}"))
-        aggs.append(F.sum(xs[i] * yc).alias(f"cy_{i}"))
-    aggs.append(F.sum(yc * yc).alias("cyy"))
-    second = rows.agg(*aggs).first()
-    cxx = np.zeros((p, p))
-    cxy = np.zeros(p)
-    for i in range(p):
-        for j in range(i, p):
-            cxx[i, j] = cxx[j, i] = second[f"c_{i}_{j}"]
-        cxy[i] = second[f"cy_{i}"]
+        inv = np.where(scales > 0, 1.0 / np.where(scales > 0, scales, 1.0), 0.0)
+        cxx = cxx * np.outer(inv, inv)
+        cxy = cxy * inv
 
     beta, null_basis = _min_norm_solve(cxx, cxy, tol)
     mvec = np.zeros(p) if standardize else means

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelab.functions.encoding import (COMPASS_ORDER, SKY_CODES, month_label, position_in)
+from scorelab.functions.encoding import (COMPASS_ORDER, SKY_CODES, month_label, position_in,
+                                         utc_date)
 from scorelab.functions.stats import normal_cdf, normal_pdf
 from scorelab.functions.text import extract_code, strip_space, text_kind
 from scorelab.operators.cleaning import sigma_trim
@@ -193,7 +194,7 @@ def wind_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def wind_station_error_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Daily error per station with a trailing ``days``-day mean absolute error."""
     r = _residual_rows(spark, data_dir)
-    daily = r.groupBy("station_id", F.to_date("obs_time").alias("day")).agg(
+    daily = r.groupBy("station_id", utc_date("obs_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs("residual")).alias("mae"),
         F.avg("residual").alias("bias"), F.sum(F.abs("residual")).alias("_sabs"))
     # One row per station-day: the window spans days, not observations.

@@ -59,14 +59,18 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/scorelab/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df, job: str):
+def materialize(df, job: str, spread: bool = True):
     """Write ``df`` under the shared folder and read it back.
 
     Used before iterative work (model fitting, repeated scoring): the written
     table cuts the lineage, so a lost executor re-reads files instead of
-    recomputing the whole upstream plan.
+    recomputing the whole upstream plan.  With ``spread`` the rows are first
+    spread evenly over the cluster's cores, so every later pass over them
+    runs on all cores.
     """
     spark = df.sparkSession
     path = job_dir(spark, job)
+    if spread:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorelab.functions.encoding import utc_midnight
 from scorelab.session import job_dir
 from scorelab.sources.tables import FLIGHT_SCORES, table_path
 from scorelab.streaming.common import read_stream, write_batch
@@ -26,7 +27,7 @@ def hourly_monitor(scores: DataFrame) -> DataFrame:
     delay, their MAE, and late scores (at or after 00:00 UTC two days after
     the flight date)."""
     err = F.abs(F.col("scored_label") - F.col("arr_delay"))
-    late = F.col("scored_at") >= F.to_timestamp(F.date_add("flight_date", 2))
+    late = F.col("scored_at") >= utc_midnight("flight_date", 2)
     deduped = scores.dropDuplicates(["flight_id", "scored_at"])
     agg = deduped.groupBy(F.window("scored_at", "1 hour").alias("w"), "carrier").agg(
         F.count(F.lit(1)).alias("n_scores"), F.count("arr_delay").alias("n_actual"),
