@@ -1,6 +1,6 @@
 """Ordinary least squares from distributed cross-products.
 
-One aggregation pass over the rows builds the centred cross-product
+Two aggregation passes over the rows build the centred cross-product
 matrix (p x p, p = number of features); only that small matrix reaches the
 driver, where NumPy solves it.  Rank deficiency is handled exactly: the
 rank and null space come from an eigen-decomposition of the
@@ -71,31 +71,31 @@ def ols_fit(df: DataFrame, features: Sequence[str], target: str, standardize: bo
             tol: float = 1e-10) -> OlsFit:
     """Least squares of ``target`` on ``features`` with an intercept.
 
-    Rows with a NULL in any used column are left out.  One aggregation pass
-    collects the means and every centred cross-product (``covar_pop`` merges
-    partial results stably across tasks).  With ``standardize`` each feature
-    is scaled to (x - mean) / population deviation, which only rescales the
-    cross-products, so no second pass is needed.
+    Rows with a NULL in any used column are left out.  A first aggregation
+    gives the means, a second the sums of centred cross-products (plain sums,
+    which Spark compiles into one tight loop).  With ``standardize`` each
+    feature is scaled to (x - mean) / population deviation, which only
+    rescales the cross-products.
     """
     features = list(features)
     p = len(features)
     cols = features + [target]
     rows = complete_rows(df, features, target)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(q(c)).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            aggs.append(F.covar_pop(q(cols[i]), q(cols[j])).alias(f"c_{i}_{j}"))
-    stats = rows.agg(*aggs).first()
-    n = int(stats["n"])
+    first = rows.agg(F.count(F.lit(1)).alias("n"),
+                     *[F.avg(q(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    n = int(first["n"])
     if n == 0:
         raise ValueError("no complete rows to fit")
+    mall = [float(first[f"m{i}"]) for i in range(p + 1)]
+    centred = [q(c) - F.lit(mall[i]) for i, c in enumerate(cols)]
+    second = rows.agg(*[F.sum(centred[i] * centred[j]).alias(f"c_{i}_{j}")
+                        for i in range(p + 1) for j in range(i, p + 1)]).first()
     full = np.zeros((p + 1, p + 1))
     for i in range(p + 1):
         for j in range(i, p + 1):
-            full[i, j] = full[j, i] = float(stats[f"c_{i}_{j}"]) * n
-    means = np.array([stats[f"m{i}"] for i in range(p)], dtype=float)
-    ybar = float(stats[f"m{p}"])
+            full[i, j] = full[j, i] = float(second[f"c_{i}_{j}"])
+    means = np.array(mall[:p], dtype=float)
+    ybar = mall[p]
     cxx, cxy = full[:p, :p], full[:p, p]
     scales = np.sqrt(np.maximum(np.diag(cxx), 0.0) / n)
     if standardize:

@@ -193,7 +193,10 @@ def design_features(design: DataFrame) -> list[str]:
 
 def fit_delay_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OlsFit]:
     """The design matrix and the least-squares fit of arrival delay on it."""
-    design = flight_design_matrix(spark, data_dir)
+    from scorelab.session import materialize
+
+    # Written once: the fit and its reports make several passes over it.
+    design = materialize(flight_design_matrix(spark, data_dir), "flight_design_matrix")
     return design, ols_fit(design, design_features(design), "arr_delay")
 
 

@@ -168,7 +168,11 @@ def wind_feature_prep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _wind_ols(spark: SparkSession, data_dir: str):
-    prep = prepared_weather(spark, data_dir).where(F.col("speed").isNotNull())
+    from scorelab.session import materialize
+
+    prep = prepared_weather(spark, data_dir).where(F.col("speed").isNotNull()) \
+        .select("obs_id", "speed", *WIND_FEATURES)
+    prep = materialize(prep, "wind_ols_rows")
     fit = ols_fit(prep, WIND_FEATURES, "speed", standardize=True)
     return prep, fit
 
