@@ -122,3 +122,16 @@ def present_levels(df: DataFrame, col: str, levels: Sequence[str], out: str = "l
                                f"{out} string, {position} int")
     seen = df.select(q(col).alias(out)).where(F.col(out).isNotNull()).distinct()
     return lv.join(seen, on=out, how="left_semi")
+
+
+def extreme_rows(df: DataFrame, value: str, p: float = 0.95) -> DataFrame:
+    """Rows whose ``value`` is strictly above its exact p-quantile, with the
+    threshold and the number of such rows on every row (both one-row
+    aggregates, broadcast)."""
+    from scorelab.operators.quantiles import quantiles
+
+    rows = df.where(q(value).isNotNull())
+    thr = quantiles(rows, value, {"threshold": p})
+    ext = rows.crossJoin(F.broadcast(thr)).where(q(value) > F.col("threshold"))
+    count = ext.agg(F.count(F.lit(1)).cast("long").alias("n_extreme"))
+    return ext.crossJoin(F.broadcast(count))

@@ -298,3 +298,55 @@ def point_density(df: DataFrame, x: str, y: str, keep: Sequence[str] = (),
     dens = joined.groupBy(*[q(c) for c in group_cols]).agg(
         (F.sum(F.col("_w") * F.coalesce(F.col("_k"), F.lit(0.0))) * F.lit(norm)).alias("density"))
     return dens
+
+
+def binned_cdf(df: DataFrame, value: str, by: Sequence[str], bins: int = 50) -> DataFrame:
+    """Cumulative share of each group at the right edge of ``bins`` equal bins
+    on the group's own range."""
+    from pyspark.sql import Window
+
+    h = histogram(df, value, bins, by=by)
+    # Over the bins of one group: a bounded window.
+    w = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    return h.select(*by, "bin", F.col("hi").alias("right_edge"),
+                    (F.sum("n").over(w) / F.col("group_n")).alias("cum_share"))
+
+
+def violin_profile(df: DataFrame, value: str, by: Sequence[str], points: int = 100,
+                   trim: float | None = 3.0) -> DataFrame:
+    """Per group: optional one-time k-sigma trim, Gaussian kernel density
+    (Scott bandwidth) on ``points`` points from minimum to maximum, scaled so
+    the peak width is 0.4, with the group median."""
+    from pyspark.sql import Window
+
+    from scorelab.operators.cleaning import sigma_trim
+    from scorelab.operators.quantiles import quantiles
+
+    rows = df.where(q(value).isNotNull()).select(*[q(b) for b in by], q(value))
+    kept = sigma_trim(rows, value, by, trim) if trim is not None else rows
+    dens = kde_grid_1d(kept, value, by, points=points, cut=0.0, out_x=value)
+    med = quantiles(kept, value, {"median": 0.5}, by=by)
+    peak = Window.partitionBy(*by)
+    out = null_safe_join(dens, med, list(by))
+    return out.select(*by, "point", value,
+                      (F.col("density") / F.max("density").over(peak) * 0.4).alias("width"),
+                      "median")
+
+
+def density_levels(grid: DataFrame, shares: Sequence[float] = (0.1, 0.325, 0.55, 0.775, 1.0),
+                   density: str = "density", keys: Sequence[str] = ("gx", "gy")) -> DataFrame:
+    """Density levels below which each share of the grid mass lies: cells
+    sorted by density, running sum of density (equal cell areas cancel), the
+    smallest density whose running share reaches each share."""
+    from scorelab.operators.ordered import positions
+
+    ranked = positions(grid.select(*keys, density), [density, *keys],
+                       running={"_cum": F.col(density)})
+    total = grid.agg(F.sum(density).alias("_tot"))
+    share = ranked.crossJoin(F.broadcast(total)).withColumn("_share", F.col("_cum") / F.col("_tot"))
+    spark = grid.sparkSession
+    levels = spark.createDataFrame([(i + 1, float(p)) for i, p in enumerate(shares)],
+                                   "level int, mass_share double")
+    # Five levels against the grid cells: a small, fixed fan-out.
+    hit = levels.join(share, share["_share"] >= levels["mass_share"] - F.lit(1e-12))
+    return hit.groupBy("level", "mass_share").agg(F.min(density).alias("density"))

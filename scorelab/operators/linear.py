@@ -184,3 +184,39 @@ def ols_diagnostics(df: DataFrame, fit: OlsFit, rank_name: str = "n_params") ->
                  F.lit(1.0) - (F.lit(1.0) - r2) * (F.col("n") - 1) / (F.col("n") - rank))
     return agg.select(F.col("n").cast("long").alias("n"), rank.cast("int").alias(rank_name),
                       r2.alias("r2"), adj.alias("adj_r2"), "mae", "rmse")
+
+
+def ranked_coefficients(df: DataFrame, fit: OlsFit) -> DataFrame:
+    """Every term with its direction and its rank by absolute size among the
+    non-intercept terms (ties by term name; NULL for the intercept)."""
+    from pyspark.sql import Window
+
+    coefs = coefficient_table(df, fit)
+    direction = (F.when(F.col("coef") > 0, "increase").when(F.col("coef") < 0, "decrease")
+                 .otherwise("none"))
+    # One row per term: a tiny table.
+    rank = F.row_number().over(Window.partitionBy(F.col("term") == INTERCEPT)
+                               .orderBy(F.abs("coef").desc(), F.col("term")))
+    return coefs.select("term", "coef", direction.alias("direction"),
+                        F.when(F.col("term") != INTERCEPT, rank).cast("int").alias("abs_rank"))
+
+
+def top_coefficients(df: DataFrame, fit: OlsFit, k: int = 15) -> DataFrame:
+    """The ``k`` largest coefficients by absolute size, intercept excluded."""
+    return ranked_coefficients(df, fit).where(F.col("abs_rank") <= k).select(
+        F.col("abs_rank").alias("rank"), "term", "coef", "direction")
+
+
+def signed_coefficients(df: DataFrame, fit: OlsFit, high: int = 6, low: int = 5) -> DataFrame:
+    """The ``high`` largest and ``low`` smallest signed coefficients, the
+    intercept included in both lists (ties by term name)."""
+    from pyspark.sql import Window
+
+    coefs = coefficient_table(df, fit)
+    hi = coefs.select(F.lit("high").alias("list"), F.row_number().over(
+        Window.orderBy(F.col("coef").desc(), F.col("term"))).cast("int").alias("position"),
+        "term", "coef").where(F.col("position") <= high)
+    lo = coefs.select(F.lit("low").alias("list"), F.row_number().over(
+        Window.orderBy(F.col("coef").asc(), F.col("term"))).cast("int").alias("position"),
+        "term", "coef").where(F.col("position") <= low)
+    return hi.unionByName(lo)

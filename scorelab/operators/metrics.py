@@ -99,3 +99,51 @@ def relative_errors(df: DataFrame, actual: str, predicted: str,
     rae = F.try_divide(F.col("_sae"), F.when(F.col("_sad") > 0, F.col("_sad")))
     return agg.select(*by, "n", "mae", "rmse", rse.alias("rse"), rae.alias("rae"),
                       (F.lit(1.0) - rse).alias("r2"))
+
+
+def class_score_summary(df: DataFrame, score: str, label: str, t: float = 0.5) -> DataFrame:
+    """Per class of a boolean label: n, mean and median score and the share on
+    the wrong side of ``t`` (negatives above, positives below; a score equal
+    to t counts in neither); plus a row with the label NULL holding only the
+    positive minus negative mean."""
+    from scorelab.operators.quantiles import quantiles
+
+    s = q(score)
+    rows = df.where(q(label).isNotNull())
+    wrong = F.when(q(label), (s < t).cast("double")).otherwise((s > t).cast("double"))
+    per = rows.groupBy(q(label).alias(label)).agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.avg(s).alias("mean_prob"),
+        F.avg(wrong).alias("wrong_side"))
+    med = quantiles(rows, score, {"median_prob": 0.5}, by=[label])
+    class_rows = per.join(med, on=label).select(
+        label, "n", "mean_prob", "median_prob", "wrong_side",
+        F.lit(None).cast("double").alias("mean_gap"))
+    gap = per.agg((F.max(F.when(F.col(label), F.col("mean_prob")))
+                   - F.max(F.when(~F.col(label), F.col("mean_prob")))).alias("mean_gap"))
+    gap_row = gap.select(F.lit(None).cast("boolean").alias(label), F.lit(None).cast("long").alias("n"),
+                         F.lit(None).cast("double").alias("mean_prob"),
+                         F.lit(None).cast("double").alias("median_prob"),
+                         F.lit(None).cast("double").alias("wrong_side"), "mean_gap")
+    return class_rows.unionByName(gap_row)
+
+
+def confusion_counts(df: DataFrame, label: str, score: str, t: float = 0.5,
+                     delivered: str | None = None) -> DataFrame:
+    """Counts of (label, score > t) for all four cells, zero cells included,
+    with each cell's share; with ``delivered`` also the rows whose delivered
+    label disagrees with the threshold."""
+    spark = df.sparkSession
+    pred = q(score) > F.lit(t)
+    extra = [F.count_if(~q(delivered).eqNullSafe(pred)).alias("label_mismatch")] if delivered else []
+    cells = df.groupBy(q(label).alias(label), pred.alias("predicted")).agg(
+        F.count(F.lit(1)).alias("n"), *extra)
+    grid = spark.createDataFrame([(a, b) for a in (False, True) for b in (False, True)],
+                                 f"`{label}` boolean, predicted boolean")
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    out = grid.join(cells, on=[label, "predicted"], how="left").crossJoin(F.broadcast(total))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    cols = [label, "predicted", n.alias("n"),
+            F.try_divide(n.cast("double"), F.col("_total").cast("double")).alias("share")]
+    if delivered:
+        cols.append(F.coalesce(F.col("label_mismatch"), F.lit(0)).cast("long").alias("label_mismatch"))
+    return out.select(*cols)

@@ -15,8 +15,8 @@ from scorelab.functions.encoding import half_even
 from scorelab.operators.cleaning import distinct_rows
 from scorelab.operators.distributions import histogram, normal_curve
 from scorelab.operators.features import one_hot
-from scorelab.operators.linear import (INTERCEPT, OlsFit, coefficient_table, ols_diagnostics,
-                                       ols_fit, ols_predict)
+from scorelab.operators.linear import (OlsFit, ols_diagnostics, ols_fit, ols_predict,
+                                       ranked_coefficients, signed_coefficients, top_coefficients)
 from scorelab.operators.metrics import (calibration_aggregates, error_aggregates, joint_range,
                                         regression_summary)
 from scorelab.operators.profile import moments, preview_rows
@@ -200,32 +200,18 @@ def fit_delay_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OlsF
     return design, ols_fit(design, design_features(design), "arr_delay")
 
 
-def _coefficients_with_ranks(spark: SparkSession, design: DataFrame, fit: OlsFit) -> DataFrame:
-    coefs = coefficient_table(design, fit)
-    direction = (F.when(F.col("coef") > 0, "increase").when(F.col("coef") < 0, "decrease")
-                 .otherwise("none"))
-    # One row per term: a tiny table.
-    rank = F.row_number().over(Window.partitionBy(F.col("term") == INTERCEPT)
-                               .orderBy(F.abs("coef").desc(), F.col("term")))
-    return coefs.select("term", "coef", direction.alias("direction"),
-                        F.when(F.col("term") != INTERCEPT, rank).cast("int").alias("abs_rank"))
-
-
 def flight_delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every least-squares coefficient with its direction and rank by size,
     with the fit's n and in-sample R squared."""
     design, fit = fit_delay_model(spark, data_dir)
     diag = ols_diagnostics(design, fit)
-    return _coefficients_with_ranks(spark, design, fit).crossJoin(
-        diag.select(F.col("n"), F.col("r2")))
+    return ranked_coefficients(design, fit).crossJoin(diag.select(F.col("n"), F.col("r2")))
 
 
 def flight_top_coefficients(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` largest coefficients by absolute size, intercept excluded."""
     design, fit = fit_delay_model(spark, data_dir)
-    ranked = _coefficients_with_ranks(spark, design, fit)
-    return ranked.where(F.col("abs_rank") <= k).select(
-        F.col("abs_rank").alias("rank"), "term", "coef", "direction")
+    return top_coefficients(design, fit, k)
 
 
 def flight_signed_coefficients(spark: SparkSession, data_dir: str, high: int = 6,
@@ -233,14 +219,7 @@ def flight_signed_coefficients(spark: SparkSession, data_dir: str, high: int = 6
     """The ``high`` largest and ``low`` smallest signed coefficients,
     intercept included in both lists."""
     design, fit = fit_delay_model(spark, data_dir)
-    coefs = coefficient_table(design, fit)
-    hi = coefs.select(F.lit("high").alias("list"), F.row_number().over(
-        Window.orderBy(F.col("coef").desc(), F.col("term"))).cast("int").alias("position"),
-        "term", "coef").where(F.col("position") <= high)
-    lo = coefs.select(F.lit("low").alias("list"), F.row_number().over(
-        Window.orderBy(F.col("coef").asc(), F.col("term"))).cast("int").alias("position"),
-        "term", "coef").where(F.col("position") <= low)
-    return hi.unionByName(lo)
+    return signed_coefficients(design, fit, high, low)
 
 
 def flight_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scorelab.functions.text import extract_code, number_or_null
 from scorelab.operators.cleaning import distinct_rows, latest_per_key
 from scorelab.session import shared_dir
-from scorelab.sources.tables import (BIKE_DAYS, FLIGHT_SCORES, WEATHER_OBS, read_table)
+from scorelab.sources.tables import BIKE_DAYS, FLIGHT_SCORES, read_table
 
 
 def table_dir(spark: SparkSession, name: str) -> str:

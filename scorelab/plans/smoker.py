@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelab.operators.cleaning import family_columns
-from scorelab.operators.distributions import histogram, kde_grid_1d
+from scorelab.operators.cleaning import family_columns, filter_cohort
+from scorelab.operators.distributions import binned_cdf, histogram, kde_grid_1d
 from scorelab.operators.features import minmax_scale
-from scorelab.operators.ordered import positions
-from scorelab.operators.profile import crosstab
-from scorelab.operators.quantiles import quantiles
+from scorelab.operators.metrics import class_score_summary, confusion_counts
+from scorelab.operators.ordered import ks_statistic, running_share
+from scorelab.operators.profile import (box_tukey, class_feature_means, crosstab, describe,
+                                        feature_kinds, group_rate, top_k)
 from scorelab.operators.sampling import bootstrap_rate_ci
 from scorelab.operators.significance import chi_square, fisher_exact, odds_ratio, t_test, two_by_two
 from scorelab.plans.inputs import customers
@@ -28,56 +29,23 @@ CLASSES = (False, True)
 def smoker_score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median probability per class, the share on the wrong side of
     0.5, and (on the row with smoker NULL) the smoker minus non-smoker mean."""
-    c = customers(spark, data_dir)
-    p = F.col(PROB)
-    wrong = F.when(F.col("smoker"), (p < 0.5).cast("double")).otherwise((p > 0.5).cast("double"))
-    per = c.groupBy("smoker").agg(F.count(F.lit(1)).cast("long").alias("n"),
-                                  F.avg(p).alias("mean_prob"), F.avg(wrong).alias("wrong_side"))
-    med = quantiles(c, PROB, {"median_prob": 0.5}, by=["smoker"])
-    rows = per.join(med, on="smoker").where(F.col("smoker").isNotNull()).select(
-        "smoker", "n", "mean_prob", "median_prob", "wrong_side",
-        F.lit(None).cast("double").alias("mean_gap"))
-    gap = per.agg((F.max(F.when(F.col("smoker"), F.col("mean_prob")))
-                   - F.max(F.when(~F.col("smoker"), F.col("mean_prob")))).alias("mean_gap"))
-    gap_row = gap.select(F.lit(None).cast("boolean").alias("smoker"),
-                         F.lit(None).cast("long").alias("n"),
-                         F.lit(None).cast("double").alias("mean_prob"),
-                         F.lit(None).cast("double").alias("median_prob"),
-                         F.lit(None).cast("double").alias("wrong_side"), "mean_gap")
-    return rows.unionByName(gap_row)
+    return class_score_summary(customers(spark, data_dir), PROB, "smoker", 0.5)
 
 
 def smoker_ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic between the classes' score
-    distributions and the smallest score attaining it.
-
-    Rows collapse to class counts per distinct score; a distributed running
-    sum over the distinct scores gives both empirical distribution functions.
-    """
-    c = customers(spark, data_dir).where(F.col(PROB).isNotNull() & F.col("smoker").isNotNull())
-    per_v = c.groupBy(F.col(PROB).alias("v")).agg(
-        F.count_if(F.col("smoker")).alias("_pos"), F.count_if(~F.col("smoker")).alias("_neg"))
-    sizes = c.agg(F.count_if(F.col("smoker")).cast("long").alias("n_pos"),
-                  F.count_if(~F.col("smoker")).cast("long").alias("n_neg"))
-    run = positions(per_v, ["v"], running={"_cp": F.col("_pos"), "_cn": F.col("_neg")})
-    gap = run.crossJoin(F.broadcast(sizes)).withColumn(
-        "_gap", F.abs(F.col("_cp") / F.col("n_pos") - F.col("_cn") / F.col("n_neg")))
-    best = gap.agg(F.max("_gap").alias("ks"))
-    at = gap.join(F.broadcast(best), gap["_gap"] == best["ks"]).agg(F.min("v").alias("at_prob"))
-    valid = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
-    return sizes.crossJoin(best).crossJoin(at).select(
-        "n_pos", "n_neg", F.when(valid, F.coalesce(F.col("ks"), F.lit(0.0))).alias("ks"),
-        F.when(valid, F.col("at_prob")).alias("at_prob"))
+    distributions and the smallest score attaining it."""
+    return ks_statistic(customers(spark, data_dir), PROB, "smoker")
 
 
 def smoker_running_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sum of probability within each class in customer order,
     divided by the class size."""
     c = customers(spark, data_dir).where(F.col("smoker").isNotNull())
-    ranked = positions(c.select("customer_id", "smoker", PROB), ["customer_id"],
-                       partition_by=["smoker"], running={"_run": F.col(PROB)}, size="_n")
+    ranked = running_share(c.select("customer_id", "smoker", PROB), PROB, ["customer_id"],
+                           ["smoker"])
     return ranked.select("customer_id", "smoker", F.col("position").cast("long").alias("position"),
-                         (F.col("_run") / F.col("_n")).alias("running_score"))
+                         "running_score")
 
 
 def smoker_class_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
@@ -99,12 +67,8 @@ def smoker_shared_histograms(spark: SparkSession, data_dir: str, bins: int = 20)
 def smoker_binned_cdf(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Cumulative share of each class at the right edge of equal bins on the
     class's own range."""
-    h = histogram(customers(spark, data_dir).where(F.col("smoker").isNotNull()), PROB, bins,
-                  by=["smoker"])
-    # Over the bins of one class: a bounded window.
-    w = Window.partitionBy("smoker").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    return h.select("smoker", "bin", F.col("hi").alias("right_edge"),
-                    (F.sum("n").over(w) / F.col("group_n")).alias("cum_share"))
+    c = customers(spark, data_dir).where(F.col("smoker").isNotNull())
+    return binned_cdf(c, PROB, ["smoker"], bins)
 
 
 def smoker_class_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
@@ -118,33 +82,16 @@ def smoker_class_density(spark: SparkSession, data_dir: str, points: int = 200)
 def smoker_confusion_counts(spark: SparkSession, data_dir: str, t: float = 0.5) -> DataFrame:
     """Confusion table at threshold ``t`` and how often the delivered label
     disagrees with the threshold."""
-    c = customers(spark, data_dir)
-    pred = F.col(PROB) > F.lit(t)
-    cells = c.groupBy("smoker", pred.alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(~F.col("scored_label").eqNullSafe(pred)).alias("label_mismatch"))
-    grid = spark.createDataFrame([(a, b) for a in CLASSES for b in CLASSES],
-                                 "smoker boolean, predicted boolean")
-    total = c.agg(F.count(F.lit(1)).alias("_total"))
-    out = grid.join(cells, on=["smoker", "predicted"], how="left").crossJoin(F.broadcast(total))
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    return out.select("smoker", "predicted", n.alias("n"),
-                      F.try_divide(n.cast("double"), F.col("_total").cast("double")).alias("share"),
-                      F.coalesce(F.col("label_mismatch"), F.lit(0)).cast("long")
-                      .alias("label_mismatch"))
+    return confusion_counts(customers(spark, data_dir), "smoker", PROB, t, delivered="scored_label")
 
 
 def smoker_top_profiles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` (marital status, social drinking) profiles with the highest
     share of smokers; no minimum size."""
-    c = customers(spark, data_dir).where(F.col("marital_status").isNotNull())
-    prof = c.groupBy("marital_status", F.col("drink_level_social_drinker").alias("social_drinker")) \
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("smoker").cast("double")).alias("rate"))
-    order = [F.col("rate").desc(), F.col("marital_status"), F.col("social_drinker")]
-    top = prof.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "marital_status", "social_drinker", F.col("n").cast("long").alias("n"),
-                      "rate")
+    c = customers(spark, data_dir).withColumnRenamed("drink_level_social_drinker", "social_drinker")
+    prof = group_rate(c, "smoker", ["marital_status", "social_drinker"])
+    return top_k(prof, [F.col("rate").desc(), F.col("marital_status"), F.col("social_drinker")], k) \
+        .select("rank", "marital_status", "social_drinker", "n", "rate")
 
 
 def smoker_family_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,20 +99,9 @@ def smoker_family_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     the smokers' mean -- P(feature | class), in one aggregation."""
     c = customers(spark, data_dir)
     cols = [col for fam in FAMILIES for col in family_columns(c, fam)]
-    aggs = []
-    for i, col in enumerate(cols):
-        aggs += [F.avg(F.when(~F.col("smoker"), F.col(col))).alias(f"n{i}"),
-                 F.avg(F.when(F.col("smoker"), F.col(col))).alias(f"s{i}")]
-    one = c.agg(*aggs)
-    arr = F.array(*[F.struct(F.lit(next(f[:-1] for f in FAMILIES if col.startswith(f)))
-                             .alias("family"), F.lit(col).alias("feature"),
-                             F.col(f"n{i}").alias("mean_non_smoker"),
-                             F.col(f"s{i}").alias("mean_smoker"))
-                    for i, col in enumerate(cols)])
-    long = one.select(F.explode(arr).alias("_r")).select("_r.*")
-    w = Window.partitionBy("family").orderBy(F.col("mean_smoker").desc_nulls_last(),
-                                             F.col("feature"))
-    return long.withColumn("rank_in_family", F.row_number().over(w).cast("int"))
+    means = class_feature_means(c, cols, "smoker", FAMILIES)
+    return means.select("family", "feature", F.col("mean_negative").alias("mean_non_smoker"),
+                        F.col("mean_positive").alias("mean_smoker"), "rank_in_family")
 
 
 def smoker_marital_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,13 +121,7 @@ def _feature_columns(c: DataFrame) -> list[str]:
 def smoker_feature_kinds(spark: SparkSession, data_dir: str, cutoff: int = 5) -> DataFrame:
     """Continuous (more than ``cutoff`` distinct values) or discrete per feature."""
     c = customers(spark, data_dir)
-    cols = _feature_columns(c)
-    one = c.agg(*[F.count_distinct(F.col(x)).alias(f"d{i}") for i, x in enumerate(cols)])
-    arr = F.array(*[F.struct(F.lit(x).alias("feature"), F.col(f"d{i}").cast("long")
-                             .alias("n_distinct")) for i, x in enumerate(cols)])
-    long = one.select(F.explode(arr).alias("_r")).select("_r.*")
-    return long.withColumn("kind", F.when(F.col("n_distinct") > cutoff, "continuous")
-                           .otherwise("discrete"))
+    return feature_kinds(c, _feature_columns(c), cutoff)
 
 
 T_TEST_FEATURES = ["bmi", "budget_encoded", "age"]
@@ -225,40 +155,17 @@ def smoker_cohort_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age of social drinkers who smoke: count, mean, deviation, minimum,
     quartiles and maximum."""
     c = customers(spark, data_dir)
-    cohort = c.where((F.col("drink_level_social_drinker") == 1) & F.col("smoker"))
-    stats = cohort.agg(F.count("age").cast("long").alias("n"), F.avg("age").alias("mean"),
-                       F.stddev_samp("age").alias("std"), F.min("age").alias("min"),
-                       F.max("age").alias("max"))
-    qs = quantiles(cohort, "age", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return stats.crossJoin(qs).select("n", "mean", "std", "min", "p25", "p50", "p75", "max")
+    return describe(filter_cohort(c, {"drink_level_social_drinker": 1, "smoker": True}), "age")
 
 
 BOX_FEATURES = ["bmi", "budget_encoded", "age"]
 
 
 def smoker_box_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box statistics per feature and class with whiskers on the last
-    observations inside the 1.5 IQR fences and outlier counts."""
+    """Box-plot statistics of BMI, budget and age per class with whiskers on
+    the last observations inside the fences and outlier counts."""
     c = customers(spark, data_dir).where(F.col("smoker").isNotNull())
-    arr = F.array(*[F.struct(F.lit(x).alias("feature"), F.col(x).cast("double").alias("value"))
-                    for x in BOX_FEATURES])
-    long = c.select("smoker", F.explode(arr).alias("_r")).select("smoker", "_r.feature",
-                                                                 "_r.value") \
-            .where(F.col("value").isNotNull())
-    qs = quantiles(long, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75},
-                   by=["feature", "smoker"], count="n")
-    iqr = F.col("q3") - F.col("q1")
-    fences = qs.select("feature", "smoker", "n", "q1", "median", "q3",
-                       (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
-    joined = long.join(F.broadcast(fences), on=["feature", "smoker"])
-    v = F.col("value")
-    agg = joined.groupBy("feature", "smoker").agg(
-        F.min(F.when(v >= F.col("_lf"), v)).alias("whisker_lo"),
-        F.max(F.when(v <= F.col("_uf"), v)).alias("whisker_hi"),
-        F.count_if((v < F.col("_lf")) | (v > F.col("_uf"))).cast("long").alias("n_outliers"))
-    return fences.join(agg, on=["feature", "smoker"]).select(
-        "feature", "smoker", F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-        "whisker_lo", "whisker_hi", "n_outliers")
+    return box_tukey(c, BOX_FEATURES, ["smoker"])
 
 
 def smoker_bootstrap_rate_ci(spark: SparkSession, data_dir: str,

@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from scorelab.functions.encoding import (COMPASS_ORDER, SKY_CODES, month_label, position_in,
                                          utc_date)
-from scorelab.functions.stats import normal_cdf, normal_pdf
+from scorelab.functions.stats import normal_pdf
 from scorelab.functions.text import extract_code, strip_space, text_kind
-from scorelab.operators.cleaning import sigma_trim
-from scorelab.operators.distributions import density_grid, histogram, kde_grid_1d
+from scorelab.operators.cleaning import extreme_rows
+from scorelab.operators.distributions import (density_grid, density_levels, histogram,
+                                              violin_profile)
 from scorelab.operators.features import category_codes, cyclical_encode, value_flags
 from scorelab.operators.linear import ols_diagnostics, ols_fit
-from scorelab.operators.metrics import calibration_aggregates, correlation, joint_range
-from scorelab.operators.ordered import ecdf, lag_products, positions
-from scorelab.operators.profile import corrected_kurtosis, corrected_skewness, moments
-from scorelab.operators.quantiles import quantiles
+from scorelab.operators.metrics import calibration_aggregates, joint_range
+from scorelab.operators.ordered import autocorrelation, ecdf_vs_normal
+from scorelab.operators.profile import (box_clamped, box_trimmed, corrected_kurtosis,
+                                        corrected_skewness, correlation_matrix, moments,
+                                        top_combinations)
 from scorelab.plans.inputs import latest_weather, wind_rows, with_filled_direction
 
 
@@ -87,62 +89,31 @@ def wind_residual_ecdf_vs_normal(spark: SparkSession, data_dir: str) -> DataFram
     """Sorted residuals with ECDF height i / N beside the fitted normal
     distribution function (population deviation)."""
     r = _residual_rows(spark, data_dir).select("obs_id", "residual")
-    stats = r.agg(F.avg("residual").alias("_mu"), F.stddev_pop("residual").alias("_sd"))
-    ranked = ecdf(r.select("residual", "obs_id"), "residual")
-    return ranked.crossJoin(F.broadcast(stats)).select(
-        F.col("position").cast("long").alias("position"), F.col("residual").alias("x"), "ecdf",
-        normal_cdf(F.col("residual"), F.col("_mu"), F.col("_sd")).alias("normal_cdf"))
-
+    return ecdf_vs_normal(r, "residual", tiebreak=["obs_id"])
 
 def wind_residual_autocorrelation(spark: SparkSession, data_dir: str,
                                   max_lag: int = 20) -> DataFrame:
     """Per station, autocorrelation of residuals at lags -max_lag..max_lag in
-    (obs_time, obs_id) order: sum d_i d_(i+k) / sum d_i^2, d the residual
-    minus the station mean."""
+    (obs_time, obs_id) order."""
     r = _residual_rows(spark, data_dir).select("station_id", "obs_time", "obs_id", "residual")
-    means = r.groupBy("station_id").agg(F.avg("residual").alias("_mu"),
-                                        F.count(F.lit(1)).alias("n"))
-    centred = r.join(means, on="station_id").withColumn("d", F.col("residual") - F.col("_mu"))
-    ranked = positions(centred, ["obs_time", "obs_id"], partition_by=["station_id"])
-    sums = lag_products(ranked, "d", "position", ["station_id"], max_lag)
-    s0 = sums.where(F.col("lag") == 0).select("station_id", F.col("sum_product").alias("_s0"))
-    acf = sums.join(s0, on="station_id").join(means.select("station_id", "n"), on="station_id")
-    val = F.when(F.col("_s0") > 0, F.col("sum_product") / F.col("_s0"))
-    signed = acf.select("station_id", "n", val.alias("acf"),
-                        F.explode(F.when(F.col("lag") == 0, F.array(F.col("lag")))
-                                  .otherwise(F.array(F.col("lag"), -F.col("lag")))).alias("lag"))
-    return signed.select("station_id", F.col("lag").cast("int").alias("lag"),
-                         F.col("n").cast("long").alias("n"), "acf")
-
+    return autocorrelation(r, "residual", ["obs_time", "obs_id"], ["station_id"], max_lag)
 
 def _extreme(spark: SparkSession, data_dir: str, p: float = 0.95) -> DataFrame:
-    rows = wind_rows(spark, data_dir)
-    thr = quantiles(rows, "speed", {"threshold": p})
-    return rows.crossJoin(F.broadcast(thr)).where(F.col("speed") > F.col("threshold"))
-
+    return extreme_rows(wind_rows(spark, data_dir), "speed", p)
 
 def wind_extreme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations with speed strictly above the 95th percentile."""
-    ext = _extreme(spark, data_dir)
-    count = ext.agg(F.count(F.lit(1)).alias("n_extreme"))
-    return ext.crossJoin(F.broadcast(count)).select(
+    return _extreme(spark, data_dir).select(
         "obs_id", "station_id", "obs_time", "speed", "sky_condition", "wind_direction_deg",
-        "threshold", F.col("n_extreme").cast("long").alias("n_extreme"))
-
+        "threshold", "n_extreme")
 
 def wind_extreme_conditions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most common (sky condition, compass sector) pairs among
     extreme-wind observations."""
     filled = with_filled_direction(latest_weather(spark, data_dir))
     ext = _extreme(spark, data_dir).select("obs_id")
-    rows = filled.join(ext, on="obs_id", how="left_semi") \
-                 .where(F.col("sky_condition").isNotNull() & F.col("sector").isNotNull())
-    counts = rows.groupBy("sky_condition", "sector").agg(F.count(F.lit(1)).alias("n"))
-    order = [F.col("n").desc(), F.col("sky_condition"), F.col("sector")]
-    top = counts.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "sky_condition", "sector", F.col("n").cast("long").alias("n"))
-
+    rows = filled.join(ext, on="obs_id", how="left_semi")
+    return top_combinations(rows, ["sky_condition", "sector"], k)
 
 WIND_FEATURES = ["month", "day", "hhmm", "time_zone", "sky_code_encoded", "visibility",
                  "dry_bulb_f", "wet_bulb_f", "dew_point_f", "month_sin", "month_cos",
@@ -255,34 +226,18 @@ def wind_sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.drop("_total")
 
 
-BOX_PROBS = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
-
 def wind_box_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics per sector, whiskers at 1.5 IQR clamped to the data range."""
     rows = _sectored_speed(spark, data_dir).where(F.col("sector").isNotNull())
-    qs = quantiles(rows, "speed", BOX_PROBS, by=["sector"], count="n")
-    rng = rows.groupBy("sector").agg(F.min("speed").alias("_min"), F.max("speed").alias("_max"))
-    j = qs.join(rng, on="sector")
-    iqr = F.col("q3") - F.col("q1")
-    return j.select("sector", position_in(F.col("sector"), COMPASS_ORDER).cast("int")
-                    .alias("position"), F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-                    iqr.alias("iqr"),
-                    F.greatest(F.col("q1") - 1.5 * iqr, F.col("_min")).alias("lower"),
-                    F.least(F.col("q3") + 1.5 * iqr, F.col("_max")).alias("upper"))
-
+    box = box_clamped(rows, "speed", ["sector"])
+    return box.select("sector", position_in(F.col("sector"), COMPASS_ORDER).cast("int")
+                      .alias("position"), "n", "q1", "median", "q3", "iqr", "lower", "upper")
 
 def wind_box_by_month_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of speed per month after one three-sigma trim."""
-    rows = wind_rows(spark, data_dir).select("month", "speed")
-    before = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_before"))
-    kept = sigma_trim(rows, "speed", ["month"], 3.0)
-    qs = quantiles(kept, "speed", BOX_PROBS, by=["month"], count="n_after")
-    j = qs.join(before, on="month")
-    return j.select("month", month_label(F.col("month")).alias("month_label"),
-                    F.col("n_before").cast("long").alias("n_before"),
-                    F.col("n_after").cast("long").alias("n_after"), "q1", "median", "q3")
-
+    box = box_trimmed(wind_rows(spark, data_dir), "speed", ["month"], 3.0)
+    return box.select("month", month_label(F.col("month")).alias("month_label"), "n_before",
+                      "n_after", "q1", "median", "q3")
 
 def _sky_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_weather(spark, data_dir).withColumn(
@@ -293,18 +248,10 @@ def wind_violin_by_sky(spark: SparkSession, data_dir: str, points: int = 100) ->
     """Per standard sky code, after one three-sigma trim: kernel density of
     speed on ``points`` points from min to max, scaled so the peak is 0.4,
     with the median."""
-    rows = _sky_coded(spark, data_dir).where(
-        F.col("speed").isNotNull() & F.col("sky_code").isin(*SKY_CODES)).select("sky_code", "speed")
-    kept = sigma_trim(rows, "speed", ["sky_code"], 3.0)
-    dens = kde_grid_1d(kept, "speed", ["sky_code"], points=points, cut=0.0, out_x="speed")
-    med = quantiles(kept, "speed", {"median": 0.5}, by=["sky_code"])
-    peak = Window.partitionBy("sky_code")
-    out = dens.join(med, on="sky_code")
-    return out.select("sky_code", position_in(F.col("sky_code"), SKY_CODES, base=0).cast("int")
-                      .alias("position"), "point", "speed",
-                      (F.col("density") / F.max("density").over(peak) * 0.4).alias("width"),
-                      "median")
-
+    rows = _sky_coded(spark, data_dir).where(F.col("sky_code").isin(*SKY_CODES))
+    prof = violin_profile(rows, "speed", ["sky_code"], points=points, trim=3.0)
+    return prof.select("sky_code", position_in(F.col("sky_code"), SKY_CODES, base=0).cast("int")
+                       .alias("position"), "point", "speed", "width", "median")
 
 def wind_polar_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation as a polar point (north 0, clockwise) with plane
@@ -322,21 +269,8 @@ CORRELATION_VARS = ["speed", "dry_bulb_f", "relative_humidity", "station_pressur
 
 def wind_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r over pairwise-complete rows, half-even to two decimals, for
-    the strict lower triangle -- all pairs in one aggregation."""
-    rows = latest_weather(spark, data_dir)
-    v = CORRELATION_VARS
-    pairs = [(v[i], v[j]) for i in range(len(v)) for j in range(i)]
-    aggs = []
-    for k, (r, c) in enumerate(pairs):
-        both = F.col(r).isNotNull() & F.col(c).isNotNull()
-        aggs += [F.count_if(both).alias(f"n{k}"), correlation(F.col(c), F.col(r)).alias(f"r{k}")]
-    one = rows.agg(*aggs)
-    arr = F.array(*[F.struct(F.lit(r).alias("row_var"), F.lit(c).alias("col_var"),
-                             F.col(f"n{k}").cast("long").alias("n"),
-                             F.bround(F.col(f"r{k}"), 2).alias("r"))
-                    for k, (r, c) in enumerate(pairs)])
-    return one.select(F.explode(arr).alias("_p")).select("_p.*")
-
+    the strict lower triangle."""
+    return correlation_matrix(latest_weather(spark, data_dir), CORRELATION_VARS, decimals=2)
 
 def wind_density_grid(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Kernel density of (direction, speed) on a ``points`` x ``points`` grid."""
@@ -350,17 +284,7 @@ DENSITY_SHARES = (0.1, 0.325, 0.55, 0.775, 1.0)
 
 def wind_density_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Densities below which 10, 32.5, 55, 77.5 and 100% of the grid mass lies."""
-    grid = wind_density_grid(spark, data_dir)
-    # The grid is bounded (points x points), so its running sum is a small job.
-    ranked = positions(grid.select("gx", "gy", "density"), ["density", "gx", "gy"],
-                       running={"_cum": F.col("density")})
-    total = grid.agg(F.sum("density").alias("_tot"))
-    share = ranked.crossJoin(F.broadcast(total)).withColumn("_share", F.col("_cum") / F.col("_tot"))
-    levels = spark.createDataFrame([(i + 1, p) for i, p in enumerate(DENSITY_SHARES)],
-                                   "level int, mass_share double")
-    hit = levels.join(share, share["_share"] >= levels["mass_share"] - F.lit(1e-12))
-    return hit.groupBy("level", "mass_share").agg(F.min("density").alias("density"))
-
+    return density_levels(wind_density_grid(spark, data_dir), DENSITY_SHARES)
 
 def wind_sky_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard sky codes that occur, in fixed order, with speed statistics."""
