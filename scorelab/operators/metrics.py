@@ -147,3 +147,63 @@ def confusion_counts(df: DataFrame, label: str, score: str, t: float = 0.5,
     if delivered:
         cols.append(F.coalesce(F.col("label_mismatch"), F.lit(0)).cast("long").alias("label_mismatch"))
     return out.select(*cols)
+
+
+def regression_errors(df: DataFrame, actual: str, predicted: str,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """MAE and RMSE (with n) per group; rows missing either side are left out."""
+    rows = df.where(q(actual).isNotNull() & q(predicted).isNotNull())
+    e = q(actual) - q(predicted)
+    return rows.groupBy(*[q(b) for b in by]).agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.avg(F.abs(e)).alias("mae"),
+        F.sqrt(F.avg(e * e)).alias("rmse"))
+
+
+def within_tolerance(df: DataFrame, actual: str, predicted: str, tol: float = 15.0,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """Percentage of rows whose absolute error is at most ``tol``."""
+    rows = df.where(q(actual).isNotNull() & q(predicted).isNotNull())
+    ok = (F.abs(q(actual) - q(predicted)) <= F.lit(tol)).cast("double")
+    return rows.groupBy(*[q(b) for b in by]).agg((F.lit(100.0) * F.avg(ok)).alias("pct_within"))
+
+
+def error_interval(df: DataFrame, actual: str, predicted: str, level: float = 0.95,
+                   by: Sequence[str] = ()) -> DataFrame:
+    """The central ``level`` spread of the errors (predicted - actual): exact
+    percentiles at (1 - level) / 2 and (1 + level) / 2.  It describes the
+    errors, not the uncertainty of their mean."""
+    from scorelab.operators.quantiles import quantiles
+
+    rows = df.where(q(actual).isNotNull() & q(predicted).isNotNull()) \
+             .select(*[q(b) for b in by], (q(predicted) - q(actual)).alias("_e"))
+    lo, hi = (1.0 - level) / 2.0, (1.0 + level) / 2.0
+    return quantiles(rows, "_e", {"lower": lo, "upper": hi}, by=by, count="n")
+
+
+def threshold_overlap(df: DataFrame, score: str, label: str, t: float = 0.5) -> DataFrame:
+    """Share of negatives scored above ``t`` and of positives scored below it
+    (a score equal to t counts in neither)."""
+    s = q(score)
+    return df.agg(F.avg(F.when(~q(label), (s > t).cast("double"))).alias("negatives_above"),
+                  F.avg(F.when(q(label), (s < t).cast("double"))).alias("positives_below"))
+
+
+def calibration_bins(df: DataFrame, score: str, label: str, bins: int = 10) -> DataFrame:
+    """Reliability table of a probability score: ``bins`` equal bins of
+    [0, 1] (the last closed), each with its row count, mean score and
+    observed rate of the label, and the bin's weighted gap |mean - rate|
+    times its share of rows.  The gaps sum to the expected calibration error.
+    Empty bins are listed with n = 0."""
+    rows = df.where(q(score).isNotNull() & q(label).isNotNull())
+    b = F.least(F.floor(q(score) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    per = rows.where(q(score).between(0, 1)).groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(q(score)).alias("mean_score"),
+        F.avg(q(label).cast("double")).alias("observed_rate"))
+    total = rows.where(q(score).between(0, 1)).agg(F.count(F.lit(1)).alias("_total"))
+    grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    out = grid.join(per, on="bin", how="left").crossJoin(F.broadcast(total))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    gap = F.abs(F.col("mean_score") - F.col("observed_rate")) * n / F.col("_total")
+    return out.select("bin", (F.col("bin") / F.lit(bins)).alias("lo"),
+                      ((F.col("bin") + 1) / F.lit(bins)).alias("hi"), n.alias("n"), "mean_score",
+                      "observed_rate", F.coalesce(gap, F.lit(0.0)).alias("weighted_gap"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scorelab.operators.cleaning import family_columns, filter_cohort
 from scorelab.operators.distributions import binned_cdf, histogram, kde_grid_1d
 from scorelab.operators.features import minmax_scale
-from scorelab.operators.metrics import class_score_summary, confusion_counts
+from scorelab.operators.metrics import calibration_bins, class_score_summary, confusion_counts
 from scorelab.operators.ordered import ks_statistic, running_share
 from scorelab.operators.profile import (box_tukey, class_feature_means, crosstab, describe,
                                         feature_kinds, group_rate, top_k)
@@ -185,6 +185,13 @@ def smoker_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("customer_id", "age_scaled", "bmi_scaled", "budget_scaled")
 
 
+def smoker_calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Calibration of the delivered probabilities: per tenth of [0, 1], the
+    customers, their mean probability and their observed smoking rate; the
+    weighted gaps add up to the expected calibration error."""
+    return calibration_bins(customers(spark, data_dir), PROB, "smoker", bins)
+
+
 def classifier_features(c: DataFrame) -> list[str]:
     return ["age", "bmi", "budget_encoded"] + [x for fam in FAMILIES for x in family_columns(c, fam)]
 
@@ -326,3 +333,16 @@ select customer_id, smoker,
          / count(*) over (partition by smoker) as running_score
 from c where smoker is not null
 """
+
+CALIBRATION_BINS_SQL = _CUSTOMERS_SQL + """
+, r as (select least(floor(scored_probability * 10), 9)::int as bin, scored_probability as s,
+               smoker::int as y from c
+        where smoker is not null and scored_probability between 0 and 1)
+, per as (select bin, count(*) as n, avg(s) as mean_score, avg(y) as observed_rate
+          from r group by bin)
+select g.bin::int as bin, g.bin / 10 as lo, (g.bin + 1) / 10 as hi, coalesce(per.n, 0) as n,
+       mean_score, observed_rate,
+       coalesce(abs(mean_score - observed_rate) * per.n / (select count(*) from r), 0.0)
+         as weighted_gap
+from generate_series(0, 9) g(bin) left join per on per.bin = g.bin
+"""
