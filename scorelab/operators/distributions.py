@@ -272,9 +272,9 @@ def point_density(df: DataFrame, x: str, y: str, keep: Sequence[str] = (),
         F.struct((F.col("_iu") + 1).alias("gu"), F.col("_iv").alias("gv"), (au * (1 - av)).alias("w")),
         F.struct(F.col("_iu").alias("gu"), (F.col("_iv") + 1).alias("gv"), ((1 - au) * av).alias("w")),
         F.struct((F.col("_iu") + 1).alias("gu"), (F.col("_iv") + 1).alias("gv"), (au * av).alias("w")))
-    with_corners = withc.withColumn("_c", F.explode(corners))
-    nodes = with_corners.groupBy(F.col("_c.gu").alias("gu"), F.col("_c.gv").alias("gv")) \
-                        .agg(F.sum("_c.w").alias("w"))
+    nodes = withc.select(F.explode(corners).alias("_c")) \
+                 .groupBy(F.col("_c.gu").alias("gu"), F.col("_c.gv").alias("gv")) \
+                 .agg(F.sum("_c.w").alias("w"))
     r = int(np.ceil(radius / step))
     # In whitened coordinates the kernel is exp(-(du^2 + dv^2) / 2), a product
     # of two one-dimensional kernels: spread along u, add up, then along v.
@@ -290,14 +290,25 @@ def point_density(df: DataFrame, x: str, y: str, keep: Sequence[str] = (),
                       .agg(F.sum(F.col("w") * F.exp(-0.5 * (F.col("dj") * F.lit(step)) ** 2))
                            .alias("_k")))
     lattice = lattice.join(wanted, on=["gu", "gv"], how="left_semi")
+    # Per occupied cell, the densities at its four corners: each lattice node
+    # is the (0,0), (1,0), (0,1) or (1,1) corner of four cells.
+    corner_of = F.array(
+        F.struct(F.col("gu").alias("cu"), F.col("gv").alias("cv"), F.lit(0).alias("k")),
+        F.struct((F.col("gu") - 1).alias("cu"), F.col("gv").alias("cv"), F.lit(1).alias("k")),
+        F.struct(F.col("gu").alias("cu"), (F.col("gv") - 1).alias("cv"), F.lit(2).alias("k")),
+        F.struct((F.col("gu") - 1).alias("cu"), (F.col("gv") - 1).alias("cv"), F.lit(3).alias("k")))
+    cells = (lattice.select("_k", F.explode(corner_of).alias("_c"))
+                    .groupBy(F.col("_c.cu").alias("_iu"), F.col("_c.cv").alias("_iv"))
+                    .agg(*[F.max(F.when(F.col("_c.k") == i, F.col("_k"))).alias(f"_k{i}")
+                           for i in range(4)]))
     norm = 1.0 / (n * 2.0 * np.pi * float(np.sqrt(np.linalg.det(h))))
-    keyed = with_corners.select("*", F.col("_c.gu").alias("gu"), F.col("_c.gv").alias("gv"),
-                                F.col("_c.w").alias("_w"))
-    joined = keyed.join(lattice, on=["gu", "gv"], how="left")
-    group_cols = [c for c in base.columns if c not in ("_px", "_py")]
-    dens = joined.groupBy(*[q(c) for c in group_cols]).agg(
-        (F.sum(F.col("_w") * F.coalesce(F.col("_k"), F.lit(0.0))) * F.lit(norm)).alias("density"))
-    return dens
+    # Each row meets its own cell once and interpolates bilinearly.
+    joined = withc.join(cells, on=["_iu", "_iv"], how="left")
+    k = [F.coalesce(F.col(f"_k{i}"), F.lit(0.0)) for i in range(4)]
+    dens = ((1 - au) * (1 - av) * k[0] + au * (1 - av) * k[1] + (1 - au) * av * k[2]
+            + au * av * k[3]) * F.lit(norm)
+    out_cols = [c for c in base.columns if c not in ("_px", "_py")]
+    return joined.select(*[q(c) for c in out_cols], dens.alias("density"))
 
 
 def binned_cdf(df: DataFrame, value: str, by: Sequence[str], bins: int = 50) -> DataFrame:

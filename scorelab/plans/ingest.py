@@ -30,15 +30,20 @@ def _reasons(checks: Sequence[tuple[str, Column]]) -> Column:
                               for name, cond in checks]), lambda x: x.isNotNull())
 
 
-def _write_partitioned(df: DataFrame, path: str, by: str, salt: Column | None = None,
-                       salt_buckets: int = 1) -> None:
+def _write_partitioned(df: DataFrame, path: str, by: str, salt: Column,
+                       expected_values: int, salt_buckets: int | None = None) -> None:
     """Overwrite ``path`` with ``df`` partitioned by ``by``.
 
-    Rows of one partition value are brought together first, so each value is
-    written by few tasks; ``salt_buckets`` > 1 spreads a large partition value
-    over that many tasks and files.
+    Rows are shuffled on (partition value, salt bucket), so each bucket of a
+    value is written by one task into one file.  By default the number of
+    buckets per value grows with the session's shuffle parallelism divided
+    by the expected number of partition values: one bucket on a laptop,
+    many on a large cluster, so no single task writes a whole date.
     """
-    if salt is not None and salt_buckets > 1:
+    if salt_buckets is None:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        salt_buckets = max(1, parts // max(1, expected_values))
+    if salt_buckets > 1:
         df = df.repartition(F.col(by), F.pmod(salt, F.lit(salt_buckets)))
     else:
         df = df.repartition(F.col(by))
@@ -62,7 +67,7 @@ def flight_checks() -> list[tuple[str, Column]]:
 
 
 def flight_scores_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         salt_buckets: int = 1) -> DataFrame:
+                         salt_buckets: int | None = None) -> DataFrame:
     """Validate the score log, quarantine failing rows with their reasons,
     collapse exact repeats and write the clean table partitioned by
     flight_date.  Re-scores (another scored_at) stay separate rows."""
@@ -73,7 +78,9 @@ def flight_scores_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     bad = tagged.where(F.size("_why") > 0).withColumn("reason", F.array_join("_why", ";")) \
                 .drop("_why")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    _write_partitioned(good, f"{out}/clean", "flight_date", F.xxhash64("flight_id"), salt_buckets)
+    # About two years of flight dates.
+    _write_partitioned(good, f"{out}/clean", "flight_date", F.xxhash64("flight_id"), 731,
+                       salt_buckets)
     back = spark.read.schema(FLIGHT_SCORES).parquet(f"{out}/clean")
     return back.select(*FLIGHT_SCORES.fieldNames())
 
@@ -100,7 +107,7 @@ def weather_obs_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     cleaned = clean_weather(latest).withColumn(
         "_coerced", F.col("wind_speed").isNotNull() & F.col("wind_speed_kn").isNull())
     _write_partitioned(cleaned.select(*WEATHER_CLEAN_COLUMNS, "_coerced"), f"{out}/clean", "month",
-                       F.xxhash64("obs_id"))
+                       F.xxhash64("obs_id"), 12)
     back = spark.read.parquet(f"{out}/clean")
     report = back.agg(F.count_if("_coerced").cast("long").alias("speeds_coerced_to_null"),
                       F.count(F.lit(1)).cast("long").alias("rows"))
@@ -135,7 +142,7 @@ def bike_days_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     good = rows.where(F.size("_why") == 0).drop("_why") \
                .withColumn("dteday_month", F.date_format("dteday", "yyyy-MM"))
-    _write_partitioned(good, f"{out}/clean", "dteday_month", F.xxhash64("instant"))
+    _write_partitioned(good, f"{out}/clean", "dteday_month", F.xxhash64("instant"), 24)
     back = spark.read.parquet(f"{out}/clean")
     return back.select(*[F.col(f.name).cast(f.dataType) for f in BIKE_DAYS.fields])
 
