@@ -1,22 +1,22 @@
 """Keep one current score per flight by merging delivered batches.
 
-The table is versioned: merging batch k reads version k - 1 and writes
-version k, and Spark's ``_SUCCESS`` marker tells a finished version from an
-interrupted one, so a restart resumes after the last finished batch.  Each
-row keeps the set of scored_at values seen for its flight, which makes a
-merge idempotent (a replayed or repeated batch changes nothing) and gives
-``n_scores`` without double counting.
+The table is kept per flight month and versioned: merging batch k into a
+month reads that month's newest version and writes version k, and Spark's
+``_SUCCESS`` marker tells a finished version from an interrupted one, so a
+restart resumes where it stopped.  Each row keeps the set of scored_at
+values seen for its flight, which makes a merge idempotent (a replayed or
+repeated batch changes nothing) and gives ``n_scores`` without double
+counting.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.operators.blocks import cut_points, order_key, with_block
 from scorelab.session import job_dir
+from scorelab.sources import fs
 from scorelab.sources.tables import FLIGHT_SCORES, read_table
 
 COLUMNS = FLIGHT_SCORES.fieldNames()
@@ -45,22 +45,57 @@ def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
                                    F.coalesce(F.col("b.seen"), F.array()))).alias("seen"))
 
 
-def _finished(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _finished(spark: SparkSession, path: str) -> bool:
+    return fs.exists(spark, f"{path}/_SUCCESS")
+
+
+def _month(col: str = "flight_date"):
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
+def _latest_versions(spark: SparkSession, target: str) -> dict[str, str]:
+    """For each flight month, the folder of its newest finished version."""
+    found: dict[str, tuple[int, str]] = {}
+    root = f"{target}/months"
+    for month in fs.list_dirs(spark, root):
+        for v in fs.list_dirs(spark, f"{root}/{month}"):
+            path = f"{root}/{month}/{v}"
+            if v.startswith("v") and _finished(spark, path):
+                k = int(v[1:])
+                if month not in found or k > found[month][0]:
+                    found[month] = (k, path)
+    return {m: p for m, (_, p) in found.items()}
 
 
 def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str) -> DataFrame:
-    """Merge ``batches`` in order into the versioned table at ``target``,
-    resuming after the last finished version; returns the current table."""
-    state = None
+    """Merge ``batches`` in order into the table at ``target``.
+
+    A flight's scores all share its flight date, so the table is kept per
+    flight month and a batch rewrites only the months it touches: each is
+    written as a new version folder, and ``_SUCCESS`` marks a finished one.
+    A batch whose versions all exist is skipped on restart, and re-merging a
+    batch changes nothing, so a stop at any point loses and doubles nothing.
+    """
     for k, batch in enumerate(batches, start=1):
-        path = f"{target}/v{k:06d}"
-        if _finished(path):
-            state = spark.read.parquet(path)
-            continue
-        merge_batch(state, batch).write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-    return current_table(state)
+        months = [r[0] for r in batch.select(_month().alias("m")).distinct().collect()
+                  if r[0] is not None]
+        current = _latest_versions(spark, target)
+        todo = [m for m in months if not _finished(spark, f"{target}/months/{m}/v{k:06d}")]
+        for m in todo:
+            rows = batch.where(_month() == m)
+            old = current.get(m)
+            state = spark.read.parquet(old) if old else None
+            out = f"{target}/months/{m}/v{k:06d}"
+            merge_batch(state, rows).write.mode("overwrite").parquet(out)
+    return current_table(read_state(spark, target))
+
+
+def read_state(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest finished version of every month, as one table."""
+    paths = sorted(_latest_versions(spark, target).values())
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
 
 
 def current_table(state: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from scorelab.sources import fs
+
 
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single
     file as a one-file glob (the source needs a folder or a pattern)."""
-    if os.path.isfile(path) and not path.endswith("]"):
+    if not path.endswith("]") and fs.is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -21,7 +21,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source(path))
+    return reader.parquet(stream_source(spark, path))
 
 
 def write_batch(df: DataFrame, batch_id: int, updates_dir: str) -> None:
