@@ -193,17 +193,16 @@ def wind_speed_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wind_direction_clean(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """Filled direction fields and compass sector per observation.
+    """Filled direction fields and compass sector per observation, written as
+    the cleaned observation table (``out_dir``, or a stable folder under the
+    shared folder) and read back."""
+    from scorelab.plans.ingest import table_dir
 
-    With ``out_dir`` the cleaned table is written there as Parquet and read
-    back.
-    """
     filled = with_filled_direction(latest_weather(spark, data_dir))
     out = filled.select("obs_id", "direction", "wind_sin", "wind_cos", "was_filled", "sector")
-    if out_dir:
-        out.write.mode("overwrite").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return out
+    path = out_dir or table_dir(spark, "wind_direction_clean")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _sectored_speed(spark: SparkSession, data_dir: str) -> DataFrame:
