@@ -355,9 +355,10 @@ def density_levels(grid: DataFrame, shares: Sequence[float] = (0.1, 0.325, 0.55,
                        running={"_cum": F.col(density)})
     total = grid.agg(F.sum(density).alias("_tot"))
     share = ranked.crossJoin(F.broadcast(total)).withColumn("_share", F.col("_cum") / F.col("_tot"))
-    spark = grid.sparkSession
-    levels = spark.createDataFrame([(i + 1, float(p)) for i, p in enumerate(shares)],
-                                   "level int, mass_share double")
-    # Five levels against the grid cells: a small, fixed fan-out.
-    hit = levels.join(share, share["_share"] >= levels["mass_share"] - F.lit(1e-12))
-    return hit.groupBy("level", "mass_share").agg(F.min(density).alias("density"))
+    # One pass: for each share, the smallest density whose running share reaches it.
+    eps = F.lit(1e-12)
+    mins = share.agg(*[F.min(F.when(F.col("_share") >= F.lit(float(p)) - eps, F.col(density)))
+                       .alias(f"_l{i}") for i, p in enumerate(shares)])
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("level"), F.lit(float(p)).alias("mass_share"),
+                              F.col(f"_l{i}").alias("density")) for i, p in enumerate(shares)])
+    return mins.select(F.explode(rows).alias("_r")).select("_r.*")

@@ -131,3 +131,15 @@ def test_ks_statistic_matches_brute_force(spark, sf001):
                  - np.searchsorted(neg, vs, "right") / len(neg))
     row = smoker.smoker_ks_statistic(spark, sf001).first()
     assert np.isclose(row["ks"], gap.max()) and row["at_prob"] == vs[np.argmax(gap)]
+
+
+def test_density_levels_match_numpy(spark, sf0001):
+    from scorelab.operators.distributions import density_levels
+
+    grid = wind.wind_density_grid(spark, sf0001, points=60)
+    g = grid.toPandas().sort_values(["density", "gx", "gy"])
+    share = g.density.cumsum().to_numpy() / g.density.sum()
+    d = g.density.to_numpy()
+    got = {r["level"]: r["density"] for r in density_levels(grid).collect()}
+    for i, p in enumerate((0.1, 0.325, 0.55, 0.775, 1.0)):
+        assert np.isclose(got[i + 1], d[np.argmax(share >= p - 1e-12)])
