@@ -157,6 +157,38 @@ def flight_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("arr_delay").alias("max_arr_delay"), F.avg(_error()).alias("mean_error"))
 
 
+# Bands of actual arrival delay in minutes: name, lower bound (inclusive), upper bound (exclusive).
+DELAY_BANDS = (("early", None, 0.0), ("on_time", 0.0, 15.0), ("late_15_60", 15.0, 60.0),
+               ("late_60_plus", 60.0, None))
+
+
+def flight_error_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the current predictions per band of actual delay (early,
+    on time, 15 to 60 minutes late, over an hour late): where along the
+    delay range the model is weak.  Bands without flights are absent."""
+    obs = observed_flights(spark, data_dir)
+    a = F.col("arr_delay")
+    band = position = None
+    for i, (name, lo, hi) in enumerate(DELAY_BANDS):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (a >= lo)
+        if hi is not None:
+            cond = cond & (a < hi)
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+        position = (F.when(cond, F.lit(i + 1)) if position is None
+                    else position.when(cond, F.lit(i + 1)))
+    e = _error()
+    per = obs.groupBy(position.alias("position"), band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(e).alias("bias"), F.avg(F.abs(e)).alias("mae"),
+        F.sqrt(F.avg(e * e)).alias("rmse"))
+    total = per.agg(F.sum("n").alias("_total"))
+    return per.crossJoin(F.broadcast(total)).select(
+        F.col("position").cast("int").alias("position"), "band",
+        F.col("n").cast("long").alias("n"), (F.col("n") / F.col("_total")).alias("share"),
+        "bias", "mae", "rmse")
+
+
 # --- the delay-driver study: design matrix, least squares, reports ---
 
 DESIGN_BASE = ["flight_id", "arr_delay", "month", "day_of_week", "day_of_month", "crs_dep_hour",
@@ -361,3 +393,13 @@ SCORES_PREVIEW_SQL = """
 select row_number() over (order by scored_at, flight_id)::int as row_no, *
 from (select * from flight_scores order by scored_at, flight_id limit 5)
 """
+
+ERROR_BY_DELAY_BAND_SQL = _CURRENT_SQL + """
+, b as (select case when arr_delay < 0 then 1 when arr_delay < 15 then 2
+                    when arr_delay < 60 then 3 else 4 end as position, e from obs)
+select position::int as position,
+       ['early', 'on_time', 'late_15_60', 'late_60_plus'][position] as band, count(*) as n,
+       count(*) / sum(count(*)) over () as share, avg(e) as bias, avg(abs(e)) as mae,
+       sqrt(avg(e * e)) as rmse
+from b group by position
+"""

@@ -20,6 +20,7 @@ CASES = [
     (flight.flight_error_joint_counts, flight.ERROR_JOINT_COUNTS_SQL, [0, 1]),
     (flight.flight_delay_by_hour, flight.DELAY_BY_HOUR_SQL, [0]),
     (flight.flight_scores_preview, flight.SCORES_PREVIEW_SQL, [0]),
+    (flight.flight_error_by_delay_band, flight.ERROR_BY_DELAY_BAND_SQL, [0]),
 ]
 
 
