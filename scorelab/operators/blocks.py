@@ -29,8 +29,14 @@ def default_blocks(df: DataFrame) -> int:
 
 
 def order_key(df: DataFrame, col: str) -> Column:
-    """A double that never decreases as ``col`` increases."""
+    """A double that never decreases as ``col`` increases.
+
+    Numbers, booleans, dates and timestamps are supported; text is not (a
+    leading text key needs a numeric key, such as a hash rank, in front).
+    """
     dtype = df.schema[col].dataType
+    if isinstance(dtype, T.StringType):
+        raise TypeError(f"{col}: a leading order key must be numeric, a date or a timestamp")
     c = F.col(f"`{col}`")
     if isinstance(dtype, T.TimestampType) or isinstance(dtype, T.TimestampNTZType):
         return F.unix_micros(c.cast("timestamp")).cast("double")

@@ -11,6 +11,8 @@ counting.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,8 @@ def _latest_versions(spark: SparkSession, target: str) -> dict[str, str]:
     return {m: p for m, (_, p) in found.items()}
 
 
-def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str) -> DataFrame:
+def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str,
+                   parallelism: int = 8) -> DataFrame:
     """Merge ``batches`` in order into the table at ``target``.
 
     A flight's scores all share its flight date, so the table is kept per
@@ -81,12 +84,17 @@ def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str) -
                   if r[0] is not None]
         current = _latest_versions(spark, target)
         todo = [m for m in months if not _finished(spark, f"{target}/months/{m}/v{k:06d}")]
-        for m in todo:
+
+        def merge_month(m: str, k: int = k, current: dict = current) -> None:
             rows = batch.where(_month() == m)
             old = current.get(m)
             state = spark.read.parquet(old) if old else None
-            out = f"{target}/months/{m}/v{k:06d}"
-            merge_batch(state, rows).write.mode("overwrite").parquet(out)
+            merge_batch(state, rows).write.mode("overwrite").parquet(
+                f"{target}/months/{m}/v{k:06d}")
+
+        # The months of one batch are independent jobs: run them side by side.
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
+            list(pool.map(merge_month, todo))
     return current_table(read_state(spark, target))
 
 

@@ -32,6 +32,7 @@ def test_flight_ols_matches_pseudo_inverse(spark, sf0001):
 
 
 def test_singular_design_gives_minimum_norm_solution(spark):
+    # Made-up design for the test.
     rng = np.random.default_rng(3)
     x1, x2 = rng.normal(size=200), rng.normal(size=200)
     # x3 repeats x1 + x2 and x4 is constant: both make the design singular.
@@ -78,6 +79,7 @@ def _kde2(points: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def test_point_density_within_tolerance(spark):
+    # Made-up (actual, predicted) pairs: skewed and strongly correlated, like delays.
     rng = np.random.default_rng(11)
     a = rng.gamma(2.0, 10.0, size=1500) - 10
     p = 0.9 * a + rng.normal(0, 5, size=1500)

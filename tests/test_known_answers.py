@@ -35,6 +35,7 @@ def test_quantiles_interpolate(spark):
 
 
 def test_quantiles_match_numpy_with_ties_and_null_groups(spark):
+    # Made-up values: normal draws, a heavily repeated value and small integers.
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.normal(size=400), np.full(300, 2.0), rng.integers(0, 3, 100)])
     groups = rng.choice(["a", "b", None], size=len(vals))
