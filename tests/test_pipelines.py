@@ -157,3 +157,34 @@ def test_bike_training_beats_the_mean(spark, sf0001):
     assert m["rse"] < 1 and m["n_train"] > m["n_test"] > 0
     preds = spark.read.parquet(f"{out}/test_predictions").toPandas()
     assert len(preds) == m["n_test"]
+
+
+def test_weather_compaction_keeps_the_table(spark, sf0001):
+    src_dir, files = _split_file(table_path(sf0001, "weather_obs"), 3)
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "weather")
+    later = [f + ".later" for f in files[1:]]
+    for f, h in zip(files[1:], later):
+        os.rename(f, h)
+    weather.ingest_weather_stream(spark, src_dir, target, max_files_per_trigger=1)
+    weather.compact_weather_table(spark, target)
+    for f, h in zip(files[1:], later):
+        os.rename(h, f)
+    weather.ingest_weather_stream(spark, src_dir, target, max_files_per_trigger=1)
+    after_second = _rows(weather.current_weather_table(spark, target))
+    weather.compact_weather_table(spark, target)
+    batch = ingest.clean_weather(latest_per_key(read_table(spark, sf0001, "weather_obs"),
+                                                ["obs_id"], "loaded_at"))
+    expect = _rows(batch.select(*ingest.WEATHER_CLEAN_COLUMNS))
+    assert after_second == expect
+    assert _rows(weather.current_weather_table(spark, target)) == expect
+
+
+def test_monitor_with_bounded_dedupe_state(spark, sf0001):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "monitor")
+    flight_monitor.run_flight_monitor(spark, table_path(sf0001, "flight_scores"), target,
+                                      dedupe_delay="2 days")
+    exact = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "monitor")
+    flight_monitor.run_flight_monitor(spark, table_path(sf0001, "flight_scores"), exact)
+    # Copies sit next to their originals in delivery order, so both agree here.
+    assert _rows(flight_monitor.monitor_table(spark, target)) == \
+        _rows(flight_monitor.monitor_table(spark, exact))
