@@ -56,7 +56,9 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (),
         binned = values.crossJoin(F.broadcast(ranges))  # one row
     binned = binned.withColumn("bin", bin_index(F.col("_x"), F.col("_lo"), F.col("_w"), bins))
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
-    sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("group_n"))
+    # A global count of an empty table is one row with 0: no bins for it.
+    sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("group_n")) \
+                  .where(F.col("group_n") > 0)
     if range_keys:
         groups = null_safe_join(sizes, ranges, range_keys)
     else:
