@@ -346,3 +346,40 @@ select g.bin::int as bin, g.bin / 10 as lo, (g.bin + 1) / 10 as hi, coalesce(per
          as weighted_gap
 from generate_series(0, 9) g(bin) left join per on per.bin = g.bin
 """
+
+SHARED_HISTOGRAMS_SQL = _CUSTOMERS_SQL + """
+, x as (select smoker, scored_probability as v from c where smoker is not null)
+, r as (select min(v) as mn, max(v) as mx from x)
+, rng as (select case when mn = mx then mn - 0.5 else mn end as lo,
+                 (case when mn = mx then mx + 0.5 else mx end
+                  - case when mn = mx then mn - 0.5 else mn end) / 20 as w from r)
+, g as (select smoker, v, lo, w, least(greatest(floor((v - lo) / w), 0), 19) as g0 from x, rng)
+, b as (select smoker, v, lo, w, case when g0 > 0 and v < lo + g0 * w then g0 - 1 else g0 end as g1
+        from g)
+, k as (select smoker, case when g1 < 19 and v >= lo + (g1 + 1) * w then g1 + 1 else g1 end
+                 as bin, count(*) as n from b group by 1, 2)
+, sizes as (select smoker, count(*) as cn from x group by smoker)
+select sizes.smoker, s.bin::int as bin, lo + s.bin * w as lo, lo + s.bin * w + w as hi,
+       coalesce(k.n, 0) as n, coalesce(k.n, 0) / cn as probability,
+       coalesce(k.n, 0) / (cn * w) as density
+from sizes cross join rng cross join generate_series(0, 19) s(bin)
+     left join k on k.smoker = sizes.smoker and k.bin = s.bin
+"""
+
+BINNED_CDF_SQL = _CUSTOMERS_SQL + """
+, x as (select smoker, scored_probability as v from c where smoker is not null)
+, r as (select smoker, min(v) mn, max(v) mx, count(*) as cn from x group by smoker)
+, rng as (select smoker, cn, case when mn = mx then mn - 0.5 else mn end as lo,
+                 (case when mn = mx then mx + 0.5 else mx end
+                  - case when mn = mx then mn - 0.5 else mn end) / 50 as w from r)
+, g as (select x.smoker, v, lo, w, least(greatest(floor((v - lo) / w), 0), 49) as g0
+        from x join rng using (smoker))
+, b as (select smoker, v, lo, w, case when g0 > 0 and v < lo + g0 * w then g0 - 1 else g0 end as g1
+        from g)
+, k as (select smoker, case when g1 < 49 and v >= lo + (g1 + 1) * w then g1 + 1 else g1 end
+                 as bin, count(*) as n from b group by 1, 2)
+select rng.smoker, s.bin::int as bin, lo + s.bin * w + w as right_edge,
+       sum(coalesce(k.n, 0)) over (partition by rng.smoker order by s.bin) / cn as cum_share
+from rng cross join generate_series(0, 49) s(bin)
+     left join k on k.smoker = rng.smoker and k.bin = s.bin
+"""

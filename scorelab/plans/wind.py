@@ -544,3 +544,26 @@ select obs_id, coalesce(lv.code, -1) as sky_code_encoded, floor(hhmm / 100)::int
        (time_zone = -8)::int as is_western, (time_zone = -5)::int as is_eastern
 from lw left join lv using (sky_condition)
 """
+
+RESIDUAL_HISTOGRAM_SQL = _LATEST_SQL + """
+, r as (select min(residual) as mn, max(residual) as mx, count(*) as n_all,
+               avg(residual) as mu, stddev_pop(residual) as sd from w)
+, rng as (select case when mn = mx then mn - 0.5 else mn end as lo,
+                 (case when mn = mx then mx + 0.5 else mx end
+                  - case when mn = mx then mn - 0.5 else mn end) / 30 as wd, n_all, mu, sd
+          from r)
+, g as (select residual as v, lo, wd, least(greatest(floor((residual - lo) / wd), 0), 29) as g0
+        from w, rng)
+, b as (select v, lo, wd, case when g0 > 0 and v < lo + g0 * wd then g0 - 1 else g0 end as g1
+        from g)
+, k as (select case when g1 < 29 and v >= lo + (g1 + 1) * wd then g1 + 1 else g1 end as bin,
+               count(*) as n from b group by 1)
+select s.i::int as edge_index,
+       case when s.i = 30 then lo + 29 * wd + wd else lo + s.i * wd end as edge,
+       case when s.i < 30 then coalesce(k.n, 0) end as n,
+       case when s.i < 30 then coalesce(k.n, 0) / (n_all * wd) end as density,
+       case when sd > 0 then exp(-0.5 * (((case when s.i = 30 then lo + 29 * wd + wd
+                                                else lo + s.i * wd end) - mu) / sd) ^ 2)
+                             / (sd * sqrt(2 * pi())) end as normal_pdf
+from generate_series(0, 30) s(i) cross join rng left join k on k.bin = s.i
+"""
