@@ -64,3 +64,29 @@ select domain, count(*) as n, avg(abs(y - p)) as mae, sqrt(avg((y - p) ^ 2)) as
        case when sum((y - ybar) ^ 2) > 0 then 1 - sum((y - p) ^ 2) / sum((y - ybar) ^ 2) end as r2
 from rows join m using (domain) group by domain
 """
+
+
+def _table_profile_sql() -> str:
+    from pyspark.sql import types as T
+
+    from scorelab.sources.tables import SCHEMAS
+
+    parts = []
+    for name in SCORED_TABLES:
+        fields = SCHEMAS[name].fields
+        for f in fields:
+            cond = f'"{f.name}" is null'
+            if isinstance(f.dataType, T.DoubleType):
+                cond += f' or isnan("{f.name}")'
+            parts.append(f"select '{name}' as table_name, '{f.name}' as column_name, "
+                         f"(select count(*) from {name}) as n_rows, {len(fields)} as n_columns, "
+                         f"count(*) filter (where {cond}) as n_missing from {name}")
+    body = "\nunion all\n".join(parts)
+    return ("select table_name, column_name, n_rows, n_columns, n_missing,\n"
+            "       row_number() over (partition by table_name order by n_missing desc, "
+            "column_name)::int as missing_rank\n"
+            f"from (\n{body}\n)")
+
+
+# Missing values per column of the four scored tables, one branch per column.
+TABLE_PROFILE_SQL = _table_profile_sql()
