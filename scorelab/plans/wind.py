@@ -283,7 +283,11 @@ DENSITY_SHARES = (0.1, 0.325, 0.55, 0.775, 1.0)
 
 def wind_density_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Densities below which 10, 32.5, 55, 77.5 and 100% of the grid mass lies."""
-    return density_levels(wind_density_grid(spark, data_dir), DENSITY_SHARES)
+    from scorelab.session import materialize
+
+    # The grid (points x points cells) is read three times: write it once.
+    grid = materialize(wind_density_grid(spark, data_dir), "wind_density_grid", spread=False)
+    return density_levels(grid, DENSITY_SHARES)
 
 def wind_sky_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard sky codes that occur, in fixed order, with speed statistics."""
