@@ -571,3 +571,22 @@ select s.i::int as edge_index,
                              / (sd * sqrt(2 * pi())) end as normal_pdf
 from generate_series(0, 30) s(i) cross join rng left join k on k.bin = s.i
 """
+
+RESIDUAL_AUTOCORRELATION_SQL = _LATEST_SQL + """
+, s as (select station_id, obs_time, obs_id, residual - avg(residual) over (partition by station_id)
+               as d, count(*) over (partition by station_id) as n,
+               row_number() over (partition by station_id order by obs_time, obs_id) as pos
+        from w)
+, sq as (select station_id, any_value(n) as n, sum(d * d) as s0 from s group by station_id)
+, lags as (select station_id, n, s0, k from sq, generate_series(0, 20) g(k))
+, prods as (select a.station_id, l.k, sum(a.d * b.d) as sp
+            from lags l join s a on a.station_id = l.station_id
+                 join s b on b.station_id = a.station_id and b.pos = a.pos + l.k
+            group by a.station_id, l.k)
+, acf as (select l.station_id, l.k, l.n,
+                 case when s0 > 0 then coalesce(sp, 0) / s0 end as acf
+          from lags l left join prods p on p.station_id = l.station_id and p.k = l.k)
+select station_id, k::int as lag, n, acf from acf
+union all
+select station_id, (-k)::int, n, acf from acf where k > 0
+"""
