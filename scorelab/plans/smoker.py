@@ -383,3 +383,19 @@ select rng.smoker, s.bin::int as bin, lo + s.bin * w + w as right_edge,
 from rng cross join generate_series(0, 49) s(bin)
      left join k on k.smoker = rng.smoker and k.bin = s.bin
 """
+
+CLASS_DENSITY_SQL = _CUSTOMERS_SQL + """
+, x as (select smoker, scored_probability as v from c
+        where smoker is not null and scored_probability is not null)
+, st as (select smoker, count(*) as n, stddev_samp(v) as s, min(v) as mn, max(v) as mx
+         from x group by smoker having count(*) >= 2 and stddev_samp(v) > 0)
+, bw as (select smoker, n, s * pow(n, -0.2) as h, mn - 3 * s * pow(n, -0.2) as lo,
+                mx + 3 * s * pow(n, -0.2) as hi from st)
+, grid as (select smoker, n, h, p.point,
+                  case when p.point = 199 then hi else lo + p.point * (hi - lo) / 199 end as t
+           from bw, generate_series(0, 199) p(point))
+select g.smoker, g.point::int as point, g.t as prob,
+       sum(exp(-0.5 * ((g.t - x.v) / g.h) ^ 2)) / (g.n * g.h * sqrt(2 * pi())) as density
+from grid g join x on x.smoker = g.smoker
+group by g.smoker, g.point, g.t, g.n, g.h
+"""
