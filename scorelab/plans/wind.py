@@ -590,3 +590,27 @@ select station_id, k::int as lag, n, acf from acf
 union all
 select station_id, (-k)::int, n, acf from acf where k > 0
 """
+
+VIOLIN_BY_SKY_SQL = _LATEST_SQL + """
+, c as (select regexp_extract(sky_condition, '[A-Za-z]{3}') as code, speed from w)
+, c5 as (select * from c where code in ('CLR', 'FEW', 'SCT', 'BKN', 'OVC'))
+, ms as (select code, avg(speed) as mu, stddev_samp(speed) as sd from c5 group by code)
+, kept as (select c5.code, speed from c5 join ms using (code)
+           where sd is not null and speed between mu - 3 * sd and mu + 3 * sd)
+, st as (select code, count(*) as n, stddev_samp(speed) as s, min(speed) as lo,
+                max(speed) as hi, quantile_cont(speed, 0.5) as median
+         from kept group by code having count(*) >= 2 and stddev_samp(speed) > 0)
+, grid as (select code, n, s * pow(n, -0.2) as h, median, p.point,
+                  case when p.point = 99 then hi else lo + p.point * (hi - lo) / 99 end as t
+           from st, generate_series(0, 99) p(point))
+, dens as (select g.code, g.point, g.t, g.median,
+                  sum(exp(-0.5 * ((g.t - k.speed) / g.h) ^ 2)) / (g.n * g.h) as d
+           from grid g join kept k on k.code = g.code
+           group by g.code, g.point, g.t, g.median, g.n, g.h)
+select code as sky_code,
+       case code when 'CLR' then 0 when 'FEW' then 1 when 'SCT' then 2 when 'BKN' then 3
+                 else 4 end as position,
+       point::int as point, t as speed, d / max(d) over (partition by code) * 0.4 as width,
+       median
+from dens
+"""

@@ -26,6 +26,7 @@ CASES = [
     (wind.wind_feature_prep, wind.FEATURE_PREP_SQL, [0]),
     (wind.wind_residual_histogram, wind.RESIDUAL_HISTOGRAM_SQL, [0]),
     (wind.wind_residual_autocorrelation, wind.RESIDUAL_AUTOCORRELATION_SQL, [0, 1]),
+    (wind.wind_violin_by_sky, wind.VIOLIN_BY_SKY_SQL, [0, 2]),
 ]
 
 
