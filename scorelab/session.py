@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,20 +43,40 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session has none
-    (a test on one machine) is a fresh private folder created and set.
+    It is the session's ``spark.checkpoint.dir``.  A session on one machine
+    that has none gets a new private folder; on a cluster, whose executors
+    could not see such a folder, a missing setting is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="scorelab-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, for Python code that runs in tasks.
+
+    Executors of a cluster don't see the folder that the package was imported
+    from; Spark distributes a zip file of its modules, once per application.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_scorelab_shipped", False):
+        return
+    root = Path(__file__).resolve().parent
+    folder = tempfile.TemporaryDirectory(prefix="scorelab-")
+    archive = os.path.join(folder.name, "scorelab_package.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for module in sorted(root.rglob("*.py")):
+            out.write(module, module.relative_to(root.parent))
+    context.addPyFile(archive)
+    context._scorelab_shipped = folder  # kept until the application ends
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/scorelab/{job}/{uuid.uuid4().hex}"
