@@ -116,3 +116,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     if not hashes:
         return np.zeros(0, _U), np.zeros(len(offsets), np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets)
+
+
+_PLACES = np.random.RandomState(17).randint(1, 1 << 62, 64).astype(_U) * _U(2) + _U(1)
+
+
+def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of every ``length`` consecutive words, from the hashes of the words."""
+    n = max(0, len(words) - length + 1)
+    total = np.full(n, length, _U)
+    for i in range(length if n else 0):
+        total += words[i:n + i] * _PLACES[i]
+    return mix(total)
