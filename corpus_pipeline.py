@@ -2,21 +2,62 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorelab.llm import bpe, near_duplicates, repeated_text
+from scorelab.llm import bpe, contamination, line_quality, near_duplicates, repeated_text
 from scorelab.session import materialize
 from scorelab.sources.tables import read_table
 
 
+def drop_bad_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the documents that the quality classifier doesn't reject.
+
+    It learns from the labels table and the texts that it marks.
+    """
+    model = line_quality.train(docs, read_table(spark, data_dir, "labels"))
+    return line_quality.without_bad_quality(docs, model)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near-duplicates."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document of smallest id of each group of near-duplicates.
+
+    Documents without an id belong to no group and stay.  Rows that repeat both
+    id and text are one document.
+    """
+    named = docs.where("doc_id is not null")
+    found = near_duplicates.near_duplicates(named)
+    kept = named.join(found.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+                         .select(*docs.columns))
+            .unionByName(docs.where("doc_id is null")))
+
+
+def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut out passages of 400 bytes and more that occur anywhere else."""
+    return repeated_text.without_repeated_text(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the documents that don't hold passages of the benchmark table."""
+    return contamination.without_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """doc_id and token ids of each text, by the vocabulary in the folder TOKENIZER_DIR."""
+    return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
 STAGES = [
+    ("quality", drop_bad_quality),
     ("near duplicates", drop_near_duplicates),
+    ("repeated text", cut_repeated_text),
+    ("contamination", drop_contaminated),
+    ("token ids", encode),
 ]
 
 
