@@ -161,6 +161,9 @@ def student_t_two_sided(t: float, df: float) -> float:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
     if t is None or df is None or not math.isfinite(t) or df <= 0:
         return float("nan")
+    if df > 1e6:  # the normal tail of an adjusted t, off by a share of about 1 / df**2
+        z = abs(t) * (1 - 1 / (4 * df)) / math.sqrt(1 + t * t / (2 * df))
+        return math.erfc(z / math.sqrt(2))
     x = df / (df + t * t)
     return regularized_beta(df / 2.0, 0.5, x)
 

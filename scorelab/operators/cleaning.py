@@ -103,11 +103,12 @@ def sigma_trim(df: DataFrame, value: str, by: Sequence[str], k: float = 3.0) ->
     """Keep rows within mean +- k sample deviations of their group (inclusive).
 
     Applied once.  A one-row group has no sample deviation and is dropped.
-    Group statistics are an aggregate joined back on the group key.
+    ``by`` names categories with few values: their statistics are sent to
+    every task.
     """
     stats = (df.where(q(value).isNotNull()).groupBy(*[q(b) for b in by])
                .agg(F.avg(q(value)).alias("_mu"), F.stddev_samp(q(value)).alias("_sd")))
-    joined = df.join(stats, on=list(by), how="inner")
+    joined = df.join(F.broadcast(stats), on=list(by), how="inner")
     kept = joined.where(F.col("_sd").isNotNull()
                         & (q(value) >= F.col("_mu") - F.lit(k) * F.col("_sd"))
                         & (q(value) <= F.col("_mu") + F.lit(k) * F.col("_sd")))

@@ -51,7 +51,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (),
     range_keys = [] if shared_range else by
     ranges = _ranges(values, range_keys, bins)
     if range_keys:
-        binned = null_safe_join(values, ranges, range_keys)
+        binned = null_safe_join(values, F.broadcast(ranges), range_keys)  # few groups
     else:
         binned = values.crossJoin(F.broadcast(ranges))  # one row
     binned = binned.withColumn("bin", bin_index(F.col("_x"), F.col("_lo"), F.col("_w"), bins))
@@ -122,7 +122,7 @@ def kde_grid_1d(df: DataFrame, value: str, by: Sequence[str], points: int, cut:
                  .withColumn("_hi", F.col("_max") + F.lit(cut) * F.col("bw"))
     distinct = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
     if by:
-        joined = null_safe_join(distinct, stats, by)
+        joined = null_safe_join(distinct, F.broadcast(stats), by)  # few groups
     else:
         joined = distinct.crossJoin(F.broadcast(stats))  # one row
     step = (F.col("_hi") - F.col("_lo")) / F.lit(points - 1)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorelab.functions.encoding import cyclical, half_even, hhmm_hour, value_flag
 from scorelab.operators.cleaning import q
 from scorelab.operators.sizing import bounded_levels
+from scorelab.session import materialize
 
 
 def denormalize(df: DataFrame, specs: Mapping[str, tuple[str, float, float, bool]]) -> DataFrame:
@@ -76,14 +77,22 @@ def mark_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def category_codes(df: DataFrame, col: str, out: str) -> DataFrame:
     """Zero-based code of each value in the sorted order of its own type;
-    NULL becomes -1.  The level list is bounded and joins as a broadcast."""
-    levels = bounded_levels(df, col)
-    if not levels:
-        return df.withColumn(out, F.lit(-1))
-    schema = T.StructType([T.StructField("_lvl", df.schema[col].dataType, False),
-                           T.StructField(out, T.IntegerType(), False)])
-    lookup = df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(levels)], schema)
-    joined = df.join(F.broadcast(lookup), q(col) == F.col("_lvl"), "left")
+    NULL becomes -1.
+
+    There may be any number of levels: they are sorted in ranges, numbered
+    inside each range, and each range adds the size of those before it.  The
+    written ranges also keep the codes the same if a task runs again.
+    """
+    levels = (df.select(q(col).alias("_lvl")).where(F.col("_lvl").isNotNull()).distinct()
+                .repartitionByRange("_lvl").withColumn("_range", F.spark_partition_id()))
+    levels = materialize(levels, "category_codes", spread=False)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (levels.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+                    .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("_lvl")) - 1
+    lookup = (levels.withColumn(out, place).join(ranges, "_range")
+                    .select("_lvl", (F.col(out) + F.col("_first")).cast("int").alias(out)))
+    joined = df.join(lookup, q(col) == F.col("_lvl"), "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(-1))).drop("_lvl")
 
 

@@ -80,14 +80,16 @@ def relative_errors(df: DataFrame, actual: str, predicted: str,
     """n, MAE, RMSE, RSE, RAE and R squared (1 - RSE) per group.
 
     RSE = sum e^2 / sum (y - ybar)^2 and RAE = sum |e| / sum |y - ybar|.
-    The group mean is an aggregate joined back on the group key; RSE and
-    RAE are NULL when y is constant.
+    ``by`` names categories with few values: the group means are sent to every
+    task.  RSE and RAE are NULL when y is constant.
     """
     by = list(by)
     y, p = q(actual), q(predicted)
     base = df.select(*[q(b) for b in by], y.alias("_y"), p.alias("_p"))
-    means = base.groupBy(*by).agg(F.avg("_y").alias("_ybar"))
-    joined = base.join(means, on=by, how="inner") if by else base.crossJoin(F.broadcast(means))
+    # The mean of equal values is that value, so constant y leaves no rounding error.
+    means = base.groupBy(*by).agg(F.when(F.min("_y") == F.max("_y"), F.min("_y"))
+                                  .otherwise(F.avg("_y")).alias("_ybar"))
+    joined = base.join(F.broadcast(means), on=by, how="inner") if by else base.crossJoin(F.broadcast(means))
     e = F.col("_y") - F.col("_p")
     d = F.col("_y") - F.col("_ybar")
     agg = joined.groupBy(*by).agg(

@@ -281,8 +281,7 @@ def box_tukey(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFram
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select(*keys, "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lf"),
                        (F.col("q3") + 1.5 * iqr).alias("_uf"))
-    # One row per (column, group); adaptive execution broadcasts it when small.
-    joined = long.join(fences, on=keys)
+    joined = long.join(F.broadcast(fences), on=keys)  # a row for each column and group
     v = F.col("value")
     agg = joined.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lf"), v)).alias("whisker_lo"),

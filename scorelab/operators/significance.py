@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scorelab.functions.stats import chi_square_p, log_factorial, t_two_sided
 from scorelab.operators.cleaning import q
+from scorelab.session import ship_package
 
 
 def long_form(df: DataFrame, cols: Sequence[str], label: str, as_text: bool = False) -> DataFrame:
@@ -28,6 +29,7 @@ def long_form(df: DataFrame, cols: Sequence[str], label: str, as_text: bool = Fa
 def t_test(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     """Two-sample Student t-test with pooled variance per feature, positives
     (label true) minus negatives; NULL values are left out per feature."""
+    ship_package(df.sparkSession)  # for the tail probabilities
     long = long_form(df, cols, label).where(F.col("value").isNotNull())
     one, zero = F.col("_label"), ~F.col("_label")
     agg = long.groupBy("feature").agg(
@@ -57,6 +59,7 @@ def chi_square(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     degree of freedom; with zero degrees of freedom the statistic is 0 and
     p is 1.
     """
+    ship_package(df.sparkSession)  # for the tail probabilities
     long = long_form(df, cols, label, as_text=True).where(F.col("value").isNotNull())
     cells = long.groupBy("feature", "value", "_label").agg(F.count(F.lit(1)).alias("o"))
     # The tables are small (levels x 2 per feature): margins by windows.
@@ -100,9 +103,8 @@ def two_by_two(df: DataFrame, exposure: str, label: str) -> DataFrame:
 
 def odds_ratio(cells: DataFrame) -> DataFrame:
     """Sample odds ratio ad / bc; NULL when bc = 0."""
-    bc = F.col("b") * F.col("c")
-    return cells.withColumn("odds_ratio", F.when(bc != 0, (F.col("a") * F.col("d")).cast("double")
-                                                 / bc.cast("double")))
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    return cells.withColumn("odds_ratio", F.when(b * c != 0, a * d / (b * c)))
 
 
 def fisher_exact(spark: SparkSession, a: int, b: int, c: int, d: int,

@@ -21,7 +21,6 @@ from scorelab.operators.metrics import (calibration_aggregates, error_aggregates
                                         regression_summary)
 from scorelab.operators.profile import moments, preview_rows
 from scorelab.operators.quantiles import quantiles
-from scorelab.operators.sizing import broadcast_if_small
 from scorelab.plans.inputs import flight_scores, observed_flights, current_flights
 from scorelab.sources.tables import read_table
 
@@ -111,9 +110,8 @@ def flight_airport_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     per = obs.groupBy("origin_airport_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(_error()).alias("bias"), F.avg(F.abs(_error())).alias("mae"),
         F.sqrt(F.avg(_error() * _error())).alias("rmse"), F.avg(late).alias("share_late"))
-    airports = broadcast_if_small(
-        read_table(spark, data_dir, "airports").select(
-            F.col("airport_id").alias("origin_airport_id"), "airport_code"))
+    airports = read_table(spark, data_dir, "airports").select(
+        F.col("airport_id").alias("origin_airport_id"), "airport_code")
     joined = per.join(airports, on="origin_airport_id", how="left")
     # One row per airport: ranking the aggregated rows, not the flights.
     rank = F.row_number().over(Window.orderBy(F.col("mae").desc(), F.col("origin_airport_id")))
@@ -234,10 +232,17 @@ def fit_delay_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OlsF
 
 def flight_delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every least-squares coefficient with its direction and rank by size,
-    with the fit's n and in-sample R squared."""
+    with the fit's n and in-sample R squared.
+
+    The coefficient table and the diagnostics of the fit are written under
+    the shared folder; the result is read from them.
+    """
+    from scorelab.session import materialize
+
     design, fit = fit_delay_model(spark, data_dir)
-    diag = ols_diagnostics(design, fit)
-    return ranked_coefficients(design, fit).crossJoin(diag.select(F.col("n"), F.col("r2")))
+    coefficients = materialize(ranked_coefficients(design, fit), "flight_delay_coefficients", spread=False)
+    diagnostics = materialize(ols_diagnostics(design, fit), "flight_delay_diagnostics", spread=False)
+    return coefficients.crossJoin(F.broadcast(diagnostics.select("n", "r2")))  # one row
 
 
 def flight_top_coefficients(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:

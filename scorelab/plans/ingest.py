@@ -8,6 +8,7 @@ job again over the same input leaves the same tables.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,10 @@ from scorelab.session import shared_dir
 from scorelab.sources.tables import BIKE_DAYS, FLIGHT_SCORES, read_table
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """Stable location of a written table under the shared folder."""
-    return f"{shared_dir(spark)}/scorelab/tables/{name}"
+def table_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Stable location, for each input folder, of a written table under the shared folder."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/scorelab/tables/{source}/{name}"
 
 
 def _reasons(checks: Sequence[tuple[str, Column]]) -> Column:
@@ -71,7 +73,7 @@ def flight_scores_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     """Validate the score log, quarantine failing rows with their reasons,
     collapse exact repeats and write the clean table partitioned by
     flight_date.  Re-scores (another scored_at) stay separate rows."""
-    out = out_dir or table_dir(spark, "flight_scores_clean")
+    out = out_dir or table_dir(spark, "flight_scores_clean", data_dir)
     raw = read_table(spark, data_dir, "flight_scores")
     tagged = distinct_rows(raw).withColumn("_why", _reasons(flight_checks()))
     good = tagged.where(F.size("_why") == 0).drop("_why")
@@ -102,7 +104,7 @@ def weather_obs_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Keep the latest version of each observation, read the wind speed text
     as a number and extract the primary sky code; write the table partitioned
     by month and a one-row report of how many speeds became NULL."""
-    out = out_dir or table_dir(spark, "weather_obs_clean")
+    out = out_dir or table_dir(spark, "weather_obs_clean", data_dir)
     latest = latest_per_key(read_table(spark, data_dir, "weather_obs"), ["obs_id"], "loaded_at")
     cleaned = clean_weather(latest).withColumn(
         "_coerced", F.col("wind_speed").isNotNull() & F.col("wind_speed_kn").isNull())
@@ -135,7 +137,7 @@ def bike_days_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Collapse exact repeats, quarantine rows breaking the count identity or
     calendar rules (with the first failing rule) and write the clean table
     partitioned by the month of dteday."""
-    out = out_dir or table_dir(spark, "bike_days_clean")
+    out = out_dir or table_dir(spark, "bike_days_clean", data_dir)
     rows = distinct_rows(read_table(spark, data_dir, "bike_days")) \
         .withColumn("_why", _reasons(bike_checks()))
     bad = rows.where(F.size("_why") > 0).withColumn("rule", F.col("_why")[0]).drop("_why")
@@ -163,7 +165,7 @@ def customer_scores_validation(spark: SparkSession, data_dir: str,
     indicators do not sum to 1 within 1e-9), null_feature (marital status or
     BMI missing).
     """
-    out = out_dir or table_dir(spark, "customer_scores_quarantine")
+    out = out_dir or table_dir(spark, "customer_scores_quarantine", data_dir)
     raw = read_table(spark, data_dir, "customer_scores")
     cols = raw.columns
     fams = {p: [c for c in cols if c.startswith(p)] for p in FAMILY_PREFIXES}

@@ -1,18 +1,15 @@
 """Keep one current score per flight by merging delivered batches.
 
-The table is kept per flight month and versioned: merging batch k into a
-month reads that month's newest version and writes version k, and Spark's
-``_SUCCESS`` marker tells a finished version from an interrupted one, so a
-restart resumes where it stopped.  Each row keeps the set of scored_at
-values seen for its flight, which makes a merge idempotent (a replayed or
-repeated batch changes nothing) and gives ``n_scores`` without double
-counting.
+The table is kept per flight month and versioned: a batch reads the newest
+version of the months it touches and writes them all as the next version, in
+one job.  Spark's ``_SUCCESS`` marker tells a finished version from an
+interrupted one.  Each row keeps the set of scored_at values seen for its
+flight, which makes a merge idempotent (a replayed or repeated batch changes
+nothing) and gives ``n_scores`` without double counting.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,63 +44,55 @@ def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
                                    F.coalesce(F.col("b.seen"), F.array()))).alias("seen"))
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
-    return fs.exists(spark, f"{path}/_SUCCESS")
-
-
-def _month(col: str = "flight_date"):
-    return F.date_format(F.col(col), "yyyy-MM")
+def _versions(spark: SparkSession, target: str) -> tuple[dict[str, str], set[str], int]:
+    """The folder of each month's newest finished version, the batches that are
+    merged, and the number of the next version."""
+    months, merged, following = {}, set(), 1
+    for version in fs.list_dirs(spark, target):  # in the order of their numbers
+        number, _, batch = version.partition("-")
+        following = int(number) + 1
+        if fs.exists(spark, f"{target}/{version}/_SUCCESS"):
+            merged.add(batch)
+            months.update({m: f"{target}/{version}/{m}" for m in fs.list_dirs(spark, f"{target}/{version}")})
+    return months, merged, following
 
 
-def _latest_versions(spark: SparkSession, target: str) -> dict[str, str]:
-    """For each flight month, the folder of its newest finished version."""
-    found: dict[str, tuple[int, str]] = {}
-    root = f"{target}/months"
-    for month in fs.list_dirs(spark, root):
-        for v in fs.list_dirs(spark, f"{root}/{month}"):
-            path = f"{root}/{month}/{v}"
-            if v.startswith("v") and _finished(spark, path):
-                k = int(v[1:])
-                if month not in found or k > found[month][0]:
-                    found[month] = (k, path)
-    return {m: p for m, (_, p) in found.items()}
+def _fingerprint(batch: DataFrame) -> str:
+    """Names a batch by its rows, whatever their order."""
+    n, total = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64("flight_id", "scored_at").cast("decimal(38,0)"))).first()
+    return f"{n}_{total or 0}".replace("-", "m")
 
 
-def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str,
-                   parallelism: int = 8) -> DataFrame:
+def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str) -> DataFrame:
     """Merge ``batches`` in order into the table at ``target``.
 
-    A flight's scores all share its flight date, so the table is kept per
-    flight month and a batch rewrites only the months it touches: each is
-    written as a new version folder, and ``_SUCCESS`` marks a finished one.
-    A batch whose versions all exist is skipped on restart, and re-merging a
-    batch changes nothing, so a stop at any point loses and doubles nothing.
+    A flight's scores all share its flight date, so a batch rewrites only the
+    months that it touches.  Versions are numbered on from the newest one, over
+    any number of calls.  A version's name holds a fingerprint of its batch: one
+    that is delivered again, or was finished before a restart, is skipped.  An
+    interrupted version is never read, and merging a batch twice changes
+    nothing, so a stop at any point loses and doubles nothing.
     """
-    for k, batch in enumerate(batches, start=1):
-        months = [r[0] for r in batch.select(_month().alias("m")).distinct().collect()
-                  if r[0] is not None]
-        current = _latest_versions(spark, target)
-        todo = [m for m in months if not _finished(spark, f"{target}/months/{m}/v{k:06d}")]
-
-        def merge_month(m: str, k: int = k, current: dict = current) -> None:
-            rows = batch.where(_month() == m)
-            old = current.get(m)
-            state = spark.read.parquet(old) if old else None
-            merge_batch(state, rows).write.mode("overwrite").parquet(
-                f"{target}/months/{m}/v{k:06d}")
-
-        # The months of one batch are independent jobs: run them side by side.
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
-            list(pool.map(merge_month, todo))
-    return current_table(read_state(spark, target))
+    month = F.coalesce(F.date_format("row.flight_date", "yyyy-MM"), F.lit("none"))
+    for batch in batches:
+        current, merged, number = _versions(spark, target)
+        name = _fingerprint(batch)
+        if name in merged:
+            continue
+        touched = [f"month={r[0]}" for r in
+                   batch.select(F.struct("flight_date").alias("row")).select(month).distinct().collect()]
+        old = [current[m] for m in touched if m in current]
+        state = spark.read.parquet(*old) if old else None
+        (merge_batch(state, batch).withColumn("month", month)
+         .write.partitionBy("month").parquet(f"{target}/{number:09d}-{name}"))
+    state = read_state(spark, target)
+    return current_table(merge_batch(None, batches[0]) if state is None else state)
 
 
 def read_state(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest finished version of every month, as one table."""
-    paths = sorted(_latest_versions(spark, target).values())
-    if not paths:
-        return None
-    return spark.read.parquet(*paths)
+    paths = sorted(_versions(spark, target)[0].values())
+    return spark.read.parquet(*paths) if paths else None
 
 
 def current_table(state: DataFrame) -> DataFrame:

@@ -200,7 +200,7 @@ def wind_direction_clean(spark: SparkSession, data_dir: str,
 
     filled = with_filled_direction(latest_weather(spark, data_dir))
     out = filled.select("obs_id", "direction", "wind_sin", "wind_cos", "was_filled", "sector")
-    path = out_dir or table_dir(spark, "wind_direction_clean")
+    path = out_dir or table_dir(spark, "wind_direction_clean", data_dir)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

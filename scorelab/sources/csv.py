@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 # Text that spreadsheet and notebook exports write for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 
+# Digits with an optional sign, decimal point and exponent.
+SIGNED_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              missing: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
@@ -16,7 +19,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     With a schema, every column is read as text and converted with
     ``try_cast`` so a bad value becomes NULL instead of failing the job; a
-    floating NaN also becomes NULL.  Without one, Spark infers the types.
+    floating NaN also becomes NULL.  Text columns keep their blanks, and a
+    number with a type suffix (``5d``) is a bad value.  Without one, Spark infers the types.
     """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
     if schema is None:
@@ -26,13 +30,17 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
                                       for f in schema.fields])).csv(path)
     cols = []
     for f in schema.fields:
-        text = F.trim(F.col(f"`{f.name}`"))
+        text = F.col(f"`{f.name}`")
+        if not isinstance(f.dataType, T.StringType):
+            text = F.trim(text)
         value = F.when(text.isin(*missing) | text.isNull(), F.lit(None)).otherwise(text)
         if isinstance(f.dataType, T.BooleanType):
             low = F.lower(value)
             typed = F.when(low.isin("true", "1"), F.lit(True)).when(
                 low.isin("false", "0"), F.lit(False))
         else:
+            if isinstance(f.dataType, T.NumericType):
+                value = F.when(value.rlike(SIGNED_NUMBER), value)
             typed = value.try_cast(f.dataType)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             typed = F.nanvl(typed, F.lit(None).cast(f.dataType))

@@ -19,27 +19,21 @@ from scorelab.session import job_dir
 from scorelab.sources.tables import FLIGHT_SCORES, table_path
 from scorelab.streaming.common import read_stream, write_batch
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MONITOR_COLUMNS = ["window_start", "carrier", "n_scores", "n_actual", "mae", "n_late"]
 
 
-def hourly_monitor(scores: DataFrame, dedupe_delay: str | None = None) -> DataFrame:
+def hourly_monitor(scores: DataFrame) -> DataFrame:
     """Per UTC hour of scored_at and carrier: scores, scores with an actual
     delay, their MAE, and late scores (at or after 00:00 UTC two days after
     the flight date).
 
-    By default repeats are removed against every key ever seen (exact; the
-    state grows with the keys).  A deployment whose copies are known to
-    arrive within ``dedupe_delay`` of the original (e.g. "2 days") can bound
-    that state with a watermark instead; rows older than the watermark are
-    then dropped, so the default is kept wherever that cannot be promised.
+    Repeats are removed against every key ever seen, however late they come;
+    the state grows with the keys.
     """
     err = F.abs(F.col("scored_label") - F.col("arr_delay"))
     late = F.col("scored_at") >= utc_midnight("flight_date", 2)
-    if dedupe_delay:
-        deduped = scores.withWatermark("scored_at", dedupe_delay) \
-                        .dropDuplicatesWithinWatermark(["flight_id", "scored_at"])
-    else:
-        deduped = scores.dropDuplicates(["flight_id", "scored_at"])
+    deduped = scores.dropDuplicates(["flight_id", "scored_at"])
     agg = deduped.groupBy(F.window("scored_at", "1 hour").alias("w"), "carrier").agg(
         F.count(F.lit(1)).alias("n_scores"), F.count("arr_delay").alias("n_actual"),
         F.sum(err).alias("_sum_abs"), F.count_if(late).alias("n_late"))
@@ -51,12 +45,15 @@ def hourly_monitor(scores: DataFrame, dedupe_delay: str | None = None) -> DataFr
 
 
 def run_flight_monitor(spark: SparkSession, source: str, target: str,
-                       max_files_per_trigger: int | None = None,
-                       dedupe_delay: str | None = None) -> None:
-    """Run (or resume) the monitor from ``source`` into ``target``."""
+                       max_files_per_trigger: int | None = None) -> None:
+    """Run (or resume) the monitor from ``source`` into ``target``.
+
+    Its state is kept by RocksDB, on the executors' disks and in the
+    checkpoint, so it isn't bounded by their memory.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     updates = f"{target}/updates"
-    stream = hourly_monitor(read_stream(spark, source, FLIGHT_SCORES, max_files_per_trigger),
-                            dedupe_delay)
+    stream = hourly_monitor(read_stream(spark, source, FLIGHT_SCORES, max_files_per_trigger))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, updates)

@@ -177,14 +177,3 @@ def test_weather_compaction_keeps_the_table(spark, sf0001):
     expect = _rows(batch.select(*ingest.WEATHER_CLEAN_COLUMNS))
     assert after_second == expect
     assert _rows(weather.current_weather_table(spark, target)) == expect
-
-
-def test_monitor_with_bounded_dedupe_state(spark, sf0001):
-    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "monitor")
-    flight_monitor.run_flight_monitor(spark, table_path(sf0001, "flight_scores"), target,
-                                      dedupe_delay="2 days")
-    exact = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "monitor")
-    flight_monitor.run_flight_monitor(spark, table_path(sf0001, "flight_scores"), exact)
-    # Copies sit next to their originals in delivery order, so both agree here.
-    assert _rows(flight_monitor.monitor_table(spark, target)) == \
-        _rows(flight_monitor.monitor_table(spark, exact))
