@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorelab.llm import textarrays
+from scorelab.llm.rows import packed, unpacked
 from scorelab.session import materialize, ship_package
 from scorelab.sources.tables import read_table
 
@@ -225,10 +226,9 @@ def contaminated(n_hit, n_words, percent: int):
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = 13,
                          percent: int = 5) -> DataFrame:
     """The rows of ``docs`` that ``contamination_report`` doesn't call contaminated."""
-    own = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = benchmark_passages(own, items, window)
+    found = benchmark_passages(packed(docs), items, window)
     clean = found.where(~contaminated(F.expr(N_HIT), F.col("n_words"), percent))
-    return clean.select(*(F.col("row")[c].alias(c) for c in docs.columns))
+    return unpacked(clean, docs.columns)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scorelab.llm import textarrays
 from scorelab.llm.labelled import bounded_sample, held_out
+from scorelab.llm.rows import packed, unpacked
 from scorelab.session import ship_package
 from scorelab.sources.tables import read_table
 
@@ -242,8 +243,7 @@ def quality_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
 def without_bad_quality(docs: DataFrame, model: LineModel, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text scores ``threshold`` or more."""
-    scored = score_texts(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    return scored.where(F.col("score") >= threshold).select(*(F.col("row")[c].alias(c) for c in docs.columns))
+    return unpacked(score_texts(packed(docs), model).where(F.col("score") >= threshold), docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

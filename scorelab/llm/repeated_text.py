@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.llm import textarrays
+from scorelab.llm.rows import packed, unpacked
 from scorelab.session import materialize, ship_package
 from scorelab.sources.tables import read_table
 
@@ -263,7 +264,7 @@ def without_repeated_text(docs: DataFrame, width: int = 400) -> DataFrame:
     def run(batches):
         for batch in batches:
             data, offsets = textarrays.utf8_column(batch.column("text"))
-            texts = []
+            texts, valid = [], batch.column("text").is_valid().to_pylist()
             for i, spans in enumerate(batch.column("spans").to_pylist()):
                 text, at, kept = data[offsets[i]:offsets[i + 1]], 0, []
                 for start, end in merged(spans, width):
@@ -273,15 +274,14 @@ def without_repeated_text(docs: DataFrame, width: int = 400) -> DataFrame:
                         end -= 1
                     kept.append(text[at:start].tobytes())
                     at = end
-                texts.append(b"".join([*kept, text[at:].tobytes()]).decode())
+                texts.append(b"".join([*kept, text[at:].tobytes()]).decode() if valid[i] else None)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())],
                                              ["row", "text"])
 
-    own = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long"), "text")
+    own = packed(docs).select("row", F.col("row.doc_id").cast("long").alias("doc_id"), "text")
     schema = own.select("row", "text").schema
     cut = (_with_spans(own, width).select("row", "text", "spans").mapInArrow(run, schema))
-    return cut.select(*(F.when(F.col("row.text").isNotNull(), F.col("text")).alias("text")
-                        if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    return unpacked(cut, docs.columns)
 
 
 def repeated_text_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
