@@ -27,14 +27,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Documents without an id belong to no group and stay.  Rows that repeat both
     id and text are one document.
     """
-    named = docs.where("doc_id is not null")
-    found = near_duplicates.near_duplicates(named)
-    kept = named.join(found.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
-    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    found = near_duplicates.near_duplicates(docs.where("doc_id is not null"))
+    kept = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
             .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-                         .select(*docs.columns))
-            .unionByName(docs.where("doc_id is null")))
+                         .select(*docs.columns)))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
