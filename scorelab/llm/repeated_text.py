@@ -171,10 +171,10 @@ def repeated_spans(docs: DataFrame, width: int, part_windows: int = 1_000_000) -
     runs = materialize(docs.mapInArrow(_runs(width, max(1, width // 4)),
                                        "doc_id long, version long, start long, windows long, "
                                        "digit long, content long"), "repeated_text", spread=False)
-    repeated = (runs.groupBy("digit").agg(F.count("*").alias("n"), F.min("content").alias("least"),
-                                          F.max("content").alias("most"),
-                                          F.sum("windows").alias("digit_windows"))
-                .where("n > 1").drop("n"))
+    # Written first: adaptive execution splits the hot digits of a join only between plain tables.
+    repeated = materialize(runs.groupBy("digit").agg(
+        F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"),
+        F.sum("windows").alias("digit_windows")).where("n > 1").drop("n"), "repeated_text", spread=False)
     runs = materialize(runs.join(repeated, "digit"), "repeated_text", spread=False)
     classes = materialize(runs.groupBy("digit", "content").agg(
         F.count("*").alias("copies"),
