@@ -15,7 +15,6 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -47,12 +46,13 @@ class BytePairEncoder:
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.codes = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token.decode("latin-1"), token)
         self.automaton.make_automaton()
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, float]] | None] = {}
-        self.fitting = Remembered(lambda pair: self.fits(*pair))
+        self.following = Remembered(lambda pair: self.longest_fitting(*pair))
         self.shorter = Remembered(self.next_shorter)
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -115,29 +115,35 @@ class BytePairEncoder:
             token = token[:-1]
         return token
 
-    def encode(self, data: bytes) -> tuple[int, ...]:
-        if data in self.ranks:
-            return (self.ranks[data],)
+    def longest_fitting(self, left: bytes, token: bytes) -> bytes:
+        """The token, or the longest one it begins with, that fits after the left one; empty if none."""
+        while token and not self.fits(left, token):
+            token = self.shorter[token]
+        return token
+
+    def encode(self, data: bytes) -> bytes:
+        """The ids of a piece of text, each as four bytes, the lowest first."""
+        if data in self.codes:
+            return self.codes[data]
         text = data.decode("latin-1")
-        longest, fitting, shorter = self.automaton.iter_long, self.fitting, self.shorter
-        tokens, at, dead, end = [b""], 0, set(), len(data)
-        ahead = longest(text)
-        option = next(ahead)[1]
+        longest, following, shorter = self.automaton.iter_long, self.following, self.shorter
+        tokens, last, at, end, dead = [], b"", 0, len(data), set()
+        option = next(longest(text))[1]
         while True:
-            while option and (not fitting[tokens[-1], option] or at + len(option) in dead):
-                option, ahead = shorter[option], None
+            option = following[last, option]
+            while at + len(option) in dead:
+                option = following[last, shorter[option]]
             if option:
                 tokens.append(option)
                 at += len(option)
                 if at == end:
-                    return tuple(map(self.ranks.__getitem__, tokens[1:]))
-                if ahead is None:
-                    ahead = longest(text, at)
-                option = next(ahead)[1]
+                    return b"".join(map(self.codes.__getitem__, tokens))
+                last, option = option, next(longest(text, at))[1]
             else:  # no token can follow here, so no way leads through this place
                 dead.add(at)
-                option = tokens.pop()
-                at -= len(option)
+                option = shorter[tokens.pop()]
+                at -= len(last)
+                last = tokens[-1] if tokens else b""
 
 
 class Remembered(dict):
@@ -163,13 +169,12 @@ class TextEncoder:
 
     def __init__(self, encoder: BytePairEncoder, pattern: str):
         self.encoder, self.split = encoder, regex.compile(pattern).findall
-        self.pieces = Remembered(lambda piece: encoder.encode(piece.encode()), 100_000)
-        self.words = Remembered(lambda word: self.ids(word if word[0] == "\n" else " " + word))
+        self.pieces = Remembered(lambda piece: encoder.encode(piece.encode()))
+        self.words = Remembered(lambda word: self.ids(word if word[0] == "\n" else " " + word), 1_000_000)
 
-    def ids(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(
-            self.pieces[p] if len(p) < 64 else self.encoder.encode(p.encode())
-            for p in self.split(text)))
+    def ids(self, text: str) -> bytes:
+        pieces, encode = self.pieces, self.encoder.encode
+        return b"".join([pieces[p] if len(p) < 64 else encode(p.encode()) for p in self.split(text)])
 
     def encode(self, text: str) -> np.ndarray:
         """All ids of a text.
@@ -179,9 +184,10 @@ class TextEncoder:
         """
         words, apart = text.replace("\n", " \n").split(" "), text.split()
         if len(words) != len(apart) or len(text) - len(words) + 1 != sum(map(len, apart)):
-            return np.array(self.ids(text), np.int32)
-        return np.fromiter(chain(self.ids(words[0]),
-                                 chain.from_iterable(map(self.words.__getitem__, words[1:]))), np.int32)
+            ids = self.ids(text)
+        else:
+            ids = self.ids(words[0]) + b"".join(map(self.words.__getitem__, words[1:]))
+        return np.frombuffer(ids, "<i4")
 
 
 _encoders: dict[tuple[str, str], TextEncoder] = {}
