@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,9 @@ FORMAT = {
 
 
 class WordTokens(dict):
-    """Ids of words under a tokenizer that ignores white space between words."""
+    """Ids of words, as 32-bit integers, under a tokenizer that ignores white space between words."""
 
-    def __init__(self, definition: str, most: int = 700_000):
+    def __init__(self, definition: str, most: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
@@ -48,7 +49,7 @@ class WordTokens(dict):
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.update(zip(part, (tuple(x.ids) for x in found)))
+            self.update(zip(part, (array("i", x.ids).tobytes() for x in found)))
 
 
 _known: dict[str, WordTokens] = {}
@@ -73,25 +74,20 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
         if definition.value not in _known:
             _known[definition.value] = WordTokens(definition.value)
         known = _known[definition.value]
-        block, start = TaskContext.get().partitionId(), 0
+        block, start, end = TaskContext.get().partitionId(), 0, array("i", [end_id]).tobytes()
         for batch in batches:
             _, offsets = textarrays.utf8_column(batch.column("text"))
             for i, j in textarrays.row_groups(offsets, 1 << 22):
                 words = [(text or "").replace("\n", " ").split(" ")
                          for text in batch.column("text").slice(i, j - i).to_pylist()]
                 known.fill(set().union(*words))
-                ids, sizes = [], []
-                for own in words:
-                    before = len(ids)
-                    for tokens in map(known.__getitem__, own):
-                        ids += tokens
-                    ids.append(end_id)
-                    sizes.append(len(ids) - before)
-                ends = np.cumsum([0, *sizes])
+                ids = [b"".join(map(known.__getitem__, own)) + end for own in words]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(i, j - i), pa.array(np.full(j - i, block, np.int32)),
                      pa.array(ends[:-1] + start), pa.array(np.diff(ends)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))],
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                              pa.array(np.frombuffer(b"".join(ids), np.int32)))],
                     ["doc_id", "block", "start_in_block", "n_tokens", "ids"])
                 start += int(ends[-1])
 
