@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
+import heapq
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,88 +59,108 @@ _WORD[48:58] = _WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
 
 
 class Templates:
-    """Word pairs of licence templates, and which passages of a text are like them."""
+    """Word pairs of licence templates, and which passages of texts are like them."""
 
     def __init__(self, templates: list[tuple[str, str]], percent: int):
         data, offsets = textarrays.utf8_column(pa.array([text for _, text in templates], pa.string()))
         words, first = textarrays.word_hashes(data, offsets, _WORD)
+        grams = [textarrays.gram_hashes(words[a:b], 2) for a, b in zip(first[:-1], first[1:])]
+        own = [np.unique(x, return_counts=True) for x in grams]
+        pairs = np.concatenate([np.zeros(0, _U), *(x for x, _ in own)])
+        order = np.argsort(pairs, kind="stable")
         self.percent, self.names = percent, [name for name, _ in templates]
-        self.pairs = [np.unique(textarrays.gram_hashes(words[a:b], 2), return_counts=True)
-                      for a, b in zip(first[:-1], first[1:])]
-        self.sizes = [int(counts.sum()) for _, counts in self.pairs]
+        # a row for each pair of each template, in the order of the pairs
+        self.pairs = pairs[order]
+        self.template = np.repeat(np.arange(len(own)), [len(x) for x, _ in own])[order]
+        self.counts = np.concatenate([np.zeros(0, int), *(n for _, n in own)])[order]
+        self.sizes = np.array([len(x) for x in grams], int)
+        # the fewest pairs that a passage shares with its template, and the most that it has
+        self.fewest = -(-self.sizes * percent // (200 - percent))
+        self.most = self.sizes * (200 - percent) // percent
         self.seen = np.zeros(1 << 20, bool)
-        for pairs, _ in self.pairs:
-            self.seen[pairs >> _U(44)] = True
-
-    def dice(self, k: int, pairs: np.ndarray) -> float:
-        """The Dice coefficient of a passage and template k; a pair counts as often as it occurs."""
-        own, counts = np.unique(pairs, return_counts=True)
-        _, i, j = np.intersect1d(own, self.pairs[k][0], assume_unique=True, return_indices=True)
-        return 2 * float(np.minimum(counts[i], self.pairs[k][1][j]).sum()) / (len(pairs) + self.sizes[k])
-
-    def passages(self, pairs: np.ndarray, at: np.ndarray, hits: np.ndarray, lines: np.ndarray) -> list[tuple]:
-        """Runs of whole lines like a template: (score, first word, words, template), best first.
-
-        ``pairs`` are the word pairs of a text at the places ``at``, of which only
-        those in some template are given; ``lines`` has each line's first word and
-        the end.  The shares that a passage and template can have in common bound
-        the passage's length and the number of its pairs that the template has.
+        self.seen[pairs >> _U(44)] = True
+
+    def passages(self, pairs: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """Passages like a template, in order: (first word, words, template, Dice coefficient).
+
+        ``pairs`` are the word pairs of consecutive texts and ``first`` has each
+        text's first word and the end.  A passage that begins or ends with a pair
+        the template lacks gets better without it, so only the template's pairs
+        are tried as its ends.
         """
-        found = []
-        for k, size in enumerate(self.sizes):
-            own = at[np.isin(hits, self.pairs[k][0])]
-            if not size or not len(own):
+        at = np.flatnonzero(self.seen[pairs >> _U(44)])
+        low, high = (np.searchsorted(self.pairs, pairs[at], side) for side in ("left", "right"))
+        n = high - low
+        row = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        at = np.repeat(at, n)
+        end = first[np.searchsorted(first, at, "right")] - 1  # pairs never reach into the next text
+        order = np.argsort(self.template[row], kind="stable")
+        order = order[at[order] < end[order]]
+        at, row, end = at[order], row[order], end[order]
+        k, span = self.template[row], len(pairs) + 1
+        key = k * span + at
+        last = np.arange(len(at)) + self.fewest[k] - 1
+        limit = k * span + np.minimum(at + self.most[k], end)
+        starts = np.flatnonzero(np.append(key, np.iinfo(key.dtype).max)[np.minimum(last, len(at))] < limit)
+        if not len(starts):
+            return []
+        # a pair counts as often as the template has it: where it stood that many times before
+        same = np.argsort(row, kind="stable")
+        back = np.arange(len(same)) - self.counts[row[same]]
+        again = (back >= 0) & (row[same[back]] == row[same])
+        before = np.full(len(same), -1)
+        before[same[again]] = same[back[again]]
+
+        queue: list[tuple] = []
+
+        def offer(i: int, end: int) -> None:
+            """Queue the best passage from hit i on whose pairs lie ahead of ``end``."""
+            t = int(k[i])
+            j = int(np.searchsorted(key, t * span + min(int(at[i] + self.most[t]), end)))
+            if j <= i:
+                return
+            common, total = np.cumsum(before[i:j] < i), at[i:j] - at[i] + 1 + self.sizes[t]
+            above = 200 * common - self.percent * total
+            best = len(above) - 1 - int(above[::-1].argmax())
+            if above[best] >= 0:
+                heapq.heappush(queue, (-int(above[best]), int(at[i] - at[i + best]), int(at[i]), t, i,
+                                       2 * int(common[best]) / int(total[best])))
+
+        for i in starts.tolist():
+            offer(i, int(end[i]))
+        taken: list[tuple[int, int, int, float]] = []
+        while queue:
+            _, length, start, t, i, dice = heapq.heappop(queue)
+            words = 2 - length
+            x = bisect.bisect_left(taken, (start,))
+            if x and taken[x - 1][0] + taken[x - 1][1] > start:
                 continue
-            low, high = size * self.percent / (200 - self.percent), size * (200 - self.percent) / self.percent
-            before = np.searchsorted(own, lines)  # template pairs ahead of each line
-            starts = np.flatnonzero(before[1:] > before[:-1])
-            reach = np.searchsorted(own, lines[starts] + high + 1)
-            starts = starts[200 * (reach - before[starts]) >= self.percent * (low + size)]
-            for i in starts.tolist():
-                for j in range(i + 1, len(lines)):
-                    n = int(lines[j] - lines[i]) - 1
-                    if n > high:
-                        break
-                    if (n >= low and before[j] > before[j - 1]
-                            and 200 * (before[j] - before[i]) >= self.percent * (n + size)):
-                        score = self.dice(k, pairs[lines[i]:lines[i] + n])
-                        if 100 * score >= self.percent:
-                            found.append((score, int(lines[i]), n + 1, k))
-        found.sort(key=lambda x: (-x[0], -x[2], x[1], x[3]))
-        taken: list[tuple] = []
-        for x in found:
-            if all(x[1] >= y[1] + y[2] or y[1] >= x[1] + x[2] for y in taken):
-                taken.append(x)
+            if x < len(taken) and taken[x][0] < start + words:
+                offer(i, taken[x][0] - 1)  # what is left ahead of the better passage
+            else:
+                taken.insert(x, (start, words, t, dice))
         return taken
 
 
 def _scan(text: pa.Array, templates: Templates) -> list[list[dict]]:
     """The passages of each text, in order."""
     data, offsets = textarrays.utf8_column(text)
-    out = []
+    out: list[list[dict]] = [[] for _ in range(len(text))]
     for i, j in textarrays.row_groups(offsets, textarrays.PIECE * 4):
-        part, bounds = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
-        cuts = np.union1d(np.flatnonzero(part == 10) + 1, bounds)  # lines never reach into the next text
-        words, begin = textarrays.word_hashes(part, cuts, _WORD)
-        first = begin[np.searchsorted(cuts, bounds)]
-        pairs = textarrays.gram_hashes(words, 2)
-        at = np.flatnonzero(templates.seen[pairs >> _U(44)])
-        begin = np.unique(begin)  # lines without words are left out
-        for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-            own = at[np.searchsorted(at, a):np.searchsorted(at, b - 1)] if b > a else at[:0]
-            lines = begin[np.searchsorted(begin, a):np.searchsorted(begin, b, "right")]
-            found = templates.passages(pairs[a:max(a, b - 1)], own - a, pairs[own], lines - a) if len(own) else []
-            out.append([{"licence": templates.names[k], "dice": score, "start": start, "words": n}
-                        for score, start, n, k in sorted(found, key=lambda x: x[1])])
+        words, first = textarrays.word_hashes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], _WORD)
+        for start, n, k, dice in templates.passages(textarrays.gram_hashes(words, 2), first):
+            row = int(np.searchsorted(first, start, "right")) - 1
+            out[i + row].append({"licence": templates.names[k], "dice": dice, "start": start - int(first[row]), "words": n})
     return out
 
 
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None, percent: int = 80) -> DataFrame:
     """Licence texts and notices in every row of ``docs`` (doc_id, text; other columns are ignored).
 
-    A passage is a run of whole lines.  It is found when the Dice coefficient of
-    its word pairs and those of a template is ``percent`` per cent or more; of
-    passages that overlap, the most similar one counts.  Words are runs of
+    A passage may begin and end at any word.  It is found when the Dice coefficient
+    of its word pairs and those of a template is ``percent`` per cent or more.  Of
+    passages that overlap, the one with the most shared pairs beyond what that
+    takes counts, so a notice inside a longer licence text is part of it.  Words are runs of
     digits, letters and bytes outside ASCII, A-Z count as a-z.  ``templates``
     lists names and texts (by default TEMPLATES); one of fewer than two words
     matches nothing.

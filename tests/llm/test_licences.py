@@ -4,44 +4,65 @@ from collections import Counter
 from scorelab.llm.licences import TEMPLATES, find_licences
 from scorelab.sources.tables import read_table
 
+WORD = "[^\x00-\x2f\x3a-\x60\x7b-\x7f]+"
+
 
 def pairs(text):
-    words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", text.lower())
+    words = re.findall(WORD, text.lower())
     return Counter(zip(words, words[1:]))
 
 
-def dice(a, b):
-    return 2 * (a & b).total() / max(1, a.total() + b.total())
-
-
 def expected(text, percent=80):
-    """Every run of lines compared with every template; the best passages that don't overlap."""
-    lines = [x for x in (text or "").split("\n") if re.search("[^\x00-\x2f\x3a-\x60\x7b-\x7f]", x.lower())]
+    """Every span of words compared with every template; the best passages that don't overlap."""
+    words = re.findall(WORD, (text or "").lower())
     found = []
-    for i in range(len(lines)):
-        for j in range(i + 1, len(lines) + 1):
-            own = pairs("\n".join(lines[i:j]))
-            found += [(-d, i, j, name) for name, t in TEMPLATES if (d := dice(own, pairs(t))) * 100 >= percent]
+    for k, (_, template) in enumerate(TEMPLATES):
+        own = pairs(template)
+        size = own.total()
+        for i in range(len(words)):
+            seen, common = Counter(), 0
+            for j in range(i + 1, min(len(words), i + 2 * size + 1)):
+                pair = words[j - 1], words[j]
+                seen[pair] += 1
+                common += seen[pair] <= own[pair]
+                above = 200 * common - percent * (j - i + size)
+                if above >= 0:
+                    found.append((-above, i - j, i, k, 2 * common / (j - i + size)))
     taken = []
-    for x in sorted(found, key=lambda x: (x[0], x[1] - x[2])):
-        if all(x[1] >= y[2] or y[1] >= x[2] for y in taken):
+    for x in sorted(found):
+        if all(x[2] > y[2] - y[1] or y[2] > x[2] - x[1] for y in taken):
             taken.append(x)
-    return [(name, round(-d, 9)) for d, i, j, name in sorted(taken, key=lambda x: x[1])]
+    return [(TEMPLATES[k][0], i, 1 - n, round(d, 9)) for _, n, i, k, d in sorted(taken, key=lambda x: x[2])]
 
 
-def test_equals_comparing_every_run_of_lines(spark):
+def passages(spark, texts):
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, licence string")
+    return {r.doc_id: [(p.licence, p.start, p.words, round(p.dice, 9)) for p in r.passages]
+            for r in find_licences(docs).collect()}
+
+
+def test_equals_comparing_every_span_of_words(spark):
     mit, apache = TEMPLATES[2][1], TEMPLATES[5][1]  # made-up texts around licences
     texts = [None, "", "\n\n", "a", f"Some words.\n{mit}\nMore words of the text.", f"{mit.replace('Software', 'Program')}",
              f"x y\n\n{apache}\n\nThe end.\nReleased under the MIT license", "All rights reserved.\nAll rights reserved.",
-             "of the of the of the\n" * 50, mit[:400], "All rights\n", f"{mit} " + "word " * 300,
-             "This work is licensed under the\nGNU General Public License, version 3.\nLicensed under CC BY-NC 4.0."]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, licence string")
-    found = {r.doc_id: [(p.licence, round(p.dice, 9)) for p in r.passages] for r in find_licences(docs).collect()}
-    assert found == {i: expected(t) for i, t in enumerate(texts)}
+             "of the of the of the\n" * 50, mit[:400], "All rights\n", f"{mit} " + "word " * 300, "reserved. All rights",
+             "This work is licensed under the\nGNU General Public License, version 3.\nLicensed under CC BY-NC 4.0.",
+             f"{apache.replace('writing', 'a letter')} {mit} All rights reserved. All rights reserved " * 2]
+    assert passages(spark, texts) == {i: expected(t) for i, t in enumerate(texts)}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     assert find_licences(docs.limit(0)).count() == 0
     assert all(r.licence is None for r in find_licences(docs, []).collect())
 
 
+def test_notices_that_share_their_line(spark):
+    mit = " ".join(TEMPLATES[2][1].split())  # made-up lines around notices
+    found = passages(spark, ["Copyright 2020 Acme. All rights reserved.",
+                             "Released under the MIT License. See LICENSE for details.",
+                             f"A tool for this and that. {mit} It was written in a week and has no tests."])
+    assert found == {0: [("all-rights-reserved", 3, 3, 1.0)], 1: [("MIT", 0, 5, 1.0)],
+                     2: [("MIT", 6, len(re.findall(WORD, mit.lower())), 1.0)]}
+
+
 def test_notices_of_the_documents_table(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     rows = find_licences(docs).join(docs.select("doc_id", "text"), "doc_id").collect()
