@@ -42,7 +42,8 @@ def passages(spark, texts):
 
 
 def test_equals_comparing_every_span_of_words(spark):
-    mit, apache = TEMPLATES[2][1], TEMPLATES[5][1]  # made-up texts around licences
+    mit, apache = (next(t for name, t in TEMPLATES if name == x and len(t) > 300) for x in ("MIT", "Apache-2.0"))
+    # made-up texts around licences
     texts = [None, "", "\n\n", "a", f"Some words.\n{mit}\nMore words of the text.", f"{mit.replace('Software', 'Program')}",
              f"x y\n\n{apache}\n\nThe end.\nReleased under the MIT license", "All rights reserved.\nAll rights reserved.",
              "of the of the of the\n" * 50, mit[:400], "All rights\n", f"{mit} " + "word " * 300, "reserved. All rights",
@@ -63,6 +64,29 @@ def test_notices_that_share_their_line(spark):
                      2: [("MIT", 6, len(re.findall(WORD, mit.lower())), 1.0)]}
 
 
+def test_the_right_licence_of_similar_ones(spark):
+    gnu = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU%s General
+        Public License as published by the Free Software Foundation; either version %s of the License, or (at your option)
+        any later version."""
+    hope = """ This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU%s General Public License for
+        more details."""
+    bsd = {name: t for name, t in TEMPLATES if name.startswith("BSD") and len(t) > 300}
+    cases = [(f"GPL-{v}.0", gnu % ("", v) + hope % "") for v in "23"]  # made-up file headers
+    cases += [(f"LGPL-{v}", gnu % (" Lesser", v) + hope % " Lesser") for v in ("2.1",)]
+    cases += [("AGPL-3.0", gnu % (" Affero", "3") + hope % " Affero")]
+    cases += [(name, f"Copyright (c) 2020, Acme. All rights reserved. {t}") for name, t in bsd.items()]
+    cases += [("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                          "rights to this work."),
+              ("Unlicense", "This is free and unencumbered software released into the public domain."),
+              ("CC-BY-NC-SA-3.0", "The text is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 "
+                                  "Unported License."),
+              ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0, as ever.")]
+    docs = spark.createDataFrame(list(enumerate(t for _, t in cases)), "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in find_licences(docs).collect()}
+    assert len(bsd) == 2 and found == {i: name for i, (name, _) in enumerate(cases)}
+
+
 def test_notices_of_the_documents_table(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     rows = find_licences(docs).join(docs.select("doc_id", "text"), "doc_id").collect()
