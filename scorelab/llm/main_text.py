@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -27,6 +28,10 @@ SILENT = frozenset("script style noscript template head title select option text
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search "
                    "section summary table tbody tfoot thead tr ul".split())
+#: Items of lists, and which open items end where one begins ...
+ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
+#: ... even with such elements still open inside them.
+INSIDE_ITEMS = frozenset(("p", "div", "address"))
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -51,7 +56,8 @@ class PageBlocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, float, float, int]] = []
-        self.open = [("", 0.0, 0)]  # element, score of all that it lies in, number
+        self.open = [("", 0.0, 0, 0)]  # element, score of all that it lies in, number, depth of the item a next one ends
+        self.names: Counter[str] = Counter()  # of the open elements
         self.count = 0
         self.silent: list[str] = []
         self.links = 0
@@ -62,11 +68,16 @@ class PageBlocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                _, score, number = self.open[-1]
+                _, score, number, _ = self.open[-1]
                 parent = self.open[-2][2] if self.open[-1][0] in ("p", "li", "tr") else number
                 self.blocks.append((text, min(1.0, self.linked / len(text)), score, parent))
             self.parts, self.linked = [], 0
 
+    def close_elements(self, depth: int) -> None:
+        """Close the open elements from this depth on."""
+        while len(self.open) > depth:
+            self.names[self.open.pop()[0]] -= 1
+
     def handle_starttag(self, tag, attrs):
         if self.silent:
             if tag == self.silent[-1]:
@@ -79,10 +90,13 @@ class PageBlocks(HTMLParser):
             self.silent = self.silent or [tag]
         elif tag in BLOCKS:
             self.end_block()
+            if self.open[-1][0] == "p" or self.open[-1][0] == tag == "tr":
+                self.close_elements(len(self.open) - 1)  # it ends where the next one begins
             if tag in VOID:
                 return
-            if self.open[-1][0] == tag and tag in ("p", "li", "tr", "dt", "dd"):
-                self.open.pop()  # it ends where the next one begins
+            item = self.open[-1][3]
+            if item and self.open[item][0] in ITEMS.get(tag, ()):
+                self.close_elements(item)
             score = self.open[-1][1] + ELEMENTS.get(tag, 0.0)
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
             if names and tag not in ("html", "body"):
@@ -90,7 +104,9 @@ class PageBlocks(HTMLParser):
             if any(k == "hidden" for k, _ in attrs):
                 score += UNWANTED_SCORE
             self.count += 1
-            self.open.append((tag, score, self.count))
+            depth = len(self.open) if tag in ITEMS else self.open[-1][3] if tag in INSIDE_ITEMS else 0
+            self.open.append((tag, score, self.count, depth))
+            self.names[tag] += 1
         elif tag == "a":
             self.links = 1  # links don't lie in each other
         elif tag in ("br", "td", "th"):
@@ -109,10 +125,11 @@ class PageBlocks(HTMLParser):
             self.links = 0
         elif tag in BLOCKS:
             self.end_block()
-            for depth in range(len(self.open) - 1, max(0, len(self.open) - 50), -1):
-                if self.open[depth][0] == tag:
-                    del self.open[depth:]
-                    break
+            if self.names[tag]:  # else nothing of that name is open
+                depth = len(self.open) - 1
+                while self.open[depth][0] != tag:
+                    depth -= 1
+                self.close_elements(depth)
 
     def handle_data(self, data):
         if not self.silent:

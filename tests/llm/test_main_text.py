@@ -1,7 +1,7 @@
 import itertools
 import random
 
-from scorelab.llm.main_text import extract_pages, main_text, minimum_cut
+from scorelab.llm.main_text import PageBlocks, extract_pages, main_text, minimum_cut
 from scorelab.sources.tables import read_table
 
 
@@ -41,6 +41,17 @@ def test_every_kind_of_boilerplate_goes():
     assert main_text(PAGE % ("<div class='content'>", "</div>")) == TEXT
 
 
+def test_elements_without_end_tags():
+    article = "<article><p>The first paragraph says a lot about the town.</p><p>The second says more.</p></article>"
+    text = "The first paragraph says a lot about the town.\nThe second says more."
+    for items in ("<dl>" + "<dt>Term<dd>What it means" * 60 + "</dl>", "<ul>" + "<li><p>Some words" * 60 + "</ul>",
+                  "<ul><li>" * 60 + "Deep down" + "</section>" * 60, "<div>" * 60 + "Deep down"):  # made-up sidebars
+        assert main_text(f"<body><aside>{items}</aside>{article}") == text
+    page = PageBlocks()
+    page.feed("<dl><dt>a<dd><div><p>b<ul><li>c<li>d</ul><dt>e<p>f<dd>g")
+    assert [x[0] for x in page.open] == ["", "dl", "dd"]
+
+
 def test_articles_of_the_pages_table(spark, sf0001):
     for row in extract_pages(read_table(spark, sf0001, "pages")).limit(50).collect():
         assert row.text and row.n_chars == len(row.text) and "©" not in row.text
