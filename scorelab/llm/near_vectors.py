@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: spherical k-means cells, and exact cosines inside them.
 
 Unit vectors are assigned to the nearest of some centres.  Two similar vectors
-mostly share a cell; where a vector lies near a border, it also visits the cell
-beyond, so that pairs across the border are found as well.  All vectors of a
-cell are compared, a block at a time, by matrix products in double precision.
+mostly share a cell; a vector also visits every cell that can hold one similar to
+it, so that no pair across a border is missed.  The vectors of a cell are compared
+with each other and with its visitors, a block at a time, by matrix products in
+double precision.
 """
 
 from __future__ import annotations
@@ -43,13 +44,16 @@ def spherical_kmeans(x: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
 def fit_centres(vectors: DataFrame, cell_rows: int, most_cells: int, most_values: int) -> dict[int, np.ndarray]:
     """For each length of vector the centres of its cells, learnt from a bounded sample.
 
-    There is a cell for every ``cell_rows`` vectors, ``most_cells`` at most, and
-    the sample holds about ``most_values`` numbers.
+    Only vectors of one label are compared, so there is a cell for every
+    ``cell_rows`` vectors of the most frequent label, ``most_cells`` at most.  The
+    sample holds about ``most_values`` numbers.
     """
     centres = {}
-    sizes = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count")).limit(64).collect()
-    for n, count in sizes:
-        cells = min(most_cells, -(-count // cell_rows))
+    sizes = (vectors.groupBy(F.size("embedding").alias("n"), "label").count()
+             .groupBy("n").agg(F.sum("count").alias("count"), F.max("count").alias("largest"))
+             .orderBy(F.desc("count")).limit(64).collect())
+    for n, count, largest in sizes:
+        cells = min(most_cells, -(-largest // cell_rows))
         want = max(1, most_values // n // len(sizes))
         draw = F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < int(1_000_000 * min(1, want / count)) + 1
         rows = (vectors.where((F.size("embedding") == n) & draw).select("embedding").limit(2 * want)
@@ -60,31 +64,37 @@ def fit_centres(vectors: DataFrame, cell_rows: int, most_cells: int, most_values
     return centres
 
 
+VISITS = 1 << 18  # rows that a task makes at once when vectors visit cells
+
+
 def _assign(centres, similarity: float):
     """A function for mapInArrow: each vector under its own cell and those it visits."""
-    apart = (2 - 2 * similarity) ** 0.5  # how far two linked unit vectors may lie from each other
+    # The plane between two centres is normal to their difference.  A vector linked to one beyond it
+    # is at most their angle away from the plane, and so its distance at most the sine of that angle.
+    apart = (1 - min(1, max(0, similarity)) ** 2) ** 0.5
 
     def run(batches):
+        between = {n: np.sqrt(np.maximum(0, 2 - 2 * x @ x.T)) for n, x in centres.value.items()}
         for batch in batches:
             sizes = np.diff(batch.column("embedding").offsets.to_numpy())
             for n in np.unique(sizes):
-                rows = np.flatnonzero(sizes == n)
-                part = batch.take(pa.array(rows))
-                if n not in centres.value:
-                    home, row, cell = np.zeros(len(rows), int), np.arange(len(rows)), np.zeros(len(rows), int)
-                else:
-                    near = unit_rows(part.column("embedding")) @ centres.value[n].T
-                    home = near.argmax(1)
-                    between = np.sqrt(np.maximum(0, 2 - 2 * centres.value[n] @ centres.value[n].T))
-                    # a step of that length moves a vector about apart / sqrt(n) towards one centre
-                    reach = min(1, 2.5 / n ** 0.5) * apart * between[home]
-                    visits = near.max(1)[:, None] - near <= reach
-                    visits &= np.arange(near.shape[1]) < home[:, None]  # each pair of cells meets once
-                    visits[np.arange(len(rows)), home] = True
-                    row, cell = np.nonzero(visits)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.take(pa.array(row)).columns, pa.array(cell, pa.int32()), pa.array(home[row] == cell)],
-                    [*part.schema.names, "cell", "own"])
+                every = np.flatnonzero(sizes == n)
+                step = max(1, VISITS // len(between.get(n, "1")))
+                for rows in (every[i:i + step] for i in range(0, len(every), step)):
+                    part = batch.take(pa.array(rows))
+                    if n not in between:
+                        home, row, cell = np.zeros(len(rows), int), np.arange(len(rows)), np.zeros(len(rows), int)
+                    else:
+                        near = unit_rows(part.column("embedding")) @ centres.value[n].T
+                        home = near.argmax(1)
+                        reach = apart * between[n][home] + 1e-7  # for rounding
+                        visits = near.max(1)[:, None] - near <= reach
+                        visits &= np.arange(near.shape[1]) < home[:, None]  # each pair of cells meets once
+                        visits[np.arange(len(rows)), home] = True
+                        row, cell = np.nonzero(visits)
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.take(pa.array(row)).columns, pa.array(cell, pa.int32()), pa.array(home[row] == cell)],
+                        [*part.schema.names, "cell", "own"])
     return run
 
 
@@ -97,11 +107,10 @@ def _compare(similarity: float):
     def run(group: pa.Table) -> pa.Table:
         i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
         ids, copies = group.column("vec_id").to_numpy(), group.column("copies").to_numpy()
-        own, block = group.column("own").to_numpy(), group.column("block").to_numpy()
+        block = group.column("block").to_numpy()
         x = unit_rows(group.column("embedding").combine_chunks())
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
         linked = x[left] @ x[right].T >= similarity
-        linked &= own[left][:, None] | own[right]  # visitors meet in cells of their own
         if i == j:
             np.fill_diagonal(linked, False)
         counts = [(ids[left], linked @ copies[right])]
@@ -133,9 +142,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, block:
     Returns for each row vec_id, n_links (other rows linked directly),
     component_id (the smallest vec_id reachable over links) and kept (whether
     that is the row's own).  Equal vectors are compared once.  No pair below the
-    similarity is linked; a pair is missed only if the centres lead its vectors
-    to different cells and neither is near enough to the border to visit the
-    other's, which is rare.
+    similarity is linked, and none above it is missed.  The less the vectors gather
+    around centres, the more cells each one visits, up to comparing all pairs.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -151,10 +159,16 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, block:
     cells = materialize(assigned.mapInArrow(_assign(centres, similarity), schema), "near_vectors", spread=False)
     cell = ["label", "cell", "size"]
     cells = cells.withColumn("size", F.size("embedding"))
-    blocks = cells.groupBy(*cell).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    met = (cells.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
+    # blocks of a cell's own vectors come first and meet all, those of visitors meet only them
+    blocks = (cells.groupBy(*cell).agg(F.ceil(F.count_if("own") / block).cast("int").alias("homes"),
+                                       F.ceil(F.count_if(~F.col("own")) / block).cast("int").alias("guests"))
+              .where("homes > 0"))
+    met = (cells.join(blocks, cell)
+           .withColumn("block", F.expr("""cast(if(own, pmod(xxhash64(vec_id), homes),
+                                                  homes + pmod(xxhash64(vec_id), guests)) as int)"""))
+           .withColumn("other", F.explode(F.expr("sequence(0, if(own, homes + guests, homes) - 1)")))
+           .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+           .drop("own", "homes", "guests", "other"))
     found = materialize(met.groupBy(*cell, "i", "j").applyInArrow(_compare(similarity), "a long, n long, b long"),
                         "near_vectors", spread=False)
     # a row that repeats both id and vector is one node with links to its copies

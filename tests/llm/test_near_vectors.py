@@ -53,12 +53,19 @@ def test_groups_across_borders_and_odd_vectors(spark):
     rows += [(900 + i, v, 1) for i, v in enumerate(odd)] + [(950, rows[0][1], None)]
     want = expected(rows)
     found = got(near_duplicate_vectors(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA), cell_rows=30, block=10))
-    links, true = sum(r[1] for r in found), sum(r[1] for r in want)
-    assert 0.98 * true <= links <= true and true > 500
-    assert all(a[1] <= b[1] for a, b in zip(found, want)) and found[-9:] == want[-9:]
+    assert found == want and sum(r[1] for r in want) > 500
     whole = near_duplicate_vectors(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA), block=50)
     assert got(whole) == want  # one cell misses nothing
 
 
+def test_vectors_that_vary_along_few_directions(spark):
+    rng = np.random.default_rng(6)
+    turn = np.linalg.qr(rng.normal(size=(64, 64)))[0][:4]  # made-up vectors of 4 dimensions, stored in 64
+    base = np.repeat(rng.normal(size=(150, 4)), 4, axis=0)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(((base + rng.normal(size=base.shape) * 0.2) @ turn).astype(np.float32))]
+    vectors = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    assert got(near_duplicate_vectors(vectors, cell_rows=20, block=16)) == expected(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
