@@ -24,15 +24,18 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document of smallest id of each group of near-duplicates.
 
-    Documents without an id belong to no group and stay.  Rows that repeat both
-    id and text are one document.
+    Documents without an id come after all others, in the order of a hash of their
+    text.  Rows that repeat both id and text are one document.
     """
-    found = near_duplicates.near_duplicates(docs.where("doc_id is not null"))
-    kept = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-                         .select(*docs.columns)))
+    order = F.expr("coalesce(doc_id, if(text != '', shiftrightunsigned(xxhash64(text), 2) + 4611686018427387904, null))")
+    docs = docs.withColumn("order", order)
+    known = docs.where("order is not null")
+    found = near_duplicates.near_duplicates(known.select(F.col("order").alias("doc_id"), "text"))
+    kept = docs.join(found.where("not kept").select(F.col("doc_id").alias("order")), "order", "left_anti")
+    repeated = known.groupBy("order").count().where("count > 1").select("order")
+    return (kept.join(repeated, "order", "left_anti")
+            .unionByName(kept.join(repeated, "order", "left_semi").dropDuplicates(["order", "text"]))
+            .select(*(x for x in docs.columns if x != "order")))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def repeated_spans(docs: DataFrame, width: int, part_windows: int = 1_000_000) -> DataFrame:
     """Where texts hold windows of ``width`` bytes that also start anywhere else.
 
-    ``docs`` has doc_id, version (a hash of the text) and text.  Returns doc_id,
+    ``docs`` has doc_id (never null), version (a hash of the text) and text.  Returns doc_id,
     version and spans, an array of (start, windows): so many consecutive
     windows from that byte on occur more than once.
 
@@ -212,9 +212,11 @@ def merged(spans: list[dict], width: int) -> list[tuple[int, int]]:
 
 def _with_spans(docs: DataFrame, width: int) -> DataFrame:
     ship_package(docs.sparkSession)
-    docs = docs.withColumn("version", F.xxhash64("text"))
-    spans = materialize(repeated_spans(docs, width), "repeated_text", spread=False)
-    return docs.join(spans, ["doc_id", "version"], "left")
+    # texts without an id share one, which joins can match; equal texts of one id have the same spans
+    docs = docs.withColumns({"version": F.xxhash64("text"), "key": F.coalesce("doc_id", F.lit(0))})
+    spans = materialize(repeated_spans(docs.select(F.col("key").alias("doc_id"), "version", "text"), width),
+                        "repeated_text", spread=False)
+    return docs.join(spans.withColumnRenamed("doc_id", "key"), ["key", "version"], "left")
 
 
 def repeated_text_report(docs: DataFrame, width: int = 400) -> DataFrame:

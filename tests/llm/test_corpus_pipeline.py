@@ -27,3 +27,12 @@ def test_odd_documents(spark, sf0001):
             empty = stage(spark, empty, sf0001)
         assert empty.count() in (0, len(rows) - 1)
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_near_duplicates_without_an_id(spark, sf0001):
+    text = " ".join(f"word{i}" for i in range(60))  # made-up texts
+    rows = [(None, text), (None, text), (None, text + " more"), (7, text), (None, "another text"), (None, "another text"),
+            (None, None), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[3], rows[4], *rows[6:]]))

@@ -64,5 +64,13 @@ def test_cut_texts_stay_valid_and_keep_rows(spark):
     assert texts[100] is None and texts[101] == "" and texts[106] == "" and texts[108] == "short"
 
 
+def test_texts_without_an_id(spark):
+    rng = random.Random(8)
+    a, b, c = ("".join(rng.choice("abcdefgh") for _ in range(90)) for _ in range(3))  # made-up letters
+    rows = [(None, a + b), (None, b + c), (None, c), (1, a[10:80]), (2, a[5:60] + c[:50]), (None, None), (None, "short")]
+    got = repeated_text_report(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA), 40).collect()
+    assert sorted(tuple(r)[1:] for r in got) == sorted(r[1:] for r in expected([(0, t) for _, t in rows], 40))
+
+
 def test_empty_table(spark):
     assert repeated_text_report(spark.createDataFrame([], SCHEMA)).count() == 0
