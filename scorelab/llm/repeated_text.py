@@ -159,8 +159,8 @@ def repeated_spans(docs: DataFrame, width: int, part_windows: int = 1_000_000) -
     version and spans, an array of (start, windows): so many consecutive
     windows from that byte on occur more than once.
 
-    The windows are sorted by digits, the most significant first, and only as
-    far as equal windows need to be told from others; a window that is alone
+    The windows are grouped by hashes, called digits here, and only as far as
+    equal windows need to be told from others; a window that is alone
     with its digits so far drops out.  The first digit is the smallest hash of
     the 100-byte grams (or quarter widths) in the window: neighbouring windows
     share it, so one row stands for about a hundred windows.  The second digit
