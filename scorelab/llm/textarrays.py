@@ -118,6 +118,44 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where all words start and end and, for each row, the number of its first word.
+
+    ``is_word`` tells for each of the 256 byte values whether it belongs to a
+    word.  A word never reaches from one row into the next.
+    """
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = np.take(is_word, data)
+    first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    cuts = offsets[1:-1]
+    cuts = cuts[(cuts > 0) & (cuts < len(data))]
+    first[cuts] = inside[1:-1][cuts]
+    last[cuts - 1] = inside[1:-1][cuts - 1]
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ascending spans [start, end) of ``data`` that don't overlap."""
+    out, i = np.zeros(len(starts), _U), 0
+    while i < len(starts):
+        base = int(starts[i])
+        j = max(i + 1, int(np.searchsorted(ends, base + PIECE, "right")))
+        sums = prefix_hash(data[base:int(ends[j - 1])])
+        out[i:j] = span_hashes(sums, starts[i:j] - base, ends[i:j] - base)
+        i = j
+    return out
+
+
+def sequence_hash(codes: np.ndarray) -> np.ndarray:
+    """As prefix_hash, for a sequence of 64-bit codes such as hashes of words."""
+    up, _ = powers(len(codes) + 1)
+    out = np.zeros(len(codes) + 1, _U)
+    np.cumsum(codes * up[:-1], out=out[1:])
+    return out
+
+
 _PLACES = np.random.RandomState(17).randint(1, 1 << 62, 64).astype(_U) * _U(2) + _U(1)
 
 
