@@ -11,6 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "scorelab") -> SparkSession:
@@ -89,11 +91,18 @@ def materialize(df, job: str, spread: bool = True):
     table cuts the lineage, so a lost executor re-reads files instead of
     recomputing the whole upstream plan.  With ``spread`` the rows are first
     spread evenly over the cluster's cores, so every later pass over them
-    runs on all cores.
+    runs on all cores.  The shuffle files of the write go once it has ended;
+    nothing reads them again, and without this they would fill the disks until
+    the application ends.
     """
     spark = df.sparkSession
     path = job_dir(spark, job)
     if spread:
         df = df.repartition(spark.sparkContext.defaultParallelism)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
