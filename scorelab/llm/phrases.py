@@ -25,13 +25,13 @@ _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _IS_WORD = ~_BREAKS
 _IS_WORD[[9, 32]] = False
 _LOWER = np.where(np.isin(np.arange(256), np.arange(65, 91)), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
-SHARE = 1 << 23  # bytes of text in one index
+SHARE = 1 << 21  # bytes of text in one index
 FILTER_BITS = 1 << 26
 
 
 def sorted_order(numbers: np.ndarray) -> np.ndarray:
     """The stable ascending order of numbers below 2**32, by two passes over 16 bits each."""
-    order = np.argsort((numbers & 0xFFFF).astype(np.uint16), kind="stable")
+    order = np.argsort((numbers & 0xFFFF).astype(np.uint16), kind="stable").astype(np.int32)
     return order[np.argsort((numbers[order] >> 16).astype(np.uint16), kind="stable")]
 
 
@@ -44,7 +44,7 @@ class WordIndex:
 
     def __init__(self, text: np.ndarray, most: int):
         self.text, self.most = text, most
-        rows = np.arange(len(text))
+        rows = np.arange(len(text), dtype=np.int32)
         for i in reversed(range(most)):
             rows = rows[sorted_order(text[(rows + i) % len(text)])]
         self.rows = rows
@@ -176,10 +176,10 @@ def frequent_phrases(docs: DataFrame, most: int = 3, least: int = 10) -> DataFra
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     slots = FILTER_BITS // 64
     code = F.expr(f"pmod(code, {FILTER_BITS})")
-    found = (docs.mapInArrow(_coded_counts(most), "code long, n int").groupBy("code").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).select(code.alias("bit"))
-             .groupBy(F.expr("bit div 64").alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"))
-             .toArrow())
+    found = docs.mapInArrow(_coded_counts(most), "code long, n int").groupBy("code").agg(F.sum("n").alias("n"))
+    found = (found.where(F.col("n") >= least).select(code.alias("bit")).groupBy(F.expr("bit div 64").alias("slot"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")))
+    found = materialize(found, "phrases", spread=False).toArrow()
     bits = np.zeros(slots, np.int64)
     bits[found.column("slot").to_numpy()] = found.column("bits").to_numpy()
     return (docs.mapInArrow(_counts(most, spark.sparkContext.broadcast(bits)), "lang string, words int, phrase string, n long")
