@@ -7,6 +7,8 @@ re-execution after a lost executor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorelab.operators.cleaning import q
+from scorelab.operators.neighbours import nearest_rows
 from scorelab.operators.ordered import positions
 from scorelab.operators.quantiles import quantiles
+from scorelab.session import materialize
 
 
 def seeded_uniform(seed: int, *keys: Column) -> Column:
@@ -75,3 +79,31 @@ def bootstrap_rate_ci(df: DataFrame, label: str, by: str, n_boot: int = 1000, se
         F.lit(by).alias("feature"), F.col("level").cast("double").alias("level"),
         F.col("n").cast("long").alias("n"), (F.col("k") / F.col("n")).alias("rate"), "ci_lo",
         "ci_hi", F.lit(n_boot).alias("n_boot"))
+
+
+def oversample_minority(df: DataFrame, label: str, key: str, features: Sequence[str], k: int = 5,
+                        seed: int = 42) -> DataFrame:
+    """Synthetic rows that bring the rarer class of a boolean label up to the other.
+
+    Each one lies between a row of that class and one of its ``k`` nearest
+    neighbours in the class, at a random share of the way.  All rows of the class
+    take part equally often, or once more or less.  Features may not be null and ``key`` is a
+    unique whole number.  A class of fewer than two rows has no neighbours and gets none.
+
+    Returns ``key`` (of the row it starts from), neighbour, copy (from 1), ``label`` and the features.
+    """
+    sizes = {r[0]: r[1] for r in df.where(q(label).isNotNull()).groupBy(q(label)).count().collect()}
+    rare = sizes.get(True, 0) < sizes.get(False, 0)
+    have, missing = sizes.get(rare, 0), abs(sizes.get(True, 0) - sizes.get(False, 0))
+    rows = materialize(df.where(q(label) == F.lit(rare)).select(key, label, *features), "oversampling")
+    near = nearest_rows(rows, key, features, k)
+    near = near.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("place", "neighbour"))).alias("near"))
+    turn = positions(rows.withColumn("_h", seeded_uniform(seed, q(key))), ["_h", key], position="_turn")
+    copies = F.lit(missing // max(have, 1)) + (F.col("_turn") <= missing % max(have, 1)).cast("int")
+    starts = (turn.join(near, key).where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
+              .withColumn("_place", F.floor(seeded_uniform(seed, q(key), F.col("copy"), F.lit("place")) * F.size("near")))
+              .withColumn("neighbour", F.col("near")[F.col("_place").cast("int")]["neighbour"])
+              .withColumn("_way", seeded_uniform(seed, q(key), F.col("copy"), F.lit("way"))))
+    ends = rows.select(q(key).alias("neighbour"), F.struct(*features).alias("_end"))
+    between = [(q(f) + F.col("_way") * (F.col("_end")[f] - q(f))).alias(f) for f in features]
+    return starts.join(ends, "neighbour").select(key, "neighbour", "copy", label, *between)

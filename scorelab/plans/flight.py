@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelab.functions.encoding import half_even
+from scorelab.functions.text import extract_code
+from scorelab.operators.asof import last_before
 from scorelab.operators.cleaning import distinct_rows
 from scorelab.operators.distributions import histogram, normal_curve
 from scorelab.operators.features import one_hot
@@ -21,7 +23,7 @@ from scorelab.operators.metrics import (calibration_aggregates, error_aggregates
                                         regression_summary)
 from scorelab.operators.profile import moments, preview_rows
 from scorelab.operators.quantiles import quantiles
-from scorelab.plans.inputs import flight_scores, observed_flights, current_flights
+from scorelab.plans.inputs import current_flights, flight_scores, latest_weather, observed_flights
 from scorelab.sources.tables import read_table
 
 
@@ -187,6 +189,31 @@ def flight_error_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
         "bias", "mae", "rmse")
 
 
+# Share of the sky that each code stands for, in steps.
+CLOUD_COVER = {"CLR": 0, "FEW": 1, "SCT": 2, "BKN": 3, "OVC": 4}
+
+
+def flight_departure_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last weather observed at the origin before each flight's scheduled departure.
+
+    Departures are local times in fractions of a day; the airport's time zone turns them
+    into UTC.  Flights from unknown airports have no departure, and flights without an
+    earlier observation no weather."""
+    zones = read_table(spark, data_dir, "airports").select(F.col("airport_id").alias("origin_airport_id"), "time_zone")
+    minutes = F.round(F.col("crs_dep_time_norm") * 1440) - F.col("time_zone") * 60
+    departure = F.timestamp_seconds(F.unix_date("flight_date") * 86400 + (minutes * 60).cast("long"))
+    flights = (current_flights(spark, data_dir).join(zones, "origin_airport_id", "left")
+               .select("flight_id", "arr_delay", "scored_label", F.col("origin_airport_id").alias("airport_id"), departure.alias("at")))
+    cover = F.create_map(*(F.lit(x) for pair in CLOUD_COVER.items() for x in pair))
+    weather = latest_weather(spark, data_dir).select(
+        "airport_id", F.col("obs_time").alias("at"), "obs_id", F.col("speed").alias("wind_speed_kn"), "visibility",
+        F.try_element_at(cover, extract_code("sky_condition")).alias("cloud_cover"))
+    return last_before(flights, weather, "airport_id", "at", "obs_id", "weather").select(
+        "flight_id", F.col("airport_id").alias("origin_airport_id"), F.col("at").alias("departure_utc"), "arr_delay", "scored_label",
+        "weather.obs_id", ((F.unix_seconds("at") - F.unix_seconds("weather.at")) / 60).alias("age_minutes"),
+        "weather.wind_speed_kn", "weather.visibility", "weather.cloud_cover")
+
+
 # --- the delay-driver study: design matrix, least squares, reports ---
 
 DESIGN_BASE = ["flight_id", "arr_delay", "month", "day_of_week", "day_of_month", "crs_dep_hour",
@@ -408,3 +435,18 @@ select position::int as position,
        sqrt(avg(e * e)) as rmse
 from b group by position
 """
+
+DEPARTURE_WEATHER_SQL = """
+with f as (select * from flight_scores qualify row_number() over (partition by flight_id order by scored_at desc) = 1),
+d as (select flight_id, origin_airport_id, arr_delay, scored_label,
+             flight_date::timestamp + to_minutes(round(crs_dep_time_norm * 1440)::bigint - 60 * time_zone) as departure_utc
+      from f left join airports on airport_id = origin_airport_id),
+o as (select * from weather_obs qualify row_number() over (partition by obs_id order by loaded_at desc) = 1),
+w as (select airport_id, obs_time::timestamp as obs_time, obs_id, visibility,
+             case when regexp_full_match(trim(wind_speed), '[0-9]+\\.?[0-9]*|\\.[0-9]+') then trim(wind_speed)::double end as kn,
+             list_position(['CLR', 'FEW', 'SCT', 'BKN', 'OVC'], regexp_extract(sky_condition, '[A-Za-z]{3}')) - 1 as cover
+      from o qualify row_number() over (partition by airport_id, obs_time order by obs_id desc) = 1)
+select d.flight_id, d.origin_airport_id, d.departure_utc, d.arr_delay, d.scored_label, w.obs_id,
+       epoch(d.departure_utc - w.obs_time) / 60 as age_minutes, w.kn as wind_speed_kn, w.visibility, w.cover as cloud_cover
+from d asof left join w on d.origin_airport_id = w.airport_id and d.departure_utc >= w.obs_time
+"""

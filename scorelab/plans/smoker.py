@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelab.operators.cleaning import family_columns, filter_cohort
+from scorelab.operators.cleaning import family_columns, fill_median, filter_cohort
 from scorelab.operators.distributions import binned_cdf, histogram, kde_grid_1d
 from scorelab.operators.features import minmax_scale
 from scorelab.operators.metrics import calibration_bins, class_score_summary, confusion_counts
-from scorelab.operators.ordered import ks_statistic, running_share
+from scorelab.operators.ordered import ks_statistic, roc_curve, running_share
 from scorelab.operators.profile import (box_tukey, class_feature_means, crosstab, describe,
                                         feature_kinds, group_rate, top_k)
-from scorelab.operators.sampling import bootstrap_rate_ci
+from scorelab.operators.quantiles import quantiles
+from scorelab.operators.sampling import bootstrap_rate_ci, oversample_minority, train_test_split
 from scorelab.operators.significance import chi_square, fisher_exact, odds_ratio, t_test, two_by_two
 from scorelab.plans.inputs import customers
+from scorelab.session import job_dir, materialize
 
 PROB = "scored_probability"
 FAMILIES = ("drink_level_", "interest_", "religion_")
@@ -202,9 +204,7 @@ def smoker_classifier_score(spark: SparkSession, data_dir: str,
     it, and append the positive-class probability and label to every
     customer.  Rows with a missing feature are not fitted; a missing BMI is
     replaced by the median BMI for scoring."""
-    from scorelab.operators.cleaning import fill_median
     from scorelab.operators.models import classifier_fit, positive_probability
-    from scorelab.session import job_dir, materialize
 
     c = customers(spark, data_dir).where(F.col("smoker").isNotNull())
     feats = classifier_features(c)
@@ -217,6 +217,70 @@ def smoker_classifier_score(spark: SparkSession, data_dir: str,
                          (F.col("probability") > 0.5).alias("predicted"))
 
 
+def smoker_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every threshold of the delivered probabilities with its true and false
+    positives, and the area under the curve."""
+    return roc_curve(customers(spark, data_dir), PROB, "smoker")
+
+
+def smoker_oversample_minority(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """All customers and as many synthetic smokers as balance the classes.
+
+    A synthetic row (copy from 1) lies between the smoker customer_id and neighbour, one
+    of its five nearest; real customers have copy 0.  A missing BMI is the median."""
+    feats = classifier_features(customers(spark, data_dir))
+    rows = fill_median(customers(spark, data_dir).select("customer_id", "smoker", *feats), ["bmi"]).na.drop(subset=feats)
+    rows = materialize(rows, "smoker_oversampling")
+    added = oversample_minority(rows, "smoker", "customer_id", feats, seed=seed)
+    real = rows.withColumns({"neighbour": F.lit(None).cast("long"), "copy": F.lit(0)})
+    return real.select(added.columns).unionByName(added)
+
+
+def smoker_model_training(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """The smoker study end to end: split, balance, fit, evaluate.
+
+    A missing BMI becomes the median of the training rows; synthetic smokers lie between
+    smokers of the training rows only.  The model, the probabilities of the test rows and the
+    row of metrics are written to ``out_dir``."""
+    from scorelab.operators.models import classifier_fit, positive_probability
+
+    base = out_dir or job_dir(spark, "smoker_model_training")
+    rows = customers(spark, data_dir)
+    feats = classifier_features(rows)
+    rows = materialize(train_test_split(rows.select("customer_id", "smoker", *feats), "customer_id", seed=seed),
+                       "smoker_training_rows")
+    train = rows.where("split = 'train'")
+    bmi = quantiles(train, "bmi", {"median": 0.5}).select(F.coalesce("median", F.lit(0.0)).alias("_bmi"))
+    rows = rows.crossJoin(F.broadcast(bmi)).withColumn("bmi", F.coalesce("bmi", "_bmi")).drop("_bmi")
+    train, test = (materialize(rows.where(F.col("split") == s), "smoker_training_rows") for s in ("train", "test"))
+    n_train, smokers = train.agg(F.count(F.lit(1)), F.count_if("smoker")).first()
+    columns = ["smoker", *feats]
+    added = None
+    if 2 <= smokers < n_train - smokers:
+        added = materialize(oversample_minority(train, "smoker", "customer_id", feats, seed=seed), "smoker_training_rows")
+    fitted = train.select(columns) if added is None else train.select(columns).unionByName(added.select(columns))
+    if n_train:
+        model = classifier_fit(fitted, feats, "smoker")
+        model.write().overwrite().save(f"{base}/model")
+        test = positive_probability(model, test)
+    else:
+        test = test.withColumn("probability", F.lit(None).cast("double"))
+    test.select("customer_id", "smoker", "probability").write.mode("overwrite").parquet(f"{base}/test_predictions")
+    test = spark.read.parquet(f"{base}/test_predictions")
+    auc = roc_curve(test, "probability", "smoker").agg(F.first("auc").alias("auc"))
+    called, right = F.col("probability") > 0.5, F.count_if(F.col("smoker") & (F.col("probability") > 0.5))
+    metrics = test.agg(
+        F.lit(n_train).alias("n_train"), F.lit(smokers).cast("long").alias("n_train_smokers"),
+        F.lit(added.count() if added is not None else 0).cast("long").alias("n_added"), F.count(F.lit(1)).alias("n_test"),
+        F.avg((called == F.col("smoker")).cast("int")).alias("accuracy"),
+        (right / F.nullif(F.count_if(called), F.lit(0))).alias("precision"),
+        (right / F.nullif(F.count_if("smoker"), F.lit(0))).alias("recall"))
+    metrics = metrics.crossJoin(F.broadcast(auc)).select("n_train", "n_train_smokers", "n_added", "n_test", "auc", "accuracy",
+                                                         "precision", "recall")
+    metrics.write.mode("overwrite").parquet(f"{base}/metrics")
+    return spark.read.parquet(f"{base}/metrics")
+
+
 # --- reference SQL (DuckDB) over the raw tables, used to test the jobs ---
 
 _CUSTOMERS_SQL = """
@@ -399,3 +463,13 @@ select g.smoker, g.point::int as point, g.t as prob,
 from grid g join x on x.smoker = g.smoker
 group by g.smoker, g.point, g.t, g.n, g.h
 """
+
+ROC_CURVE_SQL = _CUSTOMERS_SQL + """
+, g as (select scored_probability as threshold, count(*) filter (where smoker) as p,
+               count(*) filter (where not smoker) as n from c group by 1)
+, r as (select *, sum(p) over w as tp, sum(n) over w as fp, sum(p) over () as np, sum(n) over () as nn
+        from g window w as (order by threshold desc))
+select threshold, tp::bigint as tp, fp::bigint as fp, tp / nullif(np, 0) as tpr, fp / nullif(nn, 0) as fpr,
+       sum(n * (tp - p / 2)) over () / nullif(np, 0) / nullif(nn, 0) as auc
+from r
+"""
