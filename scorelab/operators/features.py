@@ -103,14 +103,15 @@ def _level_name(v) -> str:
 
 
 def one_hot(df: DataFrame, col: str, drop_first: bool = False, keep_source: bool = True,
-            prefix: str | None = None, levels: Sequence | None = None) -> DataFrame:
+            prefix: str | None = None, levels: Sequence | None = None,
+            max_levels: int = 10000) -> DataFrame:
     """A 0/1 column ``PREFIX_LEVEL`` per level in sorted order.
 
     ``drop_first`` drops the smallest level as the baseline.  A missing
-    value gives all zeros.  Levels come from the data (a bounded list) unless
+    value gives all zeros.  Levels come from the data (``max_levels`` at most) unless
     given.
     """
-    lv = list(levels) if levels is not None else bounded_levels(df, col)
+    lv = list(levels) if levels is not None else bounded_levels(df, col, max_levels)
     if drop_first:
         lv = lv[1:]
     p = prefix or col

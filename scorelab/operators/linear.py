@@ -94,6 +94,14 @@ def ols_fit(df: DataFrame, features: Sequence[str], target: str, standardize: bo
     for i in range(p + 1):
         for j in range(i, p + 1):
             full[i, j] = full[j, i] = float(second[f"c_{i}_{j}"])
+    return solve(features, target, n, np.array(mall), full, standardize, tol)
+
+
+def solve(features: list[str], target: str, n: int, mall: np.ndarray, full: np.ndarray,
+          standardize: bool = False, tol: float = 1e-10) -> OlsFit:
+    """The least-squares fit from the means and centred cross-products of the
+    features and, last, the target."""
+    p = len(features)
     means = np.array(mall[:p], dtype=float)
     ybar = mall[p]
     cxx, cxy = full[:p, :p], full[:p, p]
@@ -122,6 +130,35 @@ def ols_fit(df: DataFrame, features: Sequence[str], target: str, standardize: bo
                   standardized=standardize)
 
 
+def cross_products(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """What least squares need to know of each group: n, means and products.
+
+    ``products`` holds the sums of centred cross-products of the columns, row by row
+    from the diagonal on.  Rows with a null in any column are left out.  There are few
+    groups, such as months.  merged_products adds groups up.
+    """
+    rows = df.select(by, *[q(c).cast("double").alias(c) for c in columns]).na.drop()
+    first = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.array(*[F.avg(q(c)) for c in columns]).alias("means"))
+    centred = [q(c) - F.col("means")[i] for i, c in enumerate(columns)]
+    sums = [F.sum(centred[i] * centred[j]) for i in range(len(columns)) for j in range(i, len(columns))]
+    return rows.join(first, by).groupBy(by, "n", "means").agg(F.array(*sums).alias("products"))
+
+
+def merged_products(groups: Sequence[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
+    """n, means and centred cross-products (as a matrix) of all rows of several groups."""
+    n = sum(g[0] for g in groups)
+    means = sum(g[0] * g[1] for g in groups) / n
+    return n, means, sum(c + k * np.outer(m - means, m - means) for k, m, c in groups)
+
+
+def r2_from_products(fit: OlsFit, means: np.ndarray, full: np.ndarray) -> float | None:
+    """R squared of a fit that isn't standardised, on the rows behind the cross-products."""
+    weights = np.array([*(-fit.coef[f] for f in fit.features), 1.0])  # residual = target - features * coef
+    off = float(means @ weights) - fit.intercept
+    total = float(full[-1, -1])
+    return 1.0 - (float(weights @ full @ weights) + fit.n * off * off) / total if total > 0 else None
+
+
 def _min_norm_solve(cxx: np.ndarray, cxy: np.ndarray, tol: float):
     """A least-squares solution of cxx b = cxy and an orthonormal null basis.
 

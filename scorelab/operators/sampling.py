@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,6 +82,43 @@ def bootstrap_rate_ci(df: DataFrame, label: str, by: str, n_boot: int = 1000, se
         "ci_hi", F.lit(n_boot).alias("n_boot"))
 
 
+def bootstrap_mean_ci(df: DataFrame, value: str, by: str, n_boot: int = 1000, seed: int = 42,
+                      level: float = 0.95) -> DataFrame:
+    """Mean of a numeric column per level of ``by`` with a percentile-bootstrap interval.
+
+    In every replicate each row counts as often as a Poisson draw of mean 1 says, so
+    all replicates come from one pass and rows need not meet.  Equal values of a
+    level share one draw.  Tasks add up the replicates of a level as arrays.
+    Rows with a null in either column are left out.
+
+    Columns: level, n, mean, ci_lo, ci_hi, n_boot.
+    """
+    kind = df.schema[by].dataType
+    counts = df.where(q(by).isNotNull() & q(value).isNotNull()).groupBy(q(by).alias("level"), q(value).cast("double").alias("x")).agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("draw", F.xxhash64(F.lit(seed), "level", "x"))
+
+    def replicate(batches):
+        for batch in batches:
+            levels = batch.column("level").dictionary_encode()
+            sums = np.zeros((2, len(levels.dictionary), n_boot))
+            for at, x, n, draw in zip(levels.indices.to_pylist(), *(batch.column(c).to_pylist() for c in ("x", "n", "draw"))):
+                weight = np.random.default_rng(draw % (1 << 64)).poisson(n, n_boot)
+                sums[0, at] += weight
+                sums[1, at] += weight * x
+            yield pa.RecordBatch.from_arrays([levels.dictionary, pa.array(list(sums[0])), pa.array(list(sums[1]))],
+                                             ["level", "weight", "total"])
+
+    schema = T.StructType([T.StructField("level", kind), *(T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("weight", "total"))])
+    means = (counts.mapInArrow(replicate, schema)
+             .select("level", F.posexplode(F.arrays_zip("weight", "total")).alias("replicate", "sum"))
+             .groupBy("level", "replicate").agg((F.sum("sum.total") / F.nullif(F.sum("sum.weight"), F.lit(0.0))).alias("_mean")))
+    tail = (1.0 - level) / 2.0
+    ci = quantiles(means, "_mean", {"ci_lo": tail, "ci_hi": 1.0 - tail}, by=["level"])
+    whole = counts.groupBy("level").agg(F.sum("n").alias("n"), (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("mean"))
+    return whole.join(ci, "level").select("level", "n", "mean", "ci_lo", "ci_hi", F.lit(n_boot).alias("n_boot"))
+
+
 def oversample_minority(df: DataFrame, label: str, key: str, features: Sequence[str], k: int = 5,
                         seed: int = 42) -> DataFrame:
     """Synthetic rows that bring the rarer class of a boolean label up to the other.

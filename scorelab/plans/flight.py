@@ -8,6 +8,9 @@ with a known arrival delay.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +20,20 @@ from scorelab.operators.asof import last_before
 from scorelab.operators.cleaning import distinct_rows
 from scorelab.operators.distributions import histogram, normal_curve
 from scorelab.operators.features import one_hot
-from scorelab.operators.linear import (OlsFit, ols_diagnostics, ols_fit, ols_predict,
-                                       ranked_coefficients, signed_coefficients, top_coefficients)
+from scorelab.operators.linear import (INTERCEPT, OlsFit, cross_products, merged_products, ols_diagnostics, ols_fit,
+                                       ols_predict, r2_from_products, ranked_coefficients, signed_coefficients, solve,
+                                       top_coefficients)
 from scorelab.operators.metrics import (calibration_aggregates, error_aggregates, joint_range,
                                         regression_summary)
+from scorelab.operators.ordered import positions
 from scorelab.operators.profile import moments, preview_rows
 from scorelab.operators.quantiles import quantiles
+from scorelab.operators.sampling import bootstrap_mean_ci
+from scorelab.operators.sizing import bounded_levels
+from scorelab.plans import upsert
 from scorelab.plans.inputs import current_flights, flight_scores, latest_weather, observed_flights
+from scorelab.session import job_dir, materialize
+from scorelab.sources import fs
 from scorelab.sources.tables import read_table
 
 
@@ -229,11 +239,16 @@ def flight_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     added and carriers get 0/1 indicators with the smallest code dropped as
     the baseline.  Airport ids stay plain numbers.
     """
-    cur = current_flights(spark, data_dir).where(
+    return one_hot(design_base(current_flights(spark, data_dir)), "carrier", drop_first=True, keep_source=False)
+
+
+def design_base(current: DataFrame, *others: str) -> DataFrame:
+    """The design matrix with the carrier still in one column, and ``others`` beside it."""
+    cur = current.where(
         F.col("arr_delay").isNotNull() & F.col("dep_delay").isNotNull()
         & F.col("dep_del15").isNotNull())
-    base = cur.select(
-        "flight_id", "arr_delay", "month", "day_of_week",
+    return cur.select(
+        *others, "flight_id", "arr_delay", "month", "day_of_week",
         half_even(F.col("day_of_month_norm") * 30 + 1).cast("int").alias("day_of_month"),
         (F.col("crs_dep_time_norm") * 24).alias("crs_dep_hour"), "dep_delay",
         F.col("dep_del15").cast("int").alias("dep_del15"),
@@ -241,7 +256,6 @@ def flight_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("dest_airport_id").cast("double").alias("dest_airport_id"),
         (F.col("dep_delay") * F.col("dep_del15").cast("int")).alias("dep_delay_x_dep_del15"),
         "carrier")
-    return one_hot(base, "carrier", drop_first=True, keep_source=False)
 
 
 def design_features(design: DataFrame) -> list[str]:
@@ -250,8 +264,6 @@ def design_features(design: DataFrame) -> list[str]:
 
 def fit_delay_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OlsFit]:
     """The design matrix and the least-squares fit of arrival delay on it."""
-    from scorelab.session import materialize
-
     # Written once: the fit and its reports make several passes over it.
     design = materialize(flight_design_matrix(spark, data_dir), "flight_design_matrix")
     return design, ols_fit(design, design_features(design), "arr_delay")
@@ -264,8 +276,6 @@ def flight_delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     The coefficient table and the diagnostics of the fit are written under
     the shared folder; the result is read from them.
     """
-    from scorelab.session import materialize
-
     design, fit = fit_delay_model(spark, data_dir)
     coefficients = materialize(ranked_coefficients(design, fit), "flight_delay_coefficients", spread=False)
     diagnostics = materialize(ols_diagnostics(design, fit), "flight_delay_diagnostics", spread=False)
@@ -307,6 +317,124 @@ def flight_ols_residual_histogram(spark: SparkSession, data_dir: str, bins: int
 
 
 
+def flight_delay_training(spark: SparkSession, data_dir: str, fraction: float = 0.8, out_dir: str | None = None) -> DataFrame:
+    """Retrain the arrival delay model on earlier flights and test it on later ones.
+
+    A linear model learns from the first ``fraction`` of all flights by date.  Its errors on
+    the rest stand beside those of the delivered predictions.  The model, both
+    predictions of every test flight and the row of metrics are written to ``out_dir``."""
+    from scorelab.operators.models import PREDICTION, linear_fit
+
+    base = out_dir or job_dir(spark, "flight_delay_training")
+    rows = design_base(current_flights(spark, data_dir), "flight_date", "scored_label")
+    rows = one_hot(rows, "carrier", drop_first=True, keep_source=False)
+    features = [c for c in design_features(rows) if c not in ("flight_date", "scored_label")]
+    rows = positions(rows, ["flight_date", "flight_id"], position="_pos", size="_n")
+    rows = materialize(rows.withColumn("train", F.col("_pos") <= F.floor(F.col("_n") * fraction)), "flight_training_rows")
+    train, test = rows.where("train"), rows.where("not train")
+    n_train = train.count()
+    if n_train:
+        model = linear_fit(train, features, "arr_delay")
+        model.write().overwrite().save(f"{base}/model")
+        test = model.transform(test)
+    else:
+        test = test.withColumn(PREDICTION, F.lit(None).cast("double"))
+    (test.select("flight_id", "flight_date", "arr_delay", F.col("scored_label").alias("delivered"), F.col(PREDICTION).alias("new"))
+     .write.mode("overwrite").parquet(f"{base}/test_predictions"))
+    test = spark.read.parquet(f"{base}/test_predictions")
+    errors = {f"{name}_{kind}": value for name in ("delivered", "new") for e in [F.col(name) - F.col("arr_delay")] for kind, value in (
+        ("mae", F.avg(F.abs(e))), ("rmse", F.sqrt(F.avg(e * e))), ("within_15", 100 * F.avg((F.abs(e) <= 15).cast("int"))))}
+    (test.agg(F.lit(n_train).cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+              F.min("flight_date").alias("test_from"), *(v.alias(k) for k, v in errors.items()))
+     .write.mode("overwrite").parquet(f"{base}/metrics"))
+    return spark.read.parquet(f"{base}/metrics")
+
+
+WEATHER_FEATURES = ["wind_speed_kn", "visibility", "cloud_cover"]
+
+
+def flight_weather_effects(spark: SparkSession, data_dir: str, max_age: int = 180) -> DataFrame:
+    """How weather at departure drives arrival delays, and whether the delay model misses it.
+
+    Least squares of the delay, and of the model's error, on wind, visibility and cloud
+    together; a coefficient is the change in minutes for a rise of one deviation.  Weather
+    older than ``max_age`` minutes doesn't count."""
+    rows = flight_departure_weather(spark, data_dir).where(F.col("age_minutes") <= max_age).select(
+        "arr_delay", (F.col("scored_label") - F.col("arr_delay")).alias("model_error"), *WEATHER_FEATURES).na.drop()
+    rows = materialize(rows, "flight_weather_rows")
+    out = []
+    for target in ("arr_delay", "model_error"):
+        fit = ols_fit(rows, WEATHER_FEATURES, target, standardize=True) if rows.take(1) else None
+        r2 = ols_diagnostics(rows, fit).first()["r2"] if fit else None
+        out += [(target, f, fit.coef[f] if fit else None, fit.n if fit else 0, r2) for f in WEATHER_FEATURES]
+    effects = spark.createDataFrame(out, "target string, feature string, coef double, n long, r2 double")
+    return materialize(effects, "flight_weather_effects", spread=False)
+
+
+def flight_driver_trend(spark: SparkSession, data_dir: str, window: int = 12, target: str | None = None) -> DataFrame:
+    """Every month's delay drivers, fitted to the flights of the latest ``window`` months."""
+    return update_driver_trend(spark, read_table(spark, data_dir, "flight_scores"),
+                               target or job_dir(spark, "flight_driver_trend"), window)
+
+
+def update_driver_trend(spark: SparkSession, scores: DataFrame, target: str, window: int = 12) -> DataFrame:
+    """Merge newly delivered scores into the trend kept at ``target`` and return all of it.
+
+    The current scores are kept per month of flight, and beside each version of a month
+    the cross-products of its design matrix.  Only months that the new scores touch are
+    read again; all fits come from the stored products.  Columns: month_start, term,
+    coef, n (flights fitted) and r2.
+    """
+    upsert.upsert_batches(spark, [scores], f"{target}/scores")
+    versions = {month[-7:]: path for month, path in upsert.current_months(spark, f"{target}/scores").items()}
+    store = f"{target}/products"
+    known = {(r["month"], r["version"]): r for r in spark.read.parquet(store).collect()} if fs.exists(spark, store) else {}
+    if changed := {m: path for m, path in versions.items() if (m, path) not in known}:
+        state = spark.read.parquet(*changed.values()).select("row.*")
+        month = F.date_format("flight_date", "yyyy-MM")
+        rows = materialize(design_base(state, month.alias("month_start")), "flight_driver_trend", spread=False)
+        carriers = bounded_levels(rows, "carrier")
+        rows = one_hot(rows, "carrier", keep_source=False, levels=carriers)
+        columns = [*DESIGN_BASE[2:], *(f"carrier_{c}" for c in carriers), "arr_delay"]
+        version = F.create_map(*(F.lit(x) for pair in changed.items() for x in pair))
+        (cross_products(rows, columns, "month_start").withColumnRenamed("month_start", "month")
+         .withColumns({"version": version[F.col("month")], "columns": F.array(*map(F.lit, columns))})
+         .write.mode("append").parquet(store))
+        known = {(r["month"], r["version"]): r for r in spark.read.parquet(store).collect()}
+    # a few hundred numbers for each month
+    groups = [(month, known[month, path]) for month, path in sorted(versions.items()) if (month, path) in known]
+    carriers = sorted({c for _, r in groups for c in r["columns"] if c.startswith("carrier_")})
+    columns = [*DESIGN_BASE[2:], *carriers[1:], "arr_delay"]
+    products, out = [_aligned(r, columns) for _, r in groups], []
+    for last in range(window - 1, len(groups)):
+        n, means, full = merged_products(products[last - window + 1:last + 1])
+        fit = solve(columns[:-1], "arr_delay", n, means, full)
+        r2 = r2_from_products(fit, means, full)
+        start = dt.date.fromisoformat(f"{groups[last][0]}-01")
+        out += [(start, term, coef, n, r2) for term, coef in {INTERCEPT: fit.intercept, **fit.coef}.items()]
+    trend = spark.createDataFrame(out, "month_start date, term string, coef double, n long, r2 double")
+    return materialize(trend, "flight_driver_trend", spread=False)
+
+
+def _aligned(row, columns: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Stored products in the order of ``columns``; a column that was not there is all zeros."""
+    own = row["columns"]
+    full = np.zeros((len(own), len(own)))
+    full[np.triu_indices(len(own))] = row["products"]
+    full = full + np.triu(full, 1).T
+    to = [columns.index(c) for c in own if c in columns]
+    at = [i for i, c in enumerate(own) if c in columns]
+    means, products = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+    means[to] = np.array(row["means"])[at]
+    products[np.ix_(to, to)] = full[np.ix_(at, at)]
+    return row["n"], means, products
+
+
+def flight_carrier_delay_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay of each carrier with a 95 percent bootstrap interval."""
+    return bootstrap_mean_ci(observed_flights(spark, data_dir), "arr_delay", "carrier").withColumnRenamed("level", "carrier")
+
+
 # --- reference SQL (DuckDB) over the raw tables, used to test the jobs ---
 
 _CURRENT_SQL = """

@@ -13,11 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelab.functions.text import extract_code, number_or_null
 from scorelab.operators.cleaning import distinct_rows, latest_per_key
 from scorelab.session import shared_dir
-from scorelab.sources.tables import BIKE_DAYS, FLIGHT_SCORES, read_table
+from scorelab.sources.csv import csv_scan
+from scorelab.sources.tables import BIKE_DAYS, CUSTOMER_SCORES, FLIGHT_SCORES, read_table
 
 
 def table_dir(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -202,3 +204,25 @@ def customer_scores_validation(spark: SparkSession, data_dir: str,
     n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     return res.select("rule", n.alias("n_rows"),
                       F.try_divide(n.cast("double"), F.col("_n").cast("double")).alias("share"))
+
+
+# Headers of the scored customers' CSV files and the columns of the table.
+CUSTOMER_HEADERS = {
+    "customer_id": "customer_id", "smoker": "smoker", "marital_status": "marital_status", "Age": "age", "BMI": "bmi",
+    "budget_encoded": "budget_encoded", "drink_level-abstemious": "drink_level_abstemious",
+    "drink_level-casual drinker": "drink_level_casual_drinker", "drink_level-social drinker": "drink_level_social_drinker",
+    "interest-eco-friendly": "interest_eco_friendly", "interest-none": "interest_none", "interest-retro": "interest_retro",
+    "interest-technology": "interest_technology", "interest-variety": "interest_variety",
+    "religion-Catholic": "religion_catholic", "religion-Christian": "religion_christian",
+    "religion-Jewish": "religion_jewish", "religion-Mormon": "religion_mormon", "religion-none": "religion_none",
+    "Scored Labels": "scored_label", "Scored Probabilities": "scored_probability",
+}
+
+
+def import_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Scored customers from headered CSV files, with the names and types of the table.
+
+    Every record is one row.  A number cell that isn't a number becomes null."""
+    types = {f.name: f.dataType for f in CUSTOMER_SCORES.fields}
+    schema = T.StructType([T.StructField(header, types[name]) for header, name in CUSTOMER_HEADERS.items()])
+    return csv_scan(spark, path, schema).toDF(*CUSTOMER_HEADERS.values())

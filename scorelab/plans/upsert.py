@@ -89,6 +89,11 @@ def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str) -
     return current_table(merge_batch(None, batches[0]) if state is None else state)
 
 
+def current_months(spark: SparkSession, target: str) -> dict[str, str]:
+    """The folder of each month's newest finished version, by month."""
+    return _versions(spark, target)[0]
+
+
 def read_state(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest finished version of every month, as one table."""
     paths = sorted(_versions(spark, target)[0].values())

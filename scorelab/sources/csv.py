@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text that spreadsheet and notebook exports write for a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
+MISSING_TOKENS = ("", "NA", "NaN")
 
 # Digits with an optional sign, decimal point and exponent.
 SIGNED_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -15,18 +15,20 @@ SIGNED_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              missing: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
-    """Read a headered CSV into a typed table.
+    """Read a headered CSV into a typed table, one row per record.
+
+    Quoted cells may hold commas, line breaks and doubled quotes.
 
     With a schema, every column is read as text and converted with
     ``try_cast`` so a bad value becomes NULL instead of failing the job; a
-    floating NaN also becomes NULL.  Text columns keep their blanks, and a
+    floating NaN also becomes NULL.  The header must name the schema's columns in their order.  Text columns keep their blanks, and a
     number with a type suffix (``5d``) is a bad value.  Without one, Spark infers the types.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("multiLine", True).option("escape", '"')
     if schema is None:
         df = reader.option("inferSchema", True).option("nullValue", "NA").csv(path)
         return df.select([_nan_to_null(df, f) for f in df.schema.fields])
-    raw = reader.schema(T.StructType([T.StructField(f.name, T.StringType(), True)
+    raw = reader.option("enforceSchema", False).schema(T.StructType([T.StructField(f.name, T.StringType(), True)
                                       for f in schema.fields])).csv(path)
     cols = []
     for f in schema.fields:
