@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes and more that occur anywhere else."""
-    return repeated_text.without_repeated_text(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out passages of 200 bytes and more, some 35 to 50 words, that occur anywhere else."""
+    return repeated_text.without_repeated_text(docs, width=200).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
