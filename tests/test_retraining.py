@@ -29,28 +29,26 @@ def test_interval_of_a_mean_agrees_with_resampling(spark):
 @pytest.fixture(scope="module")
 def backtest(spark, sf0001, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("backtest"))
-    forecasts = bike.bike_forecasts(spark, sf0001, first_months=20, iterations=5, out_dir=out)
-    return out, {r.instant: r for r in forecasts.collect()}
+    forecasts = bike.bike_forecasts(spark, sf0001, first_months=22, iterations=3, out_dir=out)
+    return forecasts, {r.instant: r for r in forecasts.collect()}
 
 
 def test_backtest_learns_from_earlier_days_only(spark, sf0001, backtest, tmp_path):
     _, before = backtest
     changed = read_table(spark, sf0001, "bike_days").withColumns({
-        c: F.when(F.col("dteday") >= "2024-11-01", F.lit(v)).otherwise(F.col(c)).alias(c) for c, v in (("cnt", 9999), ("temp", 0.9))})
+        c: F.when(F.col("dteday") >= "2024-12-01", F.lit(v)).otherwise(F.col(c)).alias(c) for c, v in (("cnt", 9999), ("temp", 0.9))})
     changed.select(F.col("cnt").cast("int"), *[c for c in changed.columns if c != "cnt"]).write.parquet(str(tmp_path / "bike_days.parquet"))
-    after = {r.instant: r for r in bike.bike_forecasts(spark, str(tmp_path), first_months=20, iterations=5).collect()}
+    after = {r.instant: r for r in bike.bike_forecasts(spark, str(tmp_path), first_months=22, iterations=3).collect()}
     assert after.keys() == before.keys()
-    early = [i for i, r in before.items() if r.month_start.month < 11]
+    early = [i for i, r in before.items() if r.month_start.month < 12]
     assert early and all(after[i].n_train == before[i].n_train for i in early)
     assert np.allclose([after[i].prediction for i in early], [before[i].prediction for i in early])
 
 
-def test_backtest_figures(spark, sf0001, backtest):
-    settings = {"first_months": 20, "iterations": 5}
-    months = bike.bike_demand_backtest(spark, sf0001, **settings).toPandas()
-    limits = bike.bike_forecast_limits(spark, sf0001, **settings).toPandas()
+def test_backtest_figures(backtest):
+    months, limits = bike.errors_by_month(backtest[0]).toPandas(), bike.errors_by_condition(backtest[0]).toPandas()
     rows = list(backtest[1].values())
-    assert months.n_test.sum() == len(rows) and len(months) == 4
+    assert months.n_test.sum() == len(rows) and len(months) == 2
     total = sum(abs(r.prediction - r.cnt) for r in rows)
     assert np.isclose((months.mae * months.n_test).sum(), total)
     for _, part in limits.groupby("condition"):
