@@ -394,7 +394,7 @@ def update_driver_trend(spark: SparkSession, scores: DataFrame, target: str, win
         month = F.date_format("flight_date", "yyyy-MM")
         rows = materialize(design_base(state, month.alias("month_start")), "flight_driver_trend", spread=False)
         carriers = bounded_levels(rows, "carrier")
-        rows = one_hot(rows, "carrier", keep_source=False, levels=carriers)
+        rows = materialize(one_hot(rows, "carrier", keep_source=False, levels=carriers), "flight_driver_trend", spread=False)
         columns = [*DESIGN_BASE[2:], *(f"carrier_{c}" for c in carriers), "arr_delay"]
         version = F.create_map(*(F.lit(x) for pair in changed.items() for x in pair))
         (cross_products(rows, columns, "month_start").withColumnRenamed("month_start", "month")
