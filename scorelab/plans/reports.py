@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.operators.distributions import point_density
+from scorelab.operators.drift import yearly_drift
 from scorelab.operators.metrics import relative_errors
 from scorelab.operators.profile import null_profile
-from scorelab.plans.inputs import observed_flights, wind_rows
+from scorelab.plans.inputs import current_flights, latest_weather, observed_flights, wind_rows
 from scorelab.sources.tables import SCORED_TABLES, read_table
 
 
@@ -42,8 +43,60 @@ def flight_point_density(spark: SparkSession, data_dir: str) -> DataFrame:
                          keep=["flight_id", "arr_delay", "scored_label"])
 
 
+def scored_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of the flight and wind models' inputs, outcomes and predictions: each
+    month against the same month a year before, so that seasons don't count as drift."""
+    def long(rows: DataFrame, domain: str, day: str, features: dict[str, str]) -> DataFrame:
+        each = F.array(*(F.struct(F.lit(name).alias("feature"), F.col(c).cast("double").alias("value"))
+                         for name, c in features.items()))
+        return rows.select(F.lit(domain).alias("domain"), F.trunc(F.col(day).cast("date"), "month").alias("month_start"),
+                           F.inline(each))
+
+    same = ("crs_dep_time_norm", "dep_delay", "arr_delay", "scored_label")
+    flights = long(current_flights(spark, data_dir), "flight", "flight_date", dict(zip(same, same)))
+    same = ("dry_bulb_f", "relative_humidity", "station_pressure", "scored_label")
+    winds = long(latest_weather(spark, data_dir), "wind", "obs_time", dict(zip(same, same)) | {"wind_speed": "speed"})
+    return yearly_drift(flights.unionByName(winds), ["domain", "feature"])
+
+
 # --- reference SQL (DuckDB) over the raw tables, used to test the jobs ---
 
+FEATURE_DRIFT_SQL = r"""
+with cur as (
+  select * from flight_scores
+  qualify row_number() over (partition by flight_id order by scored_at desc) = 1
+), latest as (
+  select *, regexp_replace(wind_speed, '^\s+|\s+$', '', 'g') as speed from weather_obs
+  qualify row_number() over (partition by obs_id order by loaded_at desc) = 1
+), v as (
+  select 'flight' as domain, date_trunc('month', flight_date)::date as m,
+         unnest(['crs_dep_time_norm', 'dep_delay', 'arr_delay', 'scored_label']) as feature,
+         unnest([crs_dep_time_norm, dep_delay, arr_delay, scored_label]) as x from cur
+  union all
+  select 'wind', date_trunc('month', obs_time)::date,
+         unnest(['dry_bulb_f', 'relative_humidity', 'station_pressure', 'scored_label', 'wind_speed']),
+         unnest([dry_bulb_f, relative_humidity, station_pressure, scored_label,
+                 case when regexp_matches(speed, '^([0-9]+\.?[0-9]*|\.[0-9]+)$') then speed::double end])
+  from latest
+), months as (
+  select domain, feature, m, count(x) as n, avg(x) as mu from v where m is not null group by all
+), pairs as (
+  select a.domain, a.feature, a.m, b.n as n_before, a.n, a.mu - b.mu as mean_change
+  from months a join months b
+    on a.domain = b.domain and a.feature = b.feature and b.m = a.m - interval 12 month
+), steps as (
+  select p.domain, p.feature, p.m, x,
+         sum(case when v.m = p.m then 1.0::double / n else -1.0::double / n_before end) as step
+  from pairs p join v on v.domain = p.domain and v.feature = p.feature
+                     and v.m in (p.m, (p.m - interval 12 month)::date)
+  where x is not null and n > 0 and n_before > 0 group by all
+), heights as (
+  select *, sum(step) over (partition by domain, feature, m order by x) as height from steps
+), gaps as (select domain, feature, m, max(abs(height)) as ks from heights group by all)
+select domain, feature, m as month_start, n_before, n, mean_change, ks
+from pairs left join gaps using (domain, feature, m)
+"""
+
 RELATIVE_ERRORS_SQL = r"""
 with cur as (
   select * from flight_scores
