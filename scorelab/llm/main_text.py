@@ -35,30 +35,51 @@ INSIDE_ITEMS = frozenset(("p", "div", "address"))
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: What it says for (or against) a block being content that it lies in such an element ...
-ELEMENTS = {"article": 4.0, "main": 2.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0,
-            "dialog": -9.0, "search": -9.0, "header": -5.0}
+#: What it says for a block being content that it lies in such an element ...
+ELEMENTS = {"article": 4.0, "main": 2.0}
 #: ... or in one with such a word in its class, id or role.
+WANTED = re.compile(r"(?<![a-z])(article|content|story|entry|post|main|body|text)(?![a-z])")
+WANTED_SCORE = 2.0
+#: Elements that hold boilerplate, and words in the names of others that do.
+UNWANTED_ELEMENTS = frozenset("nav footer aside form menu dialog search header".split())
 UNWANTED = re.compile(
     r"(?<![a-z])(ads?|advert\w*|adbox|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|overlay|"
     r"newsletter|subscribe|signup|login|sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|social|share|"
     r"sharing|related|recommended|comments?|commentlist|repl(?:y|ies)|disqus|widget|search|toolbar|pagination|pager|"
     r"copyright|legal|disclaimer|complementary|contentinfo|tags)(?![a-z])")
-WANTED = re.compile(r"(?<![a-z])(article|content|story|entry|post|main|body|text)(?![a-z])")
-UNWANTED_SCORE, WANTED_SCORE = -9.0, 2.0
+UNWANTED_SCORE = -9.0
+#: Names that tell of a page's state or layout, not of what the element holds: has-sidebar, comments-open.
+STATE = re.compile(r"(has|with|no|without|is)[-_].*|.*[-_](open|closed|enabled|disabled|on|off|layout)")
+#: Names of elements that hold an article and its own header.
+ARTICLE = frozenset(("article", "post", "entry", "story"))
 
 NEXT, SIBLING = 0.8, 0.8  # what it costs to part neighbouring blocks, and those of one parent
 
 
+def is_unwanted(tag: str, names: list[str], in_article: bool) -> bool:
+    """Whether an element's tag or names (class, id and role) call it boilerplate.
+
+    An element that is also called an article, or content, is so only by a whole
+    name: a post of the category "legal" is none, a comment is.  The header of an
+    article belongs to it.
+    """
+    if tag in UNWANTED_ELEMENTS and not (tag == "header" and in_article):
+        return True
+    whole = tag in ELEMENTS or any(WANTED.fullmatch(x) for x in names)
+    found = {m.group(1) for x in names if not STATE.fullmatch(x)
+             for m in ([UNWANTED.fullmatch(x)] if whole else UNWANTED.finditer(x)) if m}
+    return bool(found - {"header"} if in_article else found)
+
+
 class PageBlocks(HTMLParser):
-    """Collects text blocks: text, share of text in links, score of the surroundings, parent."""
+    """Collects text blocks (text, share of text in links, element, parent) and the elements around them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, float, float, int]] = []
-        self.open = [("", 0.0, 0, 0)]  # element, score of all that it lies in, number, depth of the item a next one ends
+        self.blocks: list[tuple[str, float, int, int]] = []
+        self.open = [("", False, 0, 0)]  # element, whether in an article, number, depth of the item a next one ends
+        self.elements = [(0, 0.0, False, False)]  # by number: parent, own score, unwanted, main part or heading
         self.names: Counter[str] = Counter()  # of the open elements
-        self.count = 0
         self.silent: list[str] = []
         self.links = 0
         self.parts: list[str] = []
@@ -68,9 +89,9 @@ class PageBlocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                _, score, number, _ = self.open[-1]
+                number = self.open[-1][2]
                 parent = self.open[-2][2] if self.open[-1][0] in ("p", "li", "tr") else number
-                self.blocks.append((text, min(1.0, self.linked / len(text)), score, parent))
+                self.blocks.append((text, min(1.0, self.linked / len(text)), number, parent))
             self.parts, self.linked = [], 0
 
     def close_elements(self, depth: int) -> None:
@@ -97,15 +118,15 @@ class PageBlocks(HTMLParser):
             item = self.open[-1][3]
             if item and self.open[item][0] in ITEMS.get(tag, ()):
                 self.close_elements(item)
-            score = self.open[-1][1] + ELEMENTS.get(tag, 0.0)
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            if names and tag not in ("html", "body"):
-                score += UNWANTED_SCORE if UNWANTED.search(names) else WANTED_SCORE if WANTED.search(names) else 0.0
-            if any(k == "hidden" for k, _ in attrs):
-                score += UNWANTED_SCORE
-            self.count += 1
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+            names = [] if tag in ("html", "body") else names
+            _, in_article, parent, _ = self.open[-1]
+            unwanted = is_unwanted(tag, names, in_article) or any(k == "hidden" for k, _ in attrs)
+            score = ELEMENTS.get(tag, 0.0) + (WANTED_SCORE if any(map(WANTED.search, names)) else 0.0)
+            self.elements.append((parent, 0.0 if unwanted else score, unwanted, tag in ("main", "h1")))
+            in_article = not unwanted and (in_article or tag == "article" or not ARTICLE.isdisjoint(names))
             depth = len(self.open) if tag in ITEMS else self.open[-1][3] if tag in INSIDE_ITEMS else 0
-            self.open.append((tag, score, self.count, depth))
+            self.open.append((tag, in_article, len(self.elements) - 1, depth))
             self.names[tag] += 1
         elif tag == "a":
             self.links = 1  # links don't lie in each other
@@ -137,6 +158,26 @@ class PageBlocks(HTMLParser):
             if self.links:
                 self.linked += len(data)
 
+    def surroundings(self) -> list[float]:
+        """For each element, what it and all around it say for the text in it being content.
+
+        All within boilerplate is boilerplate.  But an element that holds the main
+        heading and most of the page's text is a wrapper, whatever it is called.
+        """
+        size = [0.0] * len(self.elements)
+        heading = [x[3] for x in self.elements]
+        for text, linked, number, _ in self.blocks:
+            size[number] += len(text) * (1 - linked)
+        for number in range(len(size) - 1, 0, -1):  # from the inside out
+            parent = self.elements[number][0]
+            size[parent] += size[number]
+            heading[parent] |= heading[number]
+        scores, outside = [0.0], [True]
+        for number, (parent, own, unwanted, _) in enumerate(self.elements[1:], 1):
+            outside.append(outside[parent] and not (unwanted and not (heading[number] and 2 * size[number] > size[0])))
+            scores.append(scores[parent] + own if outside[number] else UNWANTED_SCORE)
+        return scores
+
 
 def content_score(text: str, linked: float, around: float) -> float:
     """How much speaks for a block being content, as log-odds; below zero it is boilerplate."""
@@ -188,6 +229,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
+    around = page.surroundings()
     edges, last = [], {}
     for i, (_, _, _, parent) in enumerate(page.blocks):
         if i:
@@ -195,7 +237,7 @@ def main_text(html: str | None) -> str:
         if parent in last:
             edges.append((last[parent], i, SIBLING))
         last[parent] = i
-    content = minimum_cut([content_score(*block[:3]) for block in page.blocks], edges)
+    content = minimum_cut([content_score(text, linked, around[i]) for text, linked, i, _ in page.blocks], edges)
     return "\n".join(block[0] for block, keep in zip(page.blocks, content) if keep)
 
 

@@ -41,6 +41,28 @@ def test_every_kind_of_boilerplate_goes():
     assert main_text(PAGE % ("<div class='content'>", "</div>")) == TEXT
 
 
+def test_wrappers_with_telling_names_keep_their_article():
+    # made-up pages
+    paragraphs = "<p>The first paragraph says a lot about the town.</p><p>The second says more.</p>"
+    text = "The first paragraph says a lot about the town.\nThe second says more."
+    for start in ("<div class='layout has-sidebar'>", "<main class='with-sidebar'>", "<div class='single comments-open'>",
+                  "<article class='post tag-search category-legal'>", "<div class='content sidebar-right'>"):
+        assert main_text(f"<body><nav><a href='/'>Home</a></nav>{start}{paragraphs}") == text, start
+    for header in ("<header>", "<header class='entry-header'>", "<div class='post-header'>"):
+        page = f"<article>{header}<h1>A long day</h1></{header[1:7].split()[0]}>{paragraphs}</article>"
+        assert main_text(page) == "A long day\n" + text, header
+    for start in ("<form id='page'>", "<div class='sidebar-page'>"):  # they hold nearly the whole page
+        comments = "<div class='comment-list'><article id='c1'><p>I read this with pleasure.</p></article></div>"
+        article = f"<div class='content'><h1>A long day</h1>{paragraphs}</div>"
+        assert main_text(start + article + comments) == "A long day\n" + text, start
+
+
+def test_long_comments_below_a_short_article():
+    comment = "<article class='comment-body'><p>I read this with great pleasure, and so did all of my friends.</p></article>"
+    page = f"<main><article><h1>News</h1><p>It rained.</p></article><section id='comments'>{comment * 30}</section></main>"
+    assert main_text(page) == "News\nIt rained."
+
+
 def test_elements_without_end_tags():
     article = "<article><p>The first paragraph says a lot about the town.</p><p>The second says more.</p></article>"
     text = "The first paragraph says a lot about the town.\nThe second says more."
