@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.llm import bpe, contamination, line_quality, near_duplicates, repeated_text
+from scorelab.llm.rows import free_name
 from scorelab.session import materialize
 from scorelab.sources.tables import read_table
 
@@ -27,15 +28,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Documents without an id come after all others, in the order of a hash of their
     text.  Rows that repeat both id and text are one document.
     """
-    order = F.expr("coalesce(doc_id, if(text != '', shiftrightunsigned(xxhash64(text), 2) + 4611686018427387904, null))")
-    docs = docs.withColumn("order", order)
-    known = docs.where("order is not null")
-    found = near_duplicates.near_duplicates(known.select(F.col("order").alias("doc_id"), "text"))
-    kept = docs.join(found.where("not kept").select(F.col("doc_id").alias("order")), "order", "left_anti")
-    repeated = known.groupBy("order").count().where("count > 1").select("order")
-    return (kept.join(repeated, "order", "left_anti")
-            .unionByName(kept.join(repeated, "order", "left_semi").dropDuplicates(["order", "text"]))
-            .select(*(x for x in docs.columns if x != "order")))
+    key = F.expr("coalesce(doc_id, if(text != '', shiftrightunsigned(xxhash64(text), 2) + 4611686018427387904, null))")
+    order = free_name(docs, "order")
+    keyed = docs.withColumn(order, key)
+    known = keyed.where(F.col(order).isNotNull())
+    found = near_duplicates.near_duplicates(known.select(F.col(order).alias("doc_id"), "text"))
+    kept = keyed.join(found.where("not kept").select(F.col("doc_id").alias(order)), order, "left_anti")
+    repeated = known.groupBy(order).agg(F.count("*").alias("rows")).where("rows > 1").select(order)
+    return (kept.join(repeated, order, "left_anti")
+            .unionByName(kept.join(repeated, order, "left_semi").dropDuplicates([order, "text"]))
+            .select(*docs.columns))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

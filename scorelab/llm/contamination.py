@@ -162,11 +162,12 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13,
     Adds n_words, spans (start and length, in words, of the longest runs that
     are matched) and items (the ids of the items).  The items are searched for
     in blocks of about ``block_bytes``, so tasks never hold a large benchmark
-    as a whole; spans of different blocks may overlap.
+    as a whole; spans of different blocks may overlap.  Columns of ``docs`` with
+    these names give way to the new ones.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    found = docs.select("*", F.lit(0).cast("long").alias("n_words"),
+    found = docs.drop("n_words", "spans", "items").select("*", F.lit(0).cast("long").alias("n_words"),
                         F.expr(f"cast(array() as {_SPANS})").alias("spans"),
                         F.expr("cast(array() as array<long>)").alias("items"))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in found.schema])

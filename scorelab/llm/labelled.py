@@ -11,16 +11,18 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
-    """About ``most`` rows (doc_id, ``label``) at most, evenly over the labels, chosen by hash of id.
+def bounded_sample(rows: DataFrame, label: str, most: int, least: int = 20) -> DataFrame:
+    """About ``most`` rows (doc_id, ``label``), evenly over all labels, chosen by hash of id.
 
-    At most 256 labels, the most frequent ones, take part.  Only ids and labels
-    are read, and rows beyond each label's share drop out before any shuffle.
+    With very many labels there are more rows: each label gives ``least`` if it has
+    them.  Only ids and labels are read, and rows beyond each label's share drop out
+    before any shuffle.
     """
+    rows = rows.select("doc_id", label)
     rows = rows.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    counts = dict(map(tuple, rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(256).collect()))
-    if not counts:
-        return rows.select("doc_id", label).limit(0)
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, most / len(counts) / n)))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    return rows.where(draw < F.try_element_at(share, F.col(label))).select("doc_id", label).limit(2 * most)
+    counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_rows"))
+    labels = max(1, counts.count())
+    share = max(most / labels, least)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0 ** 53
+    drawn = rows.join(counts, label).where(draw * F.col("_rows") < share).select("doc_id", label)
+    return drawn.limit(int(2 * labels * share))  # reached only where one id has very many rows

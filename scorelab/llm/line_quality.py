@@ -212,9 +212,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 6000, most_bytes: int
 def score_texts(docs: DataFrame, model: LineModel) -> DataFrame:
     """``docs`` (text and any other columns) with score, the probability of good quality.
 
-    The whole text counts; a null or empty text is one empty line.
+    The whole text counts; a null or empty text is one empty line.  A column of
+    ``docs`` that is called score gives way to the new one.
     """
     spark = docs.sparkSession
+    docs = docs.drop("score")
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 

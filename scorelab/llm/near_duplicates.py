@@ -225,7 +225,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     ``percent`` per cent of their union; words are runs without ASCII white
     space, A-Z count as a-z.  A text of fewer words is one shingle.  Null and
     empty texts have no shingles and are linked with nothing.  Rows that repeat
-    a doc_id count as one document with the links of all of them.
+    a doc_id count as one document with the links of all of them.  Rows without
+    a doc_id are linked with nothing; they are kept, with a null component.
 
     Returns for each row doc_id, n_shingles, component_id (the smallest doc_id
     reachable over links) and kept (whether that is the document itself).
@@ -238,7 +239,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = materialize(signatures(docs, length), "near_duplicates", spread=False)
     same = ["set_a", "set_b", "n_shingles"]
-    classes = materialize(signed.where("n_shingles > 0").groupBy(*same)
+    classes = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                           .agg(F.min("doc_id").alias("doc_id"), F.first("sig").alias("sig")),
                           "near_duplicates", spread=False)
     candidates = materialize(_candidates(classes, _chunks_for(percent / 100)),
@@ -250,7 +251,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     component = F.coalesce("component", "doc_id")
     return (signed.select("doc_id", "n_shingles").join(found, "doc_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    (component == F.col("doc_id")).alias("kept")))
+                    F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,3 +15,11 @@ def packed(docs: DataFrame) -> DataFrame:
 def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
     """The columns that ``packed`` took, in their order."""
     return rows.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns))
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores after it if the table has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -75,3 +75,10 @@ def test_clean_rows_stay_whole(spark):
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["2", "3", "9", "None"]
     assert contamination.without_contaminated(docs, items.limit(0)).count() == len(DOCS)
     assert contamination.contamination_report(docs.limit(0), items).count() == 0
+
+
+def test_found_passages_replace_columns_of_their_names(spark):
+    docs = spark.createDataFrame([("one two three", "x", 1.5)], "text string, items string, n_words double")
+    items = spark.createDataFrame([(7, "two three")], "item_id long, text string")
+    found = contamination.benchmark_passages(docs, items)
+    assert found.columns == ["text", "n_words", "spans", "items"] and found.first().items == [7]

@@ -36,3 +36,11 @@ def test_near_duplicates_without_an_id(spark, sf0001):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[3], rows[4], *rows[6:]]))
+
+
+def test_near_duplicates_keep_columns_of_any_name(spark, sf0001):
+    text = " ".join(f"word{i}" for i in range(60))  # made-up texts
+    docs = spark.createDataFrame([(1, text, 7, 1), (2, text, 8, 2), (3, "other", 9, 3)],
+                                 "doc_id long, text string, Order int, order_ int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [(1, text, 7, 1), (3, "other", 9, 3)]

@@ -31,3 +31,9 @@ def test_odd_rows(spark):
     assert language.language_report(docs.limit(0)).count() == 0
     scores = np.array([r.score for r in language.language_report(docs).collect()])
     assert ((scores >= 0) & (scores <= 1)).all()
+
+
+def test_every_one_of_many_languages_is_learnt(spark):
+    rows = [(i, f"{chr(0x4e00 + i % 300)} word", f"l{i % 300}") for i in range(3000)]  # made-up languages
+    network = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=600)
+    assert len(network.languages) == 300

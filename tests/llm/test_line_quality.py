@@ -50,3 +50,9 @@ def test_odd_rows_keep_their_columns(spark):
     kept = lq.without_bad_quality(docs, lq.train(docs, labels))
     assert sorted(kept.collect(), key=str) == sorted(docs.collect(), key=str)
     assert lq.quality_report(docs.limit(0), labels).count() == 0
+
+
+def test_score_replaces_a_column_of_that_name(spark):
+    docs = spark.createDataFrame([("Some words.", "old", 1)], "text string, score string, n int")
+    found = lq.score_texts(docs, lq.LineModel(np.zeros(3 * lq.FEATURES), np.zeros((2, 2)), np.array([1.0, 0.0])))
+    assert found.columns == ["text", "n", "score"] and 0 <= found.first().score <= 1

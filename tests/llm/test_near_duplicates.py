@@ -73,3 +73,11 @@ def test_components_of_long_chains(spark):
                                                            F.col("id").alias("b")))
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(301)}, **{i: 400 for i in range(400, 420)}}
+
+
+def test_rows_without_an_id(spark):
+    text = "one two three four five six seven"  # made-up texts
+    docs = spark.createDataFrame([(None, text), (None, text), (None, "alone in the world"), (4, text), (5, text)],
+                                 "doc_id long, text string")
+    found = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=str)
+    assert found == [(4, 4, True), (5, 4, False)] + [(None, None, True)] * 3
