@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.functions.stats import chi_square_p, log_factorial, t_two_sided
@@ -61,19 +61,15 @@ def chi_square(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     """
     ship_package(df.sparkSession)  # for the tail probabilities
     long = long_form(df, cols, label, as_text=True).where(F.col("value").isNotNull())
-    cells = long.groupBy("feature", "value", "_label").agg(F.count(F.lit(1)).alias("o"))
-    # The tables are small (levels x 2 per feature): margins by windows.
-    levels = cells.select("feature", "value").distinct()
-    classes = cells.select("feature", "_label").distinct()
-    grid = levels.join(classes, on="feature")
-    full = grid.join(cells, on=["feature", "value", "_label"], how="left") \
-               .withColumn("o", F.coalesce(F.col("o"), F.lit(0)).cast("double"))
-    by_f = Window.partitionBy("feature")
-    full = (full.withColumn("_row", F.sum("o").over(Window.partitionBy("feature", "_label")))
-                .withColumn("_col", F.sum("o").over(Window.partitionBy("feature", "value")))
-                .withColumn("_n", F.sum("o").over(by_f))
-                .withColumn("_nl", F.size(F.collect_set("value").over(by_f)))
-                .withColumn("_nc", F.size(F.collect_set("_label").over(by_f))))
+    cells = long.groupBy("feature", "value", "_label").agg(F.count("_label").cast("double").alias("o"))
+    # A fractional feature may have nearly as many levels as rows, so only its sums are gathered.
+    classes = cells.groupBy("feature", "_label").agg(F.sum("o").alias("_row"))
+    levels = cells.groupBy("feature", "value").agg(F.sum("o").alias("_col"))
+    sizes = (classes.groupBy("feature").agg(F.sum("_row").alias("_n"), F.count("_label").alias("_nc"))
+             .join(levels.groupBy("feature").agg(F.count("value").alias("_nl")), "feature"))
+    margins = F.broadcast(classes.join(sizes, "feature"))  # features x classes
+    full = (levels.join(margins, "feature").join(cells, ["feature", "value", "_label"], "left")
+            .withColumn("o", F.coalesce("o", F.lit(0.0))))
     e = F.col("_row") * F.col("_col") / F.col("_n")
     dof = (F.col("_nc") - 1) * (F.col("_nl") - 1)
     diff = F.abs(F.col("o") - e)

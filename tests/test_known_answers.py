@@ -133,3 +133,13 @@ def test_t_and_chi_square_tails_match_closed_forms(t):
     assert math.isclose(student_t_two_sided(t, 2), 1 - abs(t) / math.sqrt(2 + t * t), rel_tol=1e-9)
     assert math.isclose(chi_square_upper(t, 1), math.erfc(math.sqrt(t / 2)), rel_tol=1e-9)
     assert math.isclose(chi_square_upper(t, 2), math.exp(-t / 2), rel_tol=1e-9)
+
+
+def test_chi_square_of_a_feature_with_many_levels(spark):
+    # Made-up values: a fraction of its own for each of 5,000 pairs of rows, one row of each class.
+    rows = spark.range(10000).selectExpr("id % 2 = 0 as smoker", "(id div 2) / 7919 as share")
+    tested = chi_square(rows, ["share"], "smoker")
+    r = tested.first()
+    assert (r["n_levels"], r["df"], r["statistic"]) == (5000, 4999, 0.0)
+    # A window would hand every level the set of all levels.
+    assert "Window" not in tested._jdf.queryExecution().optimizedPlan().toString()
