@@ -11,14 +11,16 @@ minimum-norm point of all least-squares solutions of the full design
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelab.operators.cleaning import q
+from scorelab.session import ship_package
 
 INTERCEPT = "const"
 
@@ -135,13 +137,41 @@ def cross_products(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
 
     ``products`` holds the sums of centred cross-products of the columns, row by row
     from the diagonal on.  Rows with a null in any column are left out.  There are few
-    groups, such as months.  merged_products adds groups up.
+    groups, such as months.  Each task adds up its own rows, and a second step the
+    sums of all tasks; merged_products adds groups up.
     """
+    ship_package(df.sparkSession)
     rows = df.select(by, *[q(c).cast("double").alias(c) for c in columns]).na.drop()
-    first = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.array(*[F.avg(q(c)) for c in columns]).alias("means"))
-    centred = [q(c) - F.col("means")[i] for i, c in enumerate(columns)]
-    sums = [F.sum(centred[i] * centred[j]) for i in range(len(columns)) for j in range(i, len(columns))]
-    return rows.join(first, by).groupBy(by, "n", "means").agg(F.array(*sums).alias("products"))
+    schema = f"`{by}` {dict(rows.dtypes)[by]}, n long, means array<double>, products array<double>"
+    upper = np.triu_indices(len(columns))
+
+    def table(groups: dict) -> pa.Table:
+        found = [(key, n, means.tolist(), full[upper].tolist()) for key, (n, means, full) in groups.items()]
+        return pa.table(dict(zip([by, "n", "means", "products"], map(list, zip(*found)), strict=True)))
+
+    def sums_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = {}
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]])
+            keys = batch.column(0).dictionary_encode()
+            codes = keys.indices.to_numpy()
+            for code, key in enumerate(keys.dictionary.to_pylist()):
+                own = values[codes == code]
+                means = own.mean(axis=0)
+                new = len(own), means, (own - means).T @ (own - means)
+                groups[key] = merged_products([groups[key], new]) if key in groups else new
+        if groups:
+            yield from table(groups).to_batches()
+
+    def sums_of_group(tasks: pa.Table) -> pa.Table:
+        groups = []
+        for r in tasks.to_pylist():
+            full = np.zeros((len(columns), len(columns)))
+            full[upper] = r["products"]
+            groups.append((r["n"], np.array(r["means"]), full))
+        return table({tasks[by][0].as_py(): merged_products(groups)})
+
+    return rows.mapInArrow(sums_of_task, schema).groupBy(by).applyInArrow(sums_of_group, schema)
 
 
 def merged_products(groups: Sequence[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:

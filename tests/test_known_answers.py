@@ -14,6 +14,7 @@ from scorelab.functions.stats import chi_square_upper, student_t_two_sided
 from scorelab.functions.text import extract_code, number_or_null
 from scorelab.operators.distributions import histogram
 from scorelab.operators.features import category_codes
+from scorelab.operators.linear import cross_products
 from scorelab.operators.metrics import calibration_aggregates
 from scorelab.operators.ordered import lag_products, positions
 from scorelab.operators.profile import corrected_kurtosis, corrected_skewness, moments
@@ -143,3 +144,17 @@ def test_chi_square_of_a_feature_with_many_levels(spark):
     assert (r["n_levels"], r["df"], r["statistic"]) == (5000, 4999, 0.0)
     # A window would hand every level the set of all levels.
     assert "Window" not in tested._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cross_products_of_many_columns(spark):
+    # Made-up values: 40 columns of normal draws in two groups.
+    x, names = np.random.default_rng(3).normal(5, 2, (300, 40)), [f"c{i}" for i in range(40)]
+    pdf = pd.DataFrame(x, columns=names).assign(g=np.where(np.arange(300) < 120, "a", "b"))
+    sums = cross_products(spark.createDataFrame(pdf).repartition(3), names, "g")
+    # One sum a pair of columns (820 here) would fill the driver's memory with the plan.
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("sum(") < 40
+    found = {r["g"]: r for r in sums.collect()}
+    for g, part in (("a", x[:120]), ("b", x[120:])):
+        d = part - part.mean(axis=0)
+        assert found[g]["n"] == len(part) and np.allclose(found[g]["means"], part.mean(axis=0))
+        assert np.allclose(found[g]["products"], (d.T @ d)[np.triu_indices(40)])
