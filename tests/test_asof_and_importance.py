@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import same_rows
 from tests.conftest import data_root, duck
 
+from scorelab.operators import models
 from scorelab.operators.asof import last_before
 from scorelab.operators.models import cross_validate, forest_fit, permutation_importance, shuffled_places
 from scorelab.plans import flight
@@ -79,3 +80,14 @@ def test_cross_validation_equals_separate_fits(spark):
     alone = fit(rows.where("id < 83")).transform(rows.where("id >= 83")).agg(F.avg(F.abs(F.col("y") - F.col("prediction")))).first()[0]
     assert abs(got[5].mae - alone) < 0.05
     assert abs(got[0].mae - np.mean([got[i].mae for i in range(1, 6)])) < 1e-12
+
+
+def test_boosted_trees_take_prepared_vectors(spark):
+    # Made-up values: a target that two features drive.
+    rows = spark.range(200).selectExpr("cast(id % 7 as double) as a", "id % 5 as b", "(id % 7) * 3.0 + id % 5 as y")
+    plain = models.boosted_fit(rows, ["a", "b"], "y", iterations=3)
+    ready = models.with_vectors(rows, ["a", "b"])
+    vectors = models.boosted_fit(ready.select(models.FEATURES_VEC, "y"), ["a", "b"], "y", iterations=3)
+    expected = [r.prediction for r in plain.transform(rows).collect()]
+    assert [r.prediction for r in vectors.transform(ready).collect()] == expected
+    assert len(set(expected)) > 5
