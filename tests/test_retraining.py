@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scorelab.operators import models
 from scorelab.operators.linear import ols_diagnostics, ols_fit
 from scorelab.operators.sampling import bootstrap_mean_ci
 from scorelab.plans import bike, flight
@@ -97,3 +98,12 @@ def test_trend_equals_full_fits_whatever_the_deliveries(spark, sf0001, tmp_path)
     for term, coef in {**fit.coef, "const": fit.intercept}.items():
         assert np.isclose(whole[last, term].coef, coef, rtol=1e-5, atol=1e-6)
     assert whole[last, "const"].n == fit.n and np.isclose(whole[last, "const"].r2, ols_diagnostics(rows, fit).first().r2)
+
+
+def test_every_month_learns_from_one_table_of_vectors(spark, sf0001, monkeypatch):
+    seen, fit = [], models.boosted_fit
+    monkeypatch.setattr(models, "boosted_fit", lambda df, *args, **settings: seen.append(df) or fit(df, *args, **settings))
+    limits = bike.bike_forecast_limits(spark, sf0001, first_months=22, iterations=1)
+    assert {r.condition for r in limits.collect()} == {"holiday", "weathersit"}
+    assert len(seen) == 2 and all(models.FEATURES_VEC in df.columns and "temp" not in df.columns for df in seen)
+    assert len({tuple(sorted(df.inputFiles())) for df in seen}) == 1
