@@ -8,12 +8,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 from tests.compare import same_rows
 from tests.conftest import data_root, duck
 
 from scorelab.operators import models
 from scorelab.operators.asof import last_before
+from scorelab.operators.forests import forest_trees, swapped_scores
 from scorelab.operators.models import cross_validate, forest_fit, permutation_importance, shuffled_places
 from scorelab.plans import flight
 
@@ -69,6 +71,34 @@ def test_planted_feature_ranks_first(spark):
     assert 1.5 < got[0].importance_mean < 2.1 and abs(got[2].importance_mean) < 0.05
 
 
+def test_swapped_scores_equal_those_of_the_model(spark):
+    # Made-up values: few distinct ones, so that many lie on a threshold.
+    names = ["a", "b", "c"]
+    rows = spark.range(800).select("id", *[F.floor(F.rand(i) * 9).cast("double").alias(c) for i, c in enumerate(names)])
+    rows = rows.withColumn("y", F.col("a") * F.col("b") + F.rand(7))
+    model = forest_fit(rows, names, "y", trees=7, max_depth=6)
+    trees = forest_trees(spark, model)
+    own = rows.orderBy("id").toPandas()[names].to_numpy().T
+    other = own[:, ::-1]
+    got = swapped_scores(trees, own, other)
+    for i in range(3):
+        copy = own.copy()
+        copy[i] = other[i]
+        asked = spark.createDataFrame([(n, *map(float, v)) for n, v in enumerate(copy.T)], ["n", *names])
+        assert np.allclose(got[i], [r.prediction for r in model.transform(asked).orderBy("n").collect()])
+
+
+def test_forest_importance_makes_no_copy_for_each_feature(spark):
+    rows = spark.range(500).select("id", F.rand(1).alias("a"), F.rand(2).alias("b")).withColumn("y", F.col("a") * 3 + F.col("b"))
+    model = forest_fit(rows, ["a", "b"], "y", trees=5, max_depth=4)
+    found = permutation_importance(model, rows, ["b", "a"], "y", "id", repeats=3)
+    plan = found._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "explode(array(" not in plan
+    general = permutation_importance(Pipeline(stages=[model]).fit(rows), rows, ["b", "a"], "y", "id", repeats=3)
+    for x, y in zip(found.orderBy("rank").collect(), general.orderBy("rank").collect()):
+        assert x.feature == y.feature and np.allclose(x[1:3], y[1:3])
+
+
 def test_cross_validation_equals_separate_fits(spark):
     rows = spark.range(103).select("id", (F.col("id") % 10).cast("double").alias("x"))
     rows = rows.withColumn("y", F.col("x") * 2 + (F.col("id") > 80).cast("double"))
