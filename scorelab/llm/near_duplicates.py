@@ -15,12 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelab.llm import textarrays
 from scorelab.llm.components import connected_components
-from scorelab.session import materialize, ship_package
+from scorelab.session import filtered_joins, materialize, ship_package
 from scorelab.sources.tables import read_table
 
 SYMBOLS = 64
@@ -115,9 +115,9 @@ def _candidates(classes: DataFrame, chunks: int) -> DataFrame:
     document has as many leaders as keys at most, however common its text is.
     """
     keys = classes.select("doc_id", "sig").mapInArrow(_chunk_keys(chunks), "key long, doc_id long")
-    shared = (keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-              .where("leader < last").drop("last"))
-    return keys.join(shared, "key").groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
+    same = Window.partitionBy("key")
+    return (keys.select("doc_id", F.min("doc_id").over(same).alias("leader"), F.max("doc_id").over(same).alias("last"))
+            .where("leader < last").groupBy("doc_id").agg(F.collect_set("leader").alias("leaders")))
 
 
 def _similar_sets(sets: list[np.ndarray], other: list[np.ndarray] | None,
@@ -173,7 +173,8 @@ def _confirm(docs: DataFrame, candidates: DataFrame, length: int, percent: int,
 
     The documents of a leader are compared in blocks of about ``block`` rows,
     so a large group of near copies is spread over many tasks, and each pair of
-    blocks returns no more links than it has documents.
+    blocks returns no more links than it has documents.  Texts without a leader
+    are dropped before the shuffle.
     """
     def sets(batches):
         for batch in batches:
@@ -205,7 +206,7 @@ def _confirm(docs: DataFrame, candidates: DataFrame, length: int, percent: int,
                          .groupBy("leader").count()
                          .select("leader", F.ceil(F.col("count") / block).cast("int").alias("blocks")),
                          "near_duplicates", spread=False)
-    full = (docs.join(candidates, "doc_id")
+    full = (docs.join(candidates.where("size(leaders) > 0"), "doc_id")
             .mapInArrow(sets, "doc_id long, leaders array<long>, shingles array<long>")
             .select("doc_id", "shingles", F.explode("leaders").alias("leader"))
             .join(blocks, "leader")
@@ -213,7 +214,9 @@ def _confirm(docs: DataFrame, candidates: DataFrame, length: int, percent: int,
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("leader", "doc_id", "shingles", "block", F.least("block", "other").alias("i"),
                     F.greatest("block", "other").alias("j")))
-    return full.groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
+    with filtered_joins(docs.sparkSession, candidates.count()):
+        return materialize(full.groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long"),
+                           "near_duplicates", spread=False)
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,

@@ -2,8 +2,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from scorelab.llm import near_duplicates as near_duplicates_module
 from scorelab.llm.components import connected_components
 from scorelab.llm.near_duplicates import near_duplicates
+from scorelab.session import setting
 from scorelab.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -81,3 +83,16 @@ def test_rows_without_an_id(spark):
                                  "doc_id long, text string")
     found = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()), key=str)
     assert found == [(4, 4, True), (5, 4, False)] + [(None, None, True)] * 3
+
+
+def test_only_texts_with_a_possible_copy_are_shuffled(spark, monkeypatch, tmp_path):
+    rng = random.Random(9)  # made-up words; every tenth text has a near copy
+    texts = [" ".join(rng.choice("abcdefghij") + str(rng.randrange(900)) for _ in range(60)) for _ in range(200)]
+    rows = list(enumerate(texts)) + [(1000 + i, texts[i] + " more") for i in range(0, 200, 10)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    plans, write = [], near_duplicates_module.materialize
+    monkeypatch.setattr(near_duplicates_module, "materialize", lambda df, *args, **settings: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or write(df, *args, **settings))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert got(near_duplicates(spark.read.parquet(str(tmp_path / "docs")), 3, 85)) == expected(rows, 3, 85)
+    assert [plan for plan in plans if "might_contain" in plan and "text" in plan]
