@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelab.llm import textarrays
+from scorelab.llm import kept, textarrays
 from scorelab.session import ship_package
 from scorelab.sources.tables import read_table
 
@@ -190,15 +190,10 @@ class TextEncoder:
         return np.frombuffer(ids, "<i4")
 
 
-_encoders: dict[tuple[str, str], TextEncoder] = {}
-
-
 def text_encoder(vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> TextEncoder:
-    """The encoder of a vocabulary, built once in each Python process."""
-    key = (hashlib.sha256(vocabulary).hexdigest(), pattern)
-    if key not in _encoders:
-        _encoders[key] = TextEncoder(BytePairEncoder(vocabulary), pattern)
-    return _encoders[key]
+    """The encoder of a vocabulary, kept by each Python process for its next tasks."""
+    return kept.once(("bpe", hashlib.sha256(vocabulary).hexdigest(), pattern),
+                     lambda: TextEncoder(BytePairEncoder(vocabulary), pattern))
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:

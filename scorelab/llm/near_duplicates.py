@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelab.llm import textarrays
+from scorelab.llm import kept, textarrays
 from scorelab.llm.components import connected_components
 from scorelab.session import filtered_joins, materialize, ship_package
 from scorelab.sources.tables import read_table
@@ -53,6 +53,7 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 def _shingles(batches: Iterator[pa.RecordBatch], length: int):
     """For each slice of rows: their ids and their shingle sets."""
+    kept.clear()
     for batch in batches:
         data, offsets = textarrays.utf8_column(batch.column("text"))
         for i, j in textarrays.row_groups(offsets, textarrays.PIECE * 4):

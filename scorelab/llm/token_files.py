@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scorelab.llm import textarrays
+from scorelab.llm import kept, textarrays
 from scorelab.session import job_dir, ship_package
 from scorelab.sources.tables import read_table
 
@@ -52,9 +52,6 @@ class WordTokens(dict):
             self.update(zip(part, (array("i", x.ids).tobytes() for x in found)))
 
 
-_known: dict[str, WordTokens] = {}
-
-
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
     """Encode every text, append ``end_id`` and write the ids to ``path``.
 
@@ -71,9 +68,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
 
     def encode(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if definition.value not in _known:
-            _known[definition.value] = WordTokens(definition.value)
-        known = _known[definition.value]
+        known = kept.once(("words", definition.value), lambda: WordTokens(definition.value))
         block, start, end = TaskContext.get().partitionId(), 0, array("i", [end_id]).tobytes()
         for batch in batches:
             _, offsets = textarrays.utf8_column(batch.column("text"))

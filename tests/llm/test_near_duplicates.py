@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from scorelab.llm import kept
 from scorelab.llm import near_duplicates as near_duplicates_module
 from scorelab.llm.components import connected_components
 from scorelab.llm.near_duplicates import near_duplicates
@@ -96,3 +97,10 @@ def test_only_texts_with_a_possible_copy_are_shuffled(spark, monkeypatch, tmp_pa
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert got(near_duplicates(spark.read.parquet(str(tmp_path / "docs")), 3, 85)) == expected(rows, 3, 85)
     assert [plan for plan in plans if "might_contain" in plan and "text" in plan]
+
+
+def test_memory_of_encoded_words_is_released():
+    kept.once("words", dict)["a"] = 1  # made-up entry
+    assert kept.once("words", dict) == {"a": 1}
+    list(near_duplicates_module._shingles(iter([]), 3))
+    assert kept.once("words", dict) == {}
