@@ -10,7 +10,7 @@ nothing) and gives ``n_scores`` without double counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.operators.blocks import cut_points, order_key, with_block
@@ -57,10 +57,17 @@ def _versions(spark: SparkSession, target: str) -> tuple[dict[str, str], set[str
     return months, merged, following
 
 
-def _fingerprint(batch: DataFrame) -> str:
-    """Names a batch by its rows, whatever their order."""
-    n, total = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64("flight_id", "scored_at").cast("decimal(38,0)"))).first()
-    return f"{n}_{total or 0}".replace("-", "m")
+def _summary(batch: DataFrame) -> tuple[str, list[str]]:
+    """A name for the batch by its rows, whatever their order, and the months that it touches."""
+    rows = (batch.groupBy(_month(F.col("flight_date")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("flight_id", "scored_at").cast("decimal(38,0)")).alias("total"))
+            .collect())
+    name = f"{sum(r['n'] for r in rows)}_{sum(int(r['total']) for r in rows)}".replace("-", "m")
+    return name, [f"month={r['month']}" for r in rows]
+
+
+def _month(date: Column) -> Column:
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
 
 
 def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str) -> DataFrame:
@@ -73,17 +80,14 @@ def upsert_batches(spark: SparkSession, batches: list[DataFrame], target: str) -
     interrupted version is never read, and merging a batch twice changes
     nothing, so a stop at any point loses and doubles nothing.
     """
-    month = F.coalesce(F.date_format("row.flight_date", "yyyy-MM"), F.lit("none"))
     for batch in batches:
         current, merged, number = _versions(spark, target)
-        name = _fingerprint(batch)
+        name, touched = _summary(batch)
         if name in merged:
             continue
-        touched = [f"month={r[0]}" for r in
-                   batch.select(F.struct("flight_date").alias("row")).select(month).distinct().collect()]
         old = [current[m] for m in touched if m in current]
         state = spark.read.parquet(*old) if old else None
-        (merge_batch(state, batch).withColumn("month", month)
+        (merge_batch(state, batch).withColumn("month", _month(F.col("row.flight_date")))
          .write.partitionBy("month").parquet(f"{target}/{number:09d}-{name}"))
     state = read_state(spark, target)
     return current_table(merge_batch(None, batches[0]) if state is None else state)

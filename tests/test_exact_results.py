@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -16,8 +17,9 @@ from scorelab.operators.metrics import relative_errors
 from scorelab.operators.ordered import autocorrelation
 from scorelab.operators.significance import odds_ratio
 from scorelab.plans import flight, upsert
+from scorelab.sources import fs
 from scorelab.sources.csv import csv_scan
-from scorelab.sources.tables import read_table
+from scorelab.sources.tables import FLIGHT_SCORES, read_table
 
 
 def test_codes_of_more_than_ten_thousand_levels(spark):
@@ -64,6 +66,35 @@ def test_deliveries_in_separate_calls_and_after_a_stop(spark, sf0001):
     assert sorted(map(str, got.collect())) == want
 
 
+def test_a_delivery_is_read_twice_and_keeps_its_name(spark):
+    # made-up scores: one flight is scored twice, one row is repeated, others lack a date, a time or an id
+    rows = [(1, dt.date(2023, 1, 5), 1), (1, dt.date(2023, 1, 5), 2), (2, dt.date(2023, 2, 7), 1), (2, dt.date(2023, 2, 7), 1),
+            (3, None, 1), (4, dt.date(2023, 2, 7), None), (None, dt.date(2023, 1, 5), 3)]
+    rows = [(flight, date, at and dt.datetime(2023, 3, at)) for flight, date, at in rows]
+    given = spark.createDataFrame(rows, "flight_id long, flight_date date, scored_at timestamp")
+    scores = given.select(*(F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                            for f in FLIGHT_SCORES))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        read.add(1)
+        return True
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    batch = scores.where(F.udf(count, "boolean")(F.col("flight_id")))
+    got = upsert.upsert_batches(spark, [batch], folder)
+    assert read.value == 2 * len(rows)
+    assert {(r.flight_id, r.flight_date, r.scored_at and r.scored_at.day, r.n_scores) for r in got.collect()} == {
+        (1, dt.date(2023, 1, 5), 2, 2), (2, dt.date(2023, 2, 7), 1, 1), (3, None, 1, 1), (None, dt.date(2023, 1, 5), 3, 1),
+        (None, None, None, 0)}
+    assert set(upsert.current_months(spark, folder)) == {"month=2023-01", "month=2023-02", "month=none"}
+    # tables written earlier hold this name: the number of rows and the sum of their hashes
+    total = given.agg(F.sum(F.xxhash64("flight_id", "scored_at").cast("decimal(38,0)"))).first()[0]
+    assert [x.partition("-")[2] for x in fs.list_dirs(spark, folder)] == [f"{len(rows)}_{total}".replace("-", "m")]
+    upsert.upsert_batches(spark, [batch, scores.limit(0), scores.limit(0)], folder)
+    assert [x.partition("-")[2] for x in fs.list_dirs(spark, folder)][1:] == ["0_0"]
+
+
 def test_driver_fit_writes_its_tables(spark, sf0001):
     rows = flight.flight_delay_drivers(spark, sf0001).collect()
     assert rows and len({r.n for r in rows}) == 1
