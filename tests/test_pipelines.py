@@ -3,6 +3,7 @@ properties on small inputs built from the tables."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -105,6 +106,29 @@ def test_split_is_exact_and_reproducible(spark, sf0001):
     assert _rows(a) != _rows(c)
 
 
+def test_split_reads_its_rows_once(spark, monkeypatch):
+    # made-up record numbers: one is repeated, one is missing
+    numbers = [*range(1, 40), 7, None]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        read.add(1)
+        return True
+
+    rows = spark.createDataFrame([(n,) for n in numbers], "instant long").where(F.udf(count, "boolean")(F.col("instant")))
+    monkeypatch.setattr(bike, "bike_days", lambda *_: rows)
+    got = [(r.instant, r.split) for r in bike.bike_train_test_split(spark, "").collect()]
+    assert read.value == len(numbers)
+
+    def order(number):
+        text = "42" if number is None else f"42:{number}"
+        return hashlib.md5(text.encode()).hexdigest()[:8]
+
+    ranked = sorted(numbers, key=order)
+    want = [(n, "train" if i < int(0.8 * len(numbers)) else "test") for i, n in enumerate(ranked)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_flight_ingest_rules_and_rerun(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = _rows(ingest.flight_scores_ingest(spark, sf0001, out_dir=out))
