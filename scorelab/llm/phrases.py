@@ -139,12 +139,11 @@ def _counts(most: int, frequent):
                             passed[:len(every)] = (bits[slot >> 6] >> (slot & 63)) & 1 == 1
                     else:
                         good = passed[places] & passed[places + 1]
+                    if length == 1:  # a place of each word, in the order of their numbers
+                        data = part.tobytes()
+                        vocabulary = pa.array([data[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist())], pa.binary())
                     places, count = places[good], count[good]
-                    texts = []
-                    for i in range(length):
-                        at = places + i
-                        texts.append(pa.array([part[a:b].tobytes() for a, b in zip(starts[at].tolist(), ends[at].tolist())],
-                                              pa.binary()))
+                    texts = [vocabulary.take(pa.array(index.text[places + i] - 1)) for i in range(length)]
                     yield _named(batch, row[places], length, pc.binary_join_element_wise(*texts, b" ").cast(pa.string()), count)
     return run
 

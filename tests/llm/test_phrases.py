@@ -1,10 +1,13 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from scorelab.llm.phrases import collocations, together_score
+from scorelab.llm.phrases import SHARE, _counts, collocations, together_score
 from scorelab.sources.tables import read_table
 
 SCHEMA = "text string, lang string, phrase string"
@@ -57,6 +60,23 @@ def test_odd_rows_and_other_lengths(spark):
         assert sorted(tuple(r) for r in collocations(docs, most, top=top).collect()) == expected(rows, most, top=top)
 
 
+def test_phrases_read_as_in_their_text():
+    # made-up words; equal ones stand in several languages, rows and shares
+    texts = ["Ab  cé\tab, ab", None, "cé AB cé", "", " x" * 3, "ab cé " * (SHARE // 5)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "en", "fr", "fr", "en", "fr"], "text": texts})
+    everything = SimpleNamespace(value=np.full(1, -1))
+    got, want = Counter(), Counter()
+    for part in _counts(3, everything)([batch]):
+        for row in part.to_pylist():
+            got[row["lang"], row["words"], row["phrase"]] += row["n"]
+    for lang, text in zip(batch["lang"].to_pylist(), texts):
+        for piece in (text or "").lower().split(","):
+            words = piece.split()
+            want[lang, 0, ""] += len(words)
+            want.update((lang, n, " ".join(words[i:i + n])) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    assert got == want
+
+
 def test_score_is_exact_beyond_64_bits(spark):
     rows = [(3_000_000_019, 3_000_000_021, 7_000_000_001), (999_999_999_989, 999_999_999_989, 999_999_999_990), (1, 1, 1)]
     got = spark.createDataFrame(rows, "a long, l long, r long").select("a", "l", "r", together_score(*map(F.col, "alr")))
