@@ -211,8 +211,8 @@ def collocations(docs: DataFrame, most: int = 3, least: int = 10, top: int = 200
             .withColumn("head", F.expr("array_join(slice(w, 1, k), ' ')"))
             .withColumn("tail", F.expr("array_join(slice(w, k + 1, size(w)), ' ')"))
             .join(parts[0], ["lang", "head"]).join(parts[1], ["lang", "tail"]))
-    weakest = F.min(F.struct(together_score(F.col("a"), F.col("l"), F.col("r")).alias("score"), "k", "l", "r"))
-    scored = cuts.groupBy("lang", "phrase", "a").agg(weakest.alias("cut"))
+    weakest = F.min(F.struct(together_score(F.col("a"), F.col("l"), F.col("r")).alias("score"), "k", "l", "r", "a"))
+    scored = cuts.groupBy("lang", "phrase").agg(weakest.alias("cut"))  # by the keys of the next join, which needs no shuffle then
     longer = (phrases.where("size(w) > 2")
               .withColumn("size", F.explode(F.expr("sequence(2, size(w) - 1)")))
               .withColumn("at", F.explode(F.expr("sequence(1, size(w) - size + 1)")))
@@ -220,8 +220,8 @@ def collocations(docs: DataFrame, most: int = 3, least: int = 10, top: int = 200
               .agg(F.max("a").alias("longer")))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.join(longer, ["lang", "phrase"], "left")
-            .where(F.coalesce(100 * F.col("longer") < inside * F.col("a"), F.lit(True)))
-            .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+            .where(F.coalesce(100 * F.col("longer") < inside * F.col("cut.a"), F.lit(True)))
+            .select("lang", "phrase", "cut.a", "cut.l", "cut.r", "cut.score")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .join(counts.where("words = 0").select("lang", "n"), "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))

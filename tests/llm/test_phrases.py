@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from scorelab.llm.phrases import SHARE, _counts, collocations, together_score
+from scorelab.session import setting
 from scorelab.sources.tables import read_table
 
 SCHEMA = "text string, lang string, phrase string"
@@ -77,6 +78,14 @@ def test_phrases_read_as_in_their_text():
     assert got == want
 
 
+def test_scored_phrases_are_joined_where_they_are(spark):
+    docs = spark.createDataFrame([("made up words " * 20, "en")], "text string, lang string")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = collocations(docs)._jdf.queryExecution().executedPlan().toString()
+    # the cuts for each of their two joins, their counts twice, the scores, the longer phrases, the ranks, all words
+    assert plan.count("Exchange hashpartitioning") == 8
+
+
 def test_score_is_exact_beyond_64_bits(spark):
     rows = [(3_000_000_019, 3_000_000_021, 7_000_000_001), (999_999_999_989, 999_999_999_989, 999_999_999_990), (1, 1, 1)]
     got = spark.createDataFrame(rows, "a long, l long, r long").select("a", "l", "r", together_score(*map(F.col, "alr")))
